@@ -12,7 +12,7 @@ holds a single value and no trailing text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OK = "ok"
@@ -25,9 +25,6 @@ DEFAULT_BOX = (68.116667, 8.066667, 97.416667, 37.1)
 DEFAULT_LANG = "en"
 DEFAULT_TRACK = "#"
 
-# created_at format of feed posts, English day and month names, always UTC.
-CREATED_AT_FORMAT = "EEE MMM dd HH:mm:ss +0000 yyyy"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -45,13 +42,34 @@ def _single_value(wrapped: Column, sentinel: int) -> Column:
 
 
 def parse_line(c: Column | str) -> Column:
-    """The line as a VARIANT when it is exactly one valid JSON value, else null."""
+    """The line as a VARIANT when it is exactly one valid JSON value, else null.
+
+    Use :func:`with_parsed` on DataFrames: as a bare expression the parse is
+    repeated wherever the optimizer inlines it.
+    """
     line = _col(c)
-    first = _wrapped(line, 0)
-    ok = _single_value(first, 0) & _single_value(_wrapped(line, 1), 1)
+    return _accept(_wrapped(line, 0), _wrapped(line, 1))
+
+
+def _accept(first: Column, second: Column) -> Column:
+    ok = _single_value(first, 0) & _single_value(second, 1)
     return F.when(F.coalesce(ok, F.lit(False)), F.try_variant_get(first, "$[0]", "variant"))
 
 
+def with_parsed(df: DataFrame, column: str = "line", name: str = "_v") -> DataFrame:
+    """Add the parsed line as a VARIANT column ``name`` (null unless exactly one valid JSON value).
+
+    The two sentinel parses are produced by a generator over a one-element
+    array.  Filters on columns derived from them cannot be pushed below a
+    generator, so Catalyst never copies the parse into a predicate and each
+    line is parsed once per sentinel.
+    """
+    line = F.col(column)
+    wrapped = F.struct(_wrapped(line, 0).alias("_w0"), _wrapped(line, 1).alias("_w1"))
+    parsed = df.select("*", F.inline(F.array(wrapped)))
+    return parsed.withColumn(name, _accept(F.col("_w0"), F.col("_w1"))).drop("_w0", "_w1")
+
+
 def json_type(v: Column, path: str) -> Column:
     """Type name of the value at a JSON path (``STRING``, ``BIGINT``, ``OBJECT<...>``, ...), null if absent."""
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
@@ -92,9 +110,30 @@ def number_field(v: Column, path: str) -> Column:
     return F.when(is_number, F.try_variant_get(v, path, "double"))
 
 
+_WEEKDAYS = ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]
+_CREATED_AT_SHAPE = r"^(Sun|Mon|Tue|Wed|Thu|Fri|Sat) [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \+0000 [0-9]{4}$"
+
+
+def utc_day(ts: Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def parse_created_at(s: Column) -> Column:
+    """Parse ``EEE MMM dd HH:mm:ss +0000 yyyy`` (English names) as UTC; null if it does not fit.
+
+    Spark's parser takes no day-of-week field, so the weekday is checked
+    against the parsed date instead.
+    """
+    shaped = F.when(s.rlike(_CREATED_AT_SHAPE), s)
+    ts = F.try_to_timestamp(F.substring(shaped, 5, 64), F.lit("MMM dd HH:mm:ss xx yyyy"))
+    weekday = F.array_position(F.array(*[F.lit(d) for d in _WEEKDAYS]), F.substring(shaped, 1, 3))
+    return F.when(F.dayofweek(utc_day(ts)) == weekday, ts)
+
+
 def created_at(v: Column) -> Column:
-    """created_at parsed as a UTC timestamp, null when missing or not in the feed's format."""
-    return F.try_to_timestamp(string_field(v, "$.created_at"), F.lit(CREATED_AT_FORMAT))
+    """created_at of a post as a UTC timestamp, null when missing or not in the feed's format."""
+    return parse_created_at(string_field(v, "$.created_at"))
 
 
 def in_box(lon: Column, lat: Column, box=DEFAULT_BOX) -> Column:

@@ -15,9 +15,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that scans as fewer tasks than the cluster has cores.
+
+    A table written as one large row group is read by a single task; a
+    round-robin repartition lets every core tokenise and pre-aggregate.
+    Inputs that already scan as enough tasks are returned unchanged, so large
+    tables pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One Parquet table of a data folder; filters and projections reach the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One Parquet table of a data folder, spread over the cores; filters and projections reach the scan."""
+    return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
 def read_lines(spark: SparkSession, path: str, column: str = "value", with_file: bool = False) -> DataFrame:
