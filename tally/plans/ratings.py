@@ -291,6 +291,12 @@ FROM movie_ratings WHERE {VALID_SQL}
 GROUP BY 1
 """
 
+DAILY_RATING_TOTALS_SQL = f"""
+SELECT CAST(make_timestamp(rated_epoch * 1000000) AS DATE) AS day, count(*) AS n_ratings
+FROM movie_ratings WHERE {VALID_SQL}
+GROUP BY 1
+"""
+
 USER_RATING_SESSIONS_SQL = f"""
 WITH v AS (SELECT user_id, rated_epoch FROM movie_ratings WHERE {VALID_SQL}),
 s AS (SELECT user_id, rated_epoch,
