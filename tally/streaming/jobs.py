@@ -35,6 +35,7 @@ from tally.streaming.runner import (
     appended,
     batch_path,
     checkpoint_or_new,
+    is_folder,
     latest_snapshot,
     output_or_new,
     run_available,
@@ -47,8 +48,15 @@ POSTS_TOPIC = "region-posts"
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = 1) -> DataFrame:
-    """A table of a data folder read as a file stream (its Parquet files picked up as they land)."""
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
+    """A table of a data folder read as a file stream (its Parquet files picked up as they land).
+
+    A table stored as a folder is watched as that folder; a table stored as a
+    single file is watched through its parent folder with a name filter.
+    """
+    path = table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return parquet_stream(spark, path, schema, max_files_per_trigger=files_per_trigger)
     return parquet_stream(spark, data_dir, schema, glob=f"{name}.parquet", max_files_per_trigger=files_per_trigger)
 
 
@@ -125,7 +133,12 @@ def start_append(rows: DataFrame, out_dir: str, checkpoint: str, prepare=None, t
 
 def flush_open_windows(spark: SparkSession, checkpoint: str, out_dir: str, value_cols: list[str]) -> None:
     """At end of input, emit the windows still held in the aggregation state of a stopped query."""
-    state = spark.read.format("statestore").load(checkpoint)
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+    except Exception as err:
+        if "STDS_COMMITTED_BATCH_UNAVAILABLE" in str(err):
+            return
+        raise
     rows = state.select("key.*", *[F.col(f"value.{c}").alias(c) for c in value_cols])
     rows.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/flushed")
 

@@ -23,6 +23,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def batch_folders(spark: SparkSession, out_dir: str) -> list[int]:
     """Micro-batch ids that have a finished output folder under ``out_dir``."""
     fs, p = _fs(spark, out_dir)
