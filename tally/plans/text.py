@@ -127,7 +127,7 @@ def csv_record_words(records: DataFrame, column: str = "line") -> DataFrame:
 
 
 def word_count_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Word count of text files read as headerless one-column CSV, as the original export job did.
+    """Word count of text files read as headerless one-column CSV records.
 
     Text after an unquoted comma is lost and quoted commas stay; use
     :func:`word_count` to count whole lines.
