@@ -84,7 +84,12 @@ def filtered_text(
 
 def posts_table(feed: DataFrame) -> DataFrame:
     """One row per post id: the accepted line delivered first (ties: the smaller line text)."""
-    ok = classify(feed).filter(F.col("reason") == OK)
+    return posts_from_classified(classify(feed))
+
+
+def posts_from_classified(classified: DataFrame) -> DataFrame:
+    """The posts table from lines already carrying ``_v`` and ``reason``."""
+    ok = classified.filter(F.col("reason") == OK)
     v = F.col("_v")
     lon, lat = number_field(v, "$.lon"), number_field(v, "$.lat")
     both = lon.isNotNull() & lat.isNotNull()
@@ -203,17 +208,24 @@ def feed_to_text_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def write_posts(posts: DataFrame, out_dir: str) -> None:
-    """Write the posts table partitioned by UTC day of ``created_at``; a re-run replaces it whole."""
-    posts.withColumn("day", utc_day(F.col("created_at"))).write.mode("overwrite").partitionBy("day").parquet(out_dir)
+    """Write the posts table partitioned by UTC day of ``created_at``; a re-run replaces it whole.
+
+    The rebalance hint lets adaptive execution size the files of each day,
+    splitting a day that holds a large share of posts instead of writing it
+    from one task.
+    """
+    by_day = posts.withColumn("day", utc_day(F.col("created_at"))).hint("rebalance", "day")
+    by_day.write.mode("overwrite").partitionBy("day").parquet(out_dir)
 
 
 def feed_typed_table(spark: SparkSession, data_dir: str, out_dir: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
     """Land the feed as a typed posts table partitioned by day, with rejected lines set aside."""
-    feed = _feed(spark, data_dir)
     out = out_dir or work_path(spark, "posts")
     quarantine = quarantine_dir or work_path(spark, "feed_quarantine")
-    classify(feed).filter(F.col("reason") != OK).select("received_at", "line", "reason").write.mode("overwrite").parquet(quarantine)
-    write_posts(posts_table(feed), out)
+    classified = classify(_feed(spark, data_dir)).persist()
+    classified.filter(F.col("reason") != OK).select("received_at", "line", "reason").write.mode("overwrite").parquet(quarantine)
+    write_posts(posts_from_classified(classified), out)
+    classified.unpersist()
     return spark.read.parquet(out).select(*POST_COLUMNS)
 
 
