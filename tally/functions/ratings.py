@@ -28,8 +28,12 @@ def good_time(epoch: Column | str = "rated_epoch") -> Column:
 
 
 def is_valid(rating: Column | str = "rating", epoch: Column | str = "rated_epoch") -> Column:
-    """A usable rating row: a half-step rating in range and a plausible epoch in seconds."""
-    return F.coalesce(good_rating(rating) & good_time(epoch), F.lit(False))
+    """A usable rating row: a half-step rating in range and a plausible epoch in seconds.
+
+    Never null (each test starts with a null check), and written as plain
+    conjuncts so the range tests reach the Parquet scan as pushed filters.
+    """
+    return good_rating(rating) & good_time(epoch)
 
 
 def reject_reason(known_movie: Column) -> Column:

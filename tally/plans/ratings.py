@@ -44,7 +44,8 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def catalog_ids(movies: DataFrame) -> DataFrame:
-    return movies.select("movie_id").distinct()
+    """Catalog keys; ``movie_id`` is unique in the catalog, so no dedupe is needed."""
+    return movies.select("movie_id")
 
 
 # ---------------------------------------------------------------- transformations
@@ -76,7 +77,7 @@ def movie_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.avg("rating").alias("mean_rating"),
         F.count_distinct("user_id").alias("n_raters"),
     )
-    titles = movies.select("movie_id", "title").dropDuplicates(["movie_id"])
+    titles = movies.select("movie_id", "title")
     return per_movie.join(titles, "movie_id").select("movie_id", "title", "n_ratings", "mean_rating", "n_raters")
 
 

@@ -48,7 +48,7 @@ def test_windowed_counts_flush_open_windows(spark, scratch):
         [(None, v, "region-posts", 0, i, t, 0) for i, (v, t) in enumerate(rows)],
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
     )
-    df.write.parquet(f"{src}/post_messages.parquet")
+    df.coalesce(1).write.parquet(f"{src}/post_messages.parquet")
     got = sorted((str(r.window_start), r.hashtag, r["count"]) for r in jobs.hashtag_hourly_counts(spark, src, f"{scratch}/o", f"{scratch}/c").collect())
     assert got == [("2026-01-01 00:00:00", "#a", 2), ("2026-01-01 02:00:00", "#b", 1)]
 
