@@ -1,7 +1,7 @@
 """Approximate aggregates: distinct counts, quantiles and heavy hitters.
 
-Distinct counts and quantiles use Spark's HyperLogLog++ and Greenwald-Khanna
-aggregates.  Heavy hitters use a Misra-Gries summary (Misra & Gries 1982),
+Distinct counts use Spark's DataSketches HyperLogLog sketch and quantiles its
+Greenwald-Khanna aggregate.  Heavy hitters use a Misra-Gries summary (Misra & Gries 1982),
 which is mergeable (Agarwal et al. 2012): every task summarises its own rows
 into at most ``capacity`` counters, only those counters are shuffled, and a
 final reduction brings the merged summary back to ``capacity`` counters.
@@ -15,9 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(c: Column, rsd: float = 0.01) -> Column:
-    """HyperLogLog++ distinct count with relative standard deviation ``rsd``."""
-    return F.approx_count_distinct(c, rsd)
+def approx_distinct(c: Column, lg_k: int = 14) -> Column:
+    """HyperLogLog distinct count with 2**lg_k buckets (relative error about 1.04 / 2**(lg_k/2)).
+
+    Uses Spark's DataSketches sketch, whose buffer is one binary value, so
+    precise sketches stay cheap to generate code for and to merge; sketches
+    of small groups stay exact.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
 
 
 def approx_median(c: Column, accuracy: int = 10_000) -> Column:

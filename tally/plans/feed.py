@@ -34,6 +34,7 @@ from tally.functions.feed import (
 from tally.functions.kafka import encode_utf8
 from tally.functions.text import hashtags
 from tally.operators.dedupe import earliest_per_key
+from tally.operators.sketches import approx_distinct
 from tally.session import work_path
 from tally.sources.files import read_table
 from tally.sources.sinks import write_kafka, write_rolling_text
@@ -294,7 +295,7 @@ def approx_distinct_hashtags_daily(spark: SparkSession, data_dir: str) -> DataFr
     posts = posts_table(_feed(spark, data_dir)).filter(F.col("created_at").isNotNull())
     tagged = posts.select("id", utc_day(F.col("created_at")).alias("day"), F.explode(hashtags(F.col("text"))).alias("hashtag"))
     return tagged.groupBy("day").agg(
-        F.approx_count_distinct("hashtag", 0.01).alias("approx_tags"), F.count_distinct("id").alias("n_posts")
+        approx_distinct(F.col("hashtag"), 16).alias("approx_tags"), F.count_distinct("id").alias("n_posts")
     )
 
 

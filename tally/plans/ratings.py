@@ -207,7 +207,7 @@ def user_rating_sessions(spark: SparkSession, data_dir: str, gap: int = SESSION_
 
 
 def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ratings(spark, data_dir).groupBy("movie_id").agg(approx_distinct(F.col("user_id"), 0.01).alias("approx_raters"))
+    return _ratings(spark, data_dir).groupBy("movie_id").agg(approx_distinct(F.col("user_id"), 14).alias("approx_raters"))
 
 
 def approx_median_rating_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,10 +170,10 @@ def file_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(approx_words, n_tokens)``: a HyperLogLog++ estimate of distinct words and the exact token count."""
+    """``(approx_words, n_tokens)``: a HyperLogLog estimate of distinct words and the exact token count."""
     words = _lines(spark, data_dir).select(F.explode(space_split(F.col("line"))).alias("word"))
     return words.agg(
-        approx_distinct(F.col("word"), 0.005).alias("approx_words"), F.count("*").alias("n_tokens")
+        approx_distinct(F.col("word"), 16).alias("approx_words"), F.count("*").alias("n_tokens")
     )
 
 
