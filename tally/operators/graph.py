@@ -136,29 +136,30 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-9,
+    tol: float = 1e-8,
     max_rounds: int = 500,
 ) -> DataFrame:
     """PageRank of an undirected graph with dangling mass spread evenly: ``(node_id, rank)``.
 
     Iterates r(v) = (1-d)/N + d * (sum of r(u)/deg(u) over neighbours u + dangling/N)
-    until the largest relative change of a round is below ``tol``.
+    until the largest relative change of a round is below ``tol``; the error
+    left is then below ``tol * d / (1 - d)`` relative.  Each round is one
+    checkpointed join-and-aggregate plus one small aggregate that yields both
+    the change and the next round's dangling mass.
     """
     spark = nodes.sparkSession
     directed = both_directions(edges)
     out_deg = directed.groupBy("src").agg(F.count("*").alias("_deg"))
     weighted = _checkpoint(directed.join(out_deg, "src").select("src", "dst", (1.0 / F.col("_deg")).alias("w")))
-    node_deg = _checkpoint(
-        nodes.join(out_deg.withColumnRenamed("src", "node_id"), "node_id", "left").select(
-            "node_id", F.coalesce("_deg", F.lit(0)).alias("deg")
-        )
+    node_deg = nodes.join(out_deg.withColumnRenamed("src", "node_id"), "node_id", "left").select(
+        "node_id", F.coalesce("_deg", F.lit(0)).alias("deg")
     )
     n = node_deg.count()
     if n == 0:
         return spark.createDataFrame([], "node_id string, rank double")
     ranks = _checkpoint(node_deg.select("node_id", "deg", F.lit(1.0 / n).alias("rank")))
+    dangling = ranks.filter(F.col("deg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for _ in range(max_rounds):
-        dangling = ranks.filter(F.col("deg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         contrib = (
             weighted.join(ranks.select(F.col("node_id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node_id"))
@@ -173,9 +174,13 @@ def pagerank(
                 F.col("rank").alias("_old"),
             )
         )
-        delta = new_ranks.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
+        stats = new_ranks.agg(
+            F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("delta"),
+            F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling"),
+        ).first()
         ranks = new_ranks.drop("_old")
-        if delta is None or delta < tol:
+        dangling = stats.dangling
+        if stats.delta is None or stats.delta < tol:
             break
     return ranks.select("node_id", "rank")
 
