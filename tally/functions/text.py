@@ -42,6 +42,21 @@ def space_split(c: Column | str, keep_empty: bool = False) -> Column:
     return F.filter(pieces, lambda p: p != "")
 
 
+def regex_split(c: Column | str, pattern: str = r"\W+") -> Column:
+    """Split on a Java regular expression; the default splits on runs of non-word characters.
+
+    With the default, '#' and accented letters are separators, so no piece
+    ever holds a '#'; use :func:`hashtags` to find tags.
+    """
+    return F.split(_col(c), pattern, -1)
+
+
+def drop_last_char(c: Column | str) -> Column:
+    """The string without its last character (empty stays empty)."""
+    col = _col(c)
+    return F.substring(col, F.lit(1), F.greatest(F.length(col) - 1, F.lit(0)))
+
+
 def hashtags(c: Column | str) -> Column:
     """Real hashtags of a text, lower-cased, every occurrence kept (null text gives null)."""
     tags = F.regexp_extract_all(_col(c), F.lit(HASHTAG_PATTERN), 1)
@@ -110,6 +125,8 @@ __all__ = [
     "MENTION_PATTERN",
     "WORD_RUN_PATTERN",
     "space_split",
+    "regex_split",
+    "drop_last_char",
     "hashtags",
     "hash_tokens",
     "mentions",

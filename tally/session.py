@@ -15,7 +15,12 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "tally", master: str | None = None) -> SparkSession:
-    """Return a session tuned for these jobs; the master comes from spark-submit unless given."""
+    """Return a session tuned for these jobs; the master comes from spark-submit unless given.
+
+    Adaptive execution coalesces small shuffles and splits skewed joins, and
+    stream state lives in RocksDB so running counts over large vocabularies
+    spill to local disk instead of the executor heap.
+    """
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
@@ -23,6 +28,10 @@ def build_session(app_name: str = "tally", master: str | None = None) -> SparkSe
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if master:
         builder = builder.master(master)

@@ -121,3 +121,15 @@ def test_no_python_in_word_count_plan(spark, small_dir):
 def test_top_k_plans_as_take_ordered(spark, small_dir):
     plan = text.word_count(spark, small_dir).orderBy("count").limit(5)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_regex_split_and_drop_last_char(spark):
+    from pyspark.sql import functions as F
+
+    from tally.functions.text import drop_last_char, regex_split
+
+    df = lines_df(spark, ["#Spark rocks, #été!", "", "ab"])
+    rows = df.select(regex_split(F.col("line")).alias("p"), drop_last_char(F.col("line")).alias("d")).collect()
+    assert rows[0].p == ["", "Spark", "rocks", "t", ""]
+    assert not any("#" in piece for r in rows for piece in r.p)
+    assert [r.d for r in rows] == ["#Spark rocks, #été", "", "a"]
