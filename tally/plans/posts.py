@@ -74,12 +74,19 @@ def without_retries(messages: DataFrame, window_seconds: int = RETRY_WINDOW_SECO
         F.coalesce(F.col("key"), F.lit(b"")).alias("_k"),
         F.col("key").isNull().alias("_kn"),
         "value",
-    ).withColumn("_h", F.floor(F.col("_t") / hour_us))
-    into_hour = F.col("_t") - F.col("_h") * hour_us
-    home = base.withColumn("_home", F.lit(True))
-    to_next = base.filter(into_hour >= hour_us - span_us).withColumn("_h", F.col("_h") + 1).withColumn("_home", F.lit(False))
-    to_prev = base.filter(into_hour <= span_us).withColumn("_h", F.col("_h") - 1).withColumn("_home", F.lit(False))
-    rows = home.unionByName(to_next).unionByName(to_prev)
+    )
+    hour = F.floor(F.col("_t") / hour_us)
+    into_hour = F.col("_t") - hour * hour_us
+    copies = F.array_compact(
+        F.array(
+            F.struct(hour.alias("h"), F.lit(True).alias("home")),
+            F.when(into_hour >= hour_us - span_us, F.struct((hour + 1).alias("h"), F.lit(False).alias("home"))),
+            F.when(into_hour <= span_us, F.struct((hour - 1).alias("h"), F.lit(False).alias("home"))),
+        )
+    )
+    rows = base.select("*", F.explode(copies).alias("_c")).select(
+        "*", F.col("_c.h").alias("_h"), F.col("_c.home").alias("_home")
+    ).drop("_c")
     w = (
         Window.partitionBy("topic", "partition", "_k", "_kn", "value", "_h")
         .orderBy("_t")

@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 from conftest import as_dict, lines_df
 
 from tally.plans import posts
@@ -87,3 +89,22 @@ def test_top_hashtags_equal_batch_counts(spark, small_dir):
     ranked = sorted(want.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
     assert [(r.hashtag, r["count"]) for r in got] == ranked
     assert [r.rank for r in got] == list(range(1, len(got) + 1))
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_retry_dedupe_on_table_matches_brute_force(spark, data_root, name):
+    import os
+    from collections import defaultdict
+
+    folder = os.path.join(data_root, name)
+    rows = spark.read.parquet(f"{folder}/post_messages.parquet").filter("topic = 'region-posts' AND value IS NOT NULL").collect()
+    groups = defaultdict(list)
+    for r in rows:
+        groups[(r.partition, None if r.key is None else bytes(r.key), bytes(r.value))].append((r.offset, r.timestamp))
+    want = set()
+    for (p, _, _), recs in groups.items():
+        for o, t in recs:
+            if not any(o2 < o and abs((t2 - t).total_seconds()) <= 60 for o2, t2 in recs):
+                want.add((p, o))
+    got = {(r.partition, r.offset) for r in posts.kafka_retry_dedupe(spark, folder).collect()}
+    assert got == want
