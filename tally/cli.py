@@ -40,7 +40,7 @@ def _batch(args) -> None:
     else:
         raise SystemExit(f"unknown batch job {args.job}")
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.k, truncate=False)
 

@@ -1,8 +1,10 @@
 """Keyed upserts into a Parquet table that keeps the current row per key.
 
-The target folder holds immutable snapshots (``snapshots/v=N``) and a commit
-log (``_commits``) naming, for every snapshot, the units of input merged into
-it (days or micro-batch ids).  A merge reads the latest committed snapshot,
+The target folder holds immutable snapshots (``snapshots/v=N-<id>``, a fresh
+folder for every attempt) and a commit log (``_commits``) naming, for every
+snapshot, its folder and the units of input merged into it (days, input
+tables or micro-batch ids).  Nothing in the target is ever overwritten or
+removed.  A merge reads the latest committed snapshot,
 combines it with the incoming rows, keeps the winning row per key as a
 grouped aggregate, writes the next snapshot and then appends its commit
 rows.  Units already in the log are skipped, so re-running a merged day or
@@ -14,21 +16,22 @@ units in one commit gives the same table as merging them one at a time.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tally.operators.dedupe import latest_per_key
+from tally.operators.dedupe import earliest_per_key, latest_per_key
 
 
 def _commits_path(target: str) -> str:
     return f"{target.rstrip('/')}/_commits"
 
 
-def _snapshot_path(target: str, version: int) -> str:
-    return f"{target.rstrip('/')}/snapshots/v={version:06d}"
+def _new_snapshot_path(target: str, version: int) -> str:
+    return f"{target.rstrip('/')}/snapshots/v={version:06d}-{uuid.uuid4().hex[:12]}"
 
 
 def _commits(spark: SparkSession, target: str) -> DataFrame | None:
@@ -38,12 +41,16 @@ def _commits(spark: SparkSession, target: str) -> DataFrame | None:
         return None
 
 
-def current_version(spark: SparkSession, target: str) -> int:
+def _current(spark: SparkSession, target: str) -> tuple[int, str | None]:
     commits = _commits(spark, target)
     if commits is None:
-        return 0
-    v = commits.agg(F.max("version")).first()[0]
-    return int(v or 0)
+        return 0, None
+    row = commits.orderBy(F.col("version").desc()).select("version", "folder").first()
+    return (int(row.version), row.folder) if row else (0, None)
+
+
+def current_version(spark: SparkSession, target: str) -> int:
+    return _current(spark, target)[0]
 
 
 def merged_units(spark: SparkSession, target: str) -> set[str]:
@@ -56,10 +63,10 @@ def merged_units(spark: SparkSession, target: str) -> set[str]:
 
 def read_current(spark: SparkSession, target: str, schema: str) -> DataFrame:
     """The latest committed snapshot, or an empty table of ``schema`` before the first commit."""
-    v = current_version(spark, target)
+    v, folder = _current(spark, target)
     if v == 0:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(_snapshot_path(target, v))
+    return spark.read.schema(schema).parquet(folder)
 
 
 def upsert(
@@ -71,11 +78,15 @@ def upsert(
     order: Sequence[Column | str],
     schema: str,
     unit_col: str | None = None,
+    keep: str = "latest",
+    partition_by: Sequence[str] = (),
 ) -> int:
     """Merge ``incoming`` (the rows of ``units``) into the table; return the new version.
 
     Units already merged are ignored (rows of theirs are dropped when ``unit_col``
-    names the unit of each row); when all are, nothing is written.
+    names the unit of each row); when all are, nothing is written.  ``keep``
+    chooses whether the largest (``latest``) or smallest (``earliest``) row in
+    ``order`` wins; ``partition_by`` lays the snapshot out in folders by value.
     """
     done = merged_units(spark, target)
     pending = sorted({str(u) for u in units} - done)
@@ -87,9 +98,15 @@ def upsert(
     if unit_col is not None:
         incoming = incoming.filter(F.col(unit_col).cast("string").isin(pending))
     combined = current.unionByName(incoming.select(*columns))
-    merged = latest_per_key(combined, keys, order, payload).select(*columns)
+    pick = latest_per_key if keep == "latest" else earliest_per_key
+    merged = pick(combined, keys, order, payload).select(*columns)
     version = current_version(spark, target) + 1
-    merged.write.mode("overwrite").parquet(_snapshot_path(target, version))
-    log = spark.createDataFrame([(version, u) for u in pending], "version int, unit string")
+    folder = _new_snapshot_path(target, version)
+    writer = merged.write.mode("errorifexists")
+    if partition_by:
+        merged = merged.hint("rebalance", *partition_by)
+        writer = merged.write.mode("errorifexists").partitionBy(*partition_by)
+    writer.parquet(folder)
+    log = spark.createDataFrame([(version, u, folder) for u in pending], "version int, unit string, folder string")
     log.coalesce(1).write.mode("append").parquet(_commits_path(target))
     return version

@@ -10,6 +10,9 @@ as arguments, or to a fresh folder under the session's checkpoint root.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
@@ -34,9 +37,11 @@ from tally.functions.feed import (
 from tally.functions.kafka import encode_utf8
 from tally.functions.text import hashtags
 from tally.operators.dedupe import earliest_per_key
+from tally.operators.merge import read_current, upsert
 from tally.operators.sketches import approx_distinct
 from tally.session import work_path
-from tally.sources.files import read_table
+from tally.sources.files import read_table, table_path
+from tally.sources.paths import finished_subfolders
 from tally.sources.sinks import write_kafka, write_rolling_text
 
 FEED = "feed_lines"
@@ -88,8 +93,8 @@ def posts_table(feed: DataFrame) -> DataFrame:
     return posts_from_classified(classify(feed))
 
 
-def posts_from_classified(classified: DataFrame) -> DataFrame:
-    """The posts table from lines already carrying ``_v`` and ``reason``."""
+def posts_from_classified(classified: DataFrame, keep_line: bool = False) -> DataFrame:
+    """The posts table from lines already carrying ``_v`` and ``reason`` (with ``line`` on request)."""
     ok = classified.filter(F.col("reason") == OK)
     v = F.col("_v")
     lon, lat = number_field(v, "$.lon"), number_field(v, "$.lat")
@@ -106,15 +111,16 @@ def posts_from_classified(classified: DataFrame) -> DataFrame:
         "received_at",
         "line",
     ).filter(F.col("id").isNotNull())
-    payload = [c for c in POST_COLUMNS if c != "id"]
-    return earliest_per_key(fields, ["id"], ["received_at", "line"], payload).select(*POST_COLUMNS)
+    payload = [c for c in POST_COLUMNS if c != "id"] + ["line"]
+    best = earliest_per_key(fields, ["id"], ["received_at", "line"], payload)
+    return best.select(*POST_COLUMNS, *(["line"] if keep_line else []))
 
 
 def delete_notices(feed: DataFrame) -> DataFrame:
-    """``(id)`` of every post named by a ``{"delete": {"status": {"id": n}}}`` notice."""
+    """``(id, noticed_at)`` of every post named by a ``{"delete": {"status": {"id": n}}}`` notice."""
     parsed = with_parsed(feed)
-    ids = parsed.select(integer_field(F.col("_v"), "$.delete.status.id").alias("id"))
-    return ids.filter(F.col("id").isNotNull()).distinct()
+    ids = parsed.select(integer_field(F.col("_v"), "$.delete.status.id").alias("id"), F.col("received_at").alias("noticed_at"))
+    return ids.filter(F.col("id").isNotNull()).groupBy("id").agg(F.min("noticed_at").alias("noticed_at"))
 
 
 def remove_deleted(posts: DataFrame, notices: DataFrame) -> DataFrame:
@@ -177,7 +183,7 @@ def ingest(
         text.alias("text"),
         keep.alias("_keep"),
     ).filter((F.col("table") == "quarantine") | F.col("_keep"))
-    tagged.drop("_keep").write.mode("overwrite").partitionBy("table").parquet(out_dir)
+    tagged.drop("_keep").write.mode("errorifexists").partitionBy("table").parquet(out_dir)
     return spark.read.parquet(f"{out_dir}/table=accepted").select("text")
 
 
@@ -208,34 +214,66 @@ def feed_to_text_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.text(out)
 
 
-def write_posts(posts: DataFrame, out_dir: str) -> None:
-    """Write the posts table partitioned by UTC day of ``created_at``; a re-run replaces it whole.
+POSTS_SCHEMA = (
+    "id long, created_at timestamp, text string, lang string, lon double, lat double, "
+    "user_id long, screen_name string, received_at timestamp, line string, day date"
+)
+
+
+def land_posts(spark: SparkSession, classified: DataFrame, target: str, unit: str) -> DataFrame:
+    """Upsert the posts of one input (``unit``) into the posts table at ``target``.
 
-    The rebalance hint lets adaptive execution size the files of each day,
-    splitting a day that holds a large share of posts instead of writing it
-    from one task.
+    The table is keyed by id and keeps the earliest delivery, partitioned by
+    UTC day of ``created_at``; an input already landed is skipped, so a re-run
+    leaves the table unchanged.  Returns the current table.
     """
-    by_day = posts.withColumn("day", utc_day(F.col("created_at"))).hint("rebalance", "day")
-    by_day.write.mode("overwrite").partitionBy("day").parquet(out_dir)
+    posts = posts_from_classified(classified, keep_line=True).withColumn("day", utc_day(F.col("created_at")))
+    upsert(spark, target, posts, [unit], ["id"], ["received_at", "line"], POSTS_SCHEMA, keep="earliest", partition_by=["day"])
+    return read_current(spark, target, POSTS_SCHEMA)
 
 
-def feed_typed_table(spark: SparkSession, data_dir: str, out_dir: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
+def write_quarantine(classified: DataFrame, quarantine_dir: str, unit: str) -> None:
+    """Set aside the rejected lines of one input under ``quarantine_dir``, once per input.
+
+    Each attempt writes its own folder; an input counts as done once one
+    attempt has finished, so a re-run adds nothing and a failed attempt never
+    blocks the next one.
+    """
+    spark = classified.sparkSession
+    base = f"{quarantine_dir.rstrip('/')}/input={hashlib.sha1(unit.encode()).hexdigest()[:16]}"
+    if finished_subfolders(spark, base, "attempt="):
+        return
+    rejects = classified.filter(F.col("reason") != OK).select("received_at", "line", "reason")
+    rejects.write.mode("errorifexists").parquet(f"{base}/attempt={uuid.uuid4().hex[:12]}")
+
+
+def feed_typed_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, quarantine_dir: str | None = None
+) -> DataFrame:
     """Land the feed as a typed posts table partitioned by day, with rejected lines set aside."""
     out = out_dir or work_path(spark, "posts")
     quarantine = quarantine_dir or work_path(spark, "feed_quarantine")
+    unit = table_path(data_dir, FEED)
     classified = classify(_feed(spark, data_dir)).persist()
-    classified.filter(F.col("reason") != OK).select("received_at", "line", "reason").write.mode("overwrite").parquet(quarantine)
-    write_posts(posts_from_classified(classified), out)
+    write_quarantine(classified, quarantine, unit)
+    table = land_posts(spark, classified, out, unit)
     classified.unpersist()
-    return spark.read.parquet(out).select(*POST_COLUMNS)
+    return table.select(*POST_COLUMNS)
+
+
+NOTICE_SCHEMA = "id long, noticed_at timestamp"
 
 
 def feed_apply_deletes(spark: SparkSession, data_dir: str, notices_dir: str | None = None) -> DataFrame:
-    """Posts minus every id named by a delete notice; the notices are kept as a table too."""
+    """Posts minus every id named by a delete notice.
+
+    Notices are kept in their own keyed table, so a notice that arrives before
+    its post still removes the post when it lands later.
+    """
     feed = _feed(spark, data_dir)
     notices_path = notices_dir or work_path(spark, "delete_notices")
-    delete_notices(feed).write.mode("overwrite").parquet(notices_path)
-    notices = spark.read.parquet(notices_path)
+    upsert(spark, notices_path, delete_notices(feed), [table_path(data_dir, FEED)], ["id"], ["noticed_at"], NOTICE_SCHEMA, keep="earliest")
+    notices = read_current(spark, notices_path, NOTICE_SCHEMA).select("id")
     return remove_deleted(posts_table(feed), notices).select("id", "text")
 
 
@@ -343,7 +381,7 @@ def language_classifier(spark: SparkSession, data_dir: str, model_dir: str | Non
     held_out = posts.filter(F.col("id") % 10 == 0)
     model = train_language_model(train)
     path = model_dir or work_path(spark, "language_model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     scored = predict_language(PipelineModel.load(path), held_out.select("id", "lang", "text"))
     return scored.select("id", "lang", "predicted")
 

@@ -103,7 +103,7 @@ def ratings_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = out_dir or work_path(spark, "ratings_quarantine")
     tagged = with_reasons(_ratings(spark, data_dir), _movies(spark, data_dir))
     tagged = tagged.withColumn("table", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-    tagged.write.mode("overwrite").partitionBy("table").parquet(out)
+    tagged.write.mode("errorifexists").partitionBy("table").parquet(out)
     return spark.read.parquet(f"{out}/table=quarantine").select(
         "user_id", "movie_id", "rating", "rated_epoch", "reason"
     )

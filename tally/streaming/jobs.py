@@ -31,11 +31,12 @@ from tally.plans.ratings import CURRENT_SCHEMA
 from tally.sources.files import table_path
 from tally.sources.sinks import write_kafka
 from tally.sources.streams import parquet_stream
+from tally.sources.paths import finished_subfolders, is_folder
 from tally.streaming.runner import (
     appended,
+    batch_folders,
     batch_path,
     checkpoint_or_new,
-    is_folder,
     latest_snapshot,
     output_or_new,
     run_available,
@@ -132,7 +133,18 @@ def start_append(rows: DataFrame, out_dir: str, checkpoint: str, prepare=None, t
 
 
 def flush_open_windows(spark: SparkSession, checkpoint: str, out_dir: str, value_cols: list[str]) -> None:
-    """At end of input, emit the windows still held in the aggregation state of a stopped query."""
+    """At end of input, emit the windows still held in the aggregation state of a stopped query.
+
+    The flush is written as ``flushed/batch=N`` for the last micro-batch N;
+    readers take only the newest flush, because every window of an older one
+    was either flushed again or closed and appended by a later micro-batch.
+    """
+    ids = batch_folders(spark, out_dir)
+    if not ids:
+        return
+    target = f"{out_dir.rstrip('/')}/flushed/batch={ids[-1]:09d}"
+    if is_folder(spark, target):
+        return
     try:
         state = spark.read.format("statestore").load(checkpoint)
     except Exception as err:
@@ -140,7 +152,14 @@ def flush_open_windows(spark: SparkSession, checkpoint: str, out_dir: str, value
             return
         raise
     rows = state.select("key.*", *[F.col(f"value.{c}").alias(c) for c in value_cols])
-    rows.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/flushed")
+    rows.write.mode("errorifexists").parquet(target)
+
+
+def latest_flush(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    names = finished_subfolders(spark, f"{out_dir.rstrip('/')}/flushed", "batch=")
+    if not names:
+        return None
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/flushed/{names[-1]}")
 
 
 def _top_words_prepare(k: int):
@@ -273,11 +292,10 @@ def hashtag_hourly_counts(spark: SparkSession, data_dir: str, out_dir: str | Non
     flush_open_windows(spark, ck, out, ["count"])
     schema = "window_start timestamp, hashtag string, count long"
     emitted = appended(spark, out, schema)
-    try:
-        state = spark.read.parquet(f"{out}/flushed").select(F.col("window.start").alias("window_start"), "hashtag", "count")
-    except Exception:
+    state = latest_flush(spark, out)
+    if state is None:
         return emitted
-    return emitted.unionByName(state)
+    return emitted.unionByName(state.select(F.col("window.start").alias("window_start"), "hashtag", "count"))
 
 
 def stream_windowed_rating_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
@@ -289,11 +307,10 @@ def stream_windowed_rating_counts(spark: SparkSession, data_dir: str, out_dir: s
     start_append(rows, out, ck, available=True)
     flush_open_windows(spark, ck, out, ["count"])
     emitted = appended(spark, out, "day date, n_ratings long")
-    try:
-        state = spark.read.parquet(f"{out}/flushed").select(F.to_date(F.col("window.start")).alias("day"), F.col("count").alias("n_ratings"))
-    except Exception:
+    state = latest_flush(spark, out)
+    if state is None:
         return emitted
-    return emitted.unionByName(state)
+    return emitted.unionByName(state.select(F.to_date(F.col("window.start")).alias("day"), F.col("count").alias("n_ratings")))
 
 
 def stream_rating_histogram(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:

@@ -123,3 +123,14 @@ def test_rolling_text_files_hold_at_most_n_lines(spark, scratch):
     sizes = [sum(1 for _ in open(f, encoding="utf-8")) for f in files]
     assert max(sizes) <= 10 and sum(sizes) == 25
     assert sorted(r.value for r in spark.read.text(out).collect())[0] == "post 0 line two"
+
+
+def test_posts_table_rerun_leaves_it_unchanged(spark, scratch, small_dir):
+    from tally.operators.merge import current_version
+
+    out, quarantine = f"{scratch}/posts", f"{scratch}/quarantine"
+    first = sorted(tuple(r) for r in feed.feed_typed_table(spark, small_dir, out, quarantine).collect())
+    again = sorted(tuple(r) for r in feed.feed_typed_table(spark, small_dir, out, quarantine).collect())
+    assert first == again
+    assert current_version(spark, out) == 1
+    assert len({r.id for r in spark.read.parquet(f"{scratch}/posts/snapshots").collect()}) == len(first)
