@@ -16,15 +16,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that scans as fewer tasks than the cluster has cores.
+    """Spread an input that scans as far fewer tasks than the cluster has cores.
 
     A table written as one large row group is read by a single task; a
-    round-robin repartition lets every core tokenise and pre-aggregate.
-    Inputs that already scan as enough tasks are returned unchanged, so large
-    tables pay no extra shuffle.
+    round-robin repartition lets every core tokenise and pre-aggregate.  Only
+    inputs scanning as fewer tasks than half the cores are spread: Spark
+    splits large tables into one task per 128 MB, so those never qualify and
+    pay no extra shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < max(2, cores // 2):
         return df.repartition(cores)
     return df
 
