@@ -160,15 +160,33 @@ def top_rated_movies(spark: SparkSession, data_dir: str, k: int = 10, min_rating
 
 def rating_histogram_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid ratings of catalog movies counted once per distinct genre of the movie."""
-    genres = (
-        _movies(spark, data_dir)
-        .select("movie_id", F.explode(F.array_distinct(F.filter(F.split("genres", r"\|", -1), lambda g: g != ""))).alias("genre"))
-        .distinct()
-    )
+    genres = movie_genres(_movies(spark, data_dir))
     per_movie = valid_ratings(_ratings(spark, data_dir)).groupBy("movie_id", "rating").count()
     return per_movie.join(genres, "movie_id").groupBy("genre", "rating").agg(F.sum("count").cast("bigint").alias("count"))
 
 
+def movie_genres(movies: DataFrame) -> DataFrame:
+    """``(movie_id, genre)`` once per distinct genre of each catalog movie, split on '|' as written."""
+    pieces = F.array_distinct(F.filter(F.split("genres", r"\|", -1), lambda g: g != ""))
+    return movies.select("movie_id", F.explode(pieces).alias("genre"))
+
+
+def genre_rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid ratings of catalog movies per genre and UTC year of rating: count and mean.
+
+    Ratings are first reduced per (movie, year) so the join with the genre
+    list carries one row per movie and year, not one per rating.
+    """
+    valid = valid_ratings(_ratings(spark, data_dir))
+    per_movie = valid.groupBy("movie_id", F.year(epoch_day()).alias("year")).agg(
+        F.count("*").alias("_n"), F.sum("rating").alias("_s")
+    )
+    joined = per_movie.join(movie_genres(_movies(spark, data_dir)), "movie_id")
+    return joined.groupBy("genre", "year").agg(
+        F.sum("_n").cast("bigint").alias("n_ratings"), (F.sum("_s") / F.sum("_n")).alias("mean_rating")
+    )
+
+
 def ratings_unknown_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = _ratings(spark, data_dir)
     unknown = ratings.join(catalog_ids(_movies(spark, data_dir)), "movie_id", "left_anti")
@@ -312,6 +330,15 @@ SELECT user_id, make_timestamp(min(rated_epoch) * 1000000) AS session_start,
 FROM g GROUP BY user_id, sid
 """
 
+GENRE_RATING_TRENDS_SQL = f"""
+WITH g AS (SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies)
+SELECT genre, CAST(year(make_timestamp(rated_epoch * 1000000)) AS INTEGER) AS year,
+       count(*) AS n_ratings, avg(rating) AS mean_rating
+FROM movie_ratings r JOIN g USING (movie_id)
+WHERE {VALID_SQL} AND genre <> ''
+GROUP BY 1, 2
+"""
+
 MOVIE_CATALOG_CLEAN_SQL = """
 WITH t AS (SELECT movie_id, trim(title, ' ') AS t, genres FROM movies)
 SELECT movie_id,

@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
 def finished_subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Names of the subfolders of ``path`` starting with ``prefix`` that hold a ``_SUCCESS`` marker."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return []
     names = []

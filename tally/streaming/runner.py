@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tally.session import work_path
-from tally.sources.paths import _fs, finished_subfolders, is_folder
+from tally.sources.paths import file_system
 
 
 def batch_folders(spark: SparkSession, out_dir: str) -> list[int]:
     """Micro-batch ids that have a finished output folder under ``out_dir``."""
-    fs, p = _fs(spark, out_dir)
+    fs, p = file_system(spark, out_dir)
     if not fs.exists(p):
         return []
     ids = []
