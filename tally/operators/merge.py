@@ -88,19 +88,27 @@ def upsert(
     chooses whether the largest (``latest``) or smallest (``earliest``) row in
     ``order`` wins; ``partition_by`` lays the snapshot out in folders by value.
     """
-    done = merged_units(spark, target)
-    pending = sorted({str(u) for u in units} - done)
+    wanted = sorted({str(u) for u in units})
+    commits = _commits(spark, target)
+    done: set[str] = set()
+    version, folder = 0, None
+    if commits is not None:
+        done = {r[0] for r in commits.filter(F.col("unit").isin(wanted)).select("unit").distinct().collect()}
+        head = commits.orderBy(F.col("version").desc()).select("version", "folder").first()
+        if head is not None:
+            version, folder = int(head.version), head.folder
+    pending = [u for u in wanted if u not in done]
     if not pending:
-        return current_version(spark, target)
+        return version
     columns = [f.split()[0] for f in schema.split(",")]
-    current = read_current(spark, target, schema)
+    current = spark.createDataFrame([], schema) if folder is None else spark.read.schema(schema).parquet(folder)
     payload = [c for c in columns if c not in keys]
     if unit_col is not None:
         incoming = incoming.filter(F.col(unit_col).cast("string").isin(pending))
     combined = current.unionByName(incoming.select(*columns))
     pick = latest_per_key if keep == "latest" else earliest_per_key
     merged = pick(combined, keys, order, payload).select(*columns)
-    version = current_version(spark, target) + 1
+    version += 1
     folder = _new_snapshot_path(target, version)
     writer = merged.write.mode("errorifexists")
     if partition_by:
