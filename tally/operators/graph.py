@@ -15,7 +15,7 @@ out-lists of each edge instead of enumerating pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.text import space_split
@@ -185,6 +185,45 @@ def pagerank(
     return ranks.select("node_id", "rank")
 
 
+def core_numbers(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """The k-core number of every node: ``(node_id, core)``; nodes without edges have core 0.
+
+    Every node starts at its degree and repeatedly takes the h-index of its
+    neighbours' values, capped at its own (Montresor, De Pellegrini and
+    Miorandi, 2013); the fixed point is the core number.  The h-index comes
+    from a per-node histogram of capped neighbour values, which has at most
+    one row per distinct value, so no neighbour list is ever collected.
+    """
+    directed = both_directions(edges)
+    deg = directed.groupBy(F.col("src").alias("node_id")).agg(F.count("*").alias("core"))
+    est = _checkpoint(
+        nodes.join(deg, "node_id", "left").select("node_id", F.coalesce("core", F.lit(0)).cast("long").alias("core"))
+    )
+    for _ in range(max_rounds):
+        mine = est.select(F.col("node_id").alias("src"), F.col("core").alias("own"))
+        theirs = est.select(F.col("node_id").alias("dst"), F.col("core").alias("other"))
+        capped = directed.join(mine, "src").join(theirs, "dst").select(
+            F.col("src").alias("node_id"), F.least("own", "other").alias("c")
+        )
+        hist = capped.groupBy("node_id", "c").agg(F.count("*").alias("n"))
+        down = Window.partitionBy("node_id").orderBy(F.col("c").desc()).rowsBetween(Window.unboundedPreceding, 0)
+        h = (
+            hist.withColumn("at_least", F.sum("n").over(down))
+            .groupBy("node_id")
+            .agg(F.max(F.least("c", "at_least")).alias("h"))
+        )
+        new_est = _checkpoint(
+            est.join(h, "node_id", "left").select(
+                "node_id", F.least("core", F.coalesce("h", F.lit(0))).cast("long").alias("core"), F.col("core").alias("_old")
+            )
+        )
+        changed = not new_est.filter(F.col("core") != F.col("_old")).isEmpty()
+        est = new_est.select("node_id", "core")
+        if not changed:
+            break
+    return est
+
+
 def triangle_counts(edges: DataFrame) -> DataFrame:
     """Triangles through every node with at least one edge: ``(node_id, triangles)``."""
     directed = both_directions(edges)

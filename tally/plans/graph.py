@@ -14,6 +14,7 @@ from tally.operators.counting import top_k
 from tally.operators.graph import (
     bfs_hops,
     connected_components,
+    core_numbers,
     degrees,
     graph_nodes,
     mention_pairs,
@@ -111,6 +112,12 @@ def hero_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return pagerank(graph_nodes(adjacency), undirected_edges(adjacency))
 
 
+def hero_k_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Core number of every node: the largest k such that it belongs to a subgraph of minimum degree k."""
+    adjacency = _adjacency(spark, data_dir)
+    return core_numbers(graph_nodes(adjacency), undirected_edges(adjacency))
+
+
 def hero_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return triangle_counts(undirected_edges(_adjacency(spark, data_dir)))
 

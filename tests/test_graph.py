@@ -140,3 +140,40 @@ def test_graph_jobs_on_table(spark, small_dir):
     assert sum(tri.values()) % 3 == 0
     pr = as_dict(graph.hero_pagerank(spark, small_dir), "node_id", "rank")
     assert abs(sum(pr.values()) - 1) < 1e-6
+
+
+def _brute_cores(nodes, adj):
+    deg = {v: len(adj[v]) for v in nodes}
+    core = {}
+    alive = set(nodes)
+    k = 0
+    while alive:
+        k = min(deg[v] for v in alive) if alive else k
+        stack = [v for v in alive if deg[v] <= k]
+        while stack:
+            v = stack.pop()
+            if v not in alive:
+                continue
+            alive.discard(v)
+            core[v] = k
+            for u in adj[v]:
+                if u in alive:
+                    deg[u] -= 1
+                    if deg[u] <= k:
+                        stack.append(u)
+    return core
+
+
+def test_core_numbers_match_peeling(spark, small_graph):
+    from tally.operators.graph import core_numbers
+
+    nodes, adj = _brute(GRAPH + ["a c", "a d", "b d", "p q"])
+    adjacency = parse_adjacency(lines_df(spark, GRAPH + ["a c", "a d", "b d", "p q"], "value"))
+    got = as_dict(core_numbers(graph_nodes(adjacency), undirected_edges(adjacency)), "node_id", "core")
+    assert got == _brute_cores(nodes, adj)
+
+
+def test_k_core_on_table(spark, small_dir):
+    lines = [r.value for r in spark.read.parquet(f"{small_dir}/hero_graph.parquet").collect()]
+    nodes, adj = _brute(lines)
+    assert as_dict(graph.hero_k_core(spark, small_dir), "node_id", "core") == _brute_cores(nodes, adj)
