@@ -63,3 +63,32 @@ def test_upsert_stream_replay_is_noop(spark, scratch):
     newer = spark.createDataFrame([(1, 1, 1.0, 30)], CURRENT_SCHEMA)
     upsert(spark, target, newer, ["batch-0"], ["user_id", "movie_id"], ["rated_epoch", "rating"], CURRENT_SCHEMA)
     assert [(r.rating, r.rated_epoch) for r in read_current(spark, target, CURRENT_SCHEMA).collect()] == [(4.0, 20)]
+
+
+def test_feed_stream_ingest_restart_is_exactly_once(spark, scratch):
+    import json
+
+    from tally.streaming.runner import appended
+
+    folder = f"{scratch}/feed"
+    os.makedirs(folder)
+
+    def land(name, lines):
+        rows = [("2026-01-01 00:00:00", x) for x in lines]
+        from pyspark.sql import functions as F
+
+        spark.createDataFrame(rows, "received_at string, line string").withColumn(
+            "received_at", F.to_timestamp("received_at")
+        ).coalesce(1).write.parquet(f"{folder}/{name}")
+
+    post = json.dumps({"text": "#in", "lang": "en", "lon": 80.0, "lat": 20.0})
+    out, quarantine, ck = f"{scratch}/out", f"{scratch}/q", f"{scratch}/ck"
+    land("part1", [post, "", post])
+    stream = spark.readStream.schema("received_at timestamp, line string").option("recursiveFileLookup", "true").parquet(folder)
+    jobs.start_feed_ingest(stream, out, quarantine, ck, available=True)
+    land("part2", [post, '{"text":7}'])
+    stream = spark.readStream.schema("received_at timestamp, line string").option("recursiveFileLookup", "true").parquet(folder)
+    jobs.start_feed_ingest(stream, out, quarantine, ck, available=True)
+    assert [r.text for r in appended(spark, out, "text string").collect()] == ["#in"] * 3
+    reasons = sorted(r.reason for r in appended(spark, quarantine, "received_at timestamp, line string, reason string").collect())
+    assert reasons == ["malformed", "non_string_text"]
