@@ -118,3 +118,37 @@ def upsert(
     log = spark.createDataFrame([(version, u, folder) for u in pending], "version int, unit string, folder string")
     log.coalesce(1).write.mode("append").parquet(_commits_path(target))
     return version
+
+
+def delete_keys(
+    spark: SparkSession,
+    target: str,
+    doomed: DataFrame,
+    keys: Sequence[str],
+    unit: str,
+    schema: str,
+    partition_by: Sequence[str] = (),
+) -> int:
+    """Remove every row whose key appears in ``doomed`` as a new snapshot; return the version.
+
+    ``unit`` names this pass in the commit log, so repeating a pass changes
+    nothing; a pass with a new unit (new notices or newly landed rows) runs again.
+    """
+    commits = _commits(spark, target)
+    if commits is None:
+        return 0
+    if not commits.filter(F.col("unit") == unit).isEmpty():
+        return current_version(spark, target)
+    version, folder = _current(spark, target)
+    columns = [f.split()[0] for f in schema.split(",")]
+    kept = spark.read.schema(schema).parquet(folder).join(doomed.select(*keys).distinct(), list(keys), "left_anti")
+    kept = kept.select(*columns)
+    version += 1
+    new_folder = _new_snapshot_path(target, version)
+    if partition_by:
+        kept.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(new_folder)
+    else:
+        kept.write.mode("errorifexists").parquet(new_folder)
+    log = spark.createDataFrame([(version, unit, new_folder)], "version int, unit string, folder string")
+    log.coalesce(1).write.mode("append").parquet(_commits_path(target))
+    return version

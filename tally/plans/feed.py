@@ -37,7 +37,7 @@ from tally.functions.feed import (
 from tally.functions.kafka import encode_utf8
 from tally.functions.text import hashtags
 from tally.operators.dedupe import earliest_per_key
-from tally.operators.merge import read_current, upsert
+from tally.operators.merge import current_version, delete_keys, read_current, upsert
 from tally.operators.sketches import approx_distinct
 from tally.session import work_path
 from tally.sources.files import read_table, table_path
@@ -117,8 +117,11 @@ def posts_from_classified(classified: DataFrame, keep_line: bool = False) -> Dat
 
 
 def delete_notices(feed: DataFrame) -> DataFrame:
-    """``(id, noticed_at)`` of every post named by a ``{"delete": {"status": {"id": n}}}`` notice."""
-    parsed = with_parsed(feed)
+    """``(id, noticed_at)`` of every post named by a ``{"delete": {"status": {"id": n}}}`` notice.
+
+    Takes raw lines or lines already carrying ``_v``.
+    """
+    parsed = feed if "_v" in feed.columns else with_parsed(feed)
     ids = parsed.select(integer_field(F.col("_v"), "$.delete.status.id").alias("id"), F.col("received_at").alias("noticed_at"))
     return ids.filter(F.col("id").isNotNull()).groupBy("id").agg(F.min("noticed_at").alias("noticed_at"))
 
@@ -264,17 +267,32 @@ def feed_typed_table(
 NOTICE_SCHEMA = "id long, noticed_at timestamp"
 
 
-def feed_apply_deletes(spark: SparkSession, data_dir: str, notices_dir: str | None = None) -> DataFrame:
-    """Posts minus every id named by a delete notice.
+def apply_deletes(spark: SparkSession, posts_target: str, notices_target: str, notices: DataFrame, unit: str) -> DataFrame:
+    """Record delete notices, then remove every post they name from the posts table as a merge.
 
-    Notices are kept in their own keyed table, so a notice that arrives before
-    its post still removes the post when it lands later.
+    Notices stay in their own keyed table.  The removal pass is keyed by the
+    versions of both tables, so it runs again whenever new posts land or new
+    notices arrive: a post whose notice came first is removed when it lands.
     """
-    feed = _feed(spark, data_dir)
-    notices_path = notices_dir or work_path(spark, "delete_notices")
-    upsert(spark, notices_path, delete_notices(feed), [table_path(data_dir, FEED)], ["id"], ["noticed_at"], NOTICE_SCHEMA, keep="earliest")
-    notices = read_current(spark, notices_path, NOTICE_SCHEMA).select("id")
-    return remove_deleted(posts_table(feed), notices).select("id", "text")
+    upsert(spark, notices_target, notices, [unit], ["id"], ["noticed_at"], NOTICE_SCHEMA, keep="earliest")
+    pass_unit = f"deletes@notices-v{current_version(spark, notices_target)}@posts-v{current_version(spark, posts_target)}"
+    doomed = read_current(spark, notices_target, NOTICE_SCHEMA)
+    delete_keys(spark, posts_target, doomed, ["id"], pass_unit, POSTS_SCHEMA, partition_by=["day"])
+    return read_current(spark, posts_target, POSTS_SCHEMA)
+
+
+def feed_apply_deletes(
+    spark: SparkSession, data_dir: str, posts_dir: str | None = None, notices_dir: str | None = None
+) -> DataFrame:
+    """Land the feed's posts, then honour every delete notice in it, before or after its post."""
+    posts_target = posts_dir or work_path(spark, "posts")
+    notices_target = notices_dir or work_path(spark, "delete_notices")
+    unit = table_path(data_dir, FEED)
+    classified = classify(_feed(spark, data_dir)).persist()
+    land_posts(spark, classified, posts_target, unit)
+    table = apply_deletes(spark, posts_target, notices_target, delete_notices(classified), unit)
+    classified.unpersist()
+    return table.select("id", "text")
 
 
 def feed_user_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:

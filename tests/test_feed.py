@@ -134,3 +134,23 @@ def test_posts_table_rerun_leaves_it_unchanged(spark, scratch, small_dir):
     assert first == again
     assert current_version(spark, out) == 1
     assert len({r.id for r in spark.read.parquet(f"{scratch}/posts/snapshots").collect()}) == len(first)
+
+
+def test_delete_notice_before_post_removes_later_arrival(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tally.plans.feed import apply_deletes, classify, delete_notices, land_posts
+
+    def lines(rows):
+        df = spark.createDataFrame(rows, "received_at string, line string")
+        return classify(df.withColumn("received_at", F.to_timestamp("received_at")))
+
+    posts_t, notices_t = f"{scratch}/posts", f"{scratch}/notices"
+    first = lines([("2026-01-01 00:00:01", json.dumps({"id": 1, "text": "keep"})), ("2026-01-01 00:00:02", json.dumps({"delete": {"status": {"id": 2}}}))])
+    land_posts(spark, first, posts_t, "batch-1")
+    after_first = apply_deletes(spark, posts_t, notices_t, delete_notices(first), "batch-1")
+    assert sorted(r.id for r in after_first.collect()) == [1]
+    second = lines([("2026-01-01 00:00:03", json.dumps({"id": 2, "text": "deleted before it landed"})), ("2026-01-01 00:00:04", json.dumps({"id": 3, "text": "new"}))])
+    land_posts(spark, second, posts_t, "batch-2")
+    after_second = apply_deletes(spark, posts_t, notices_t, delete_notices(second), "batch-2")
+    assert sorted(r.id for r in after_second.collect()) == [1, 3]
