@@ -14,12 +14,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(app_name: str = "tally", master: str | None = None) -> SparkSession:
+def build_session(app_name: str = "tally", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
     """Return a session tuned for these jobs; the master comes from spark-submit unless given.
 
     Adaptive execution coalesces small shuffles and splits skewed joins, and
     stream state lives in RocksDB so running counts over large vocabularies
-    spill to local disk instead of the executor heap.
+    spill to local disk instead of the executor heap.  Adaptive execution can
+    merge shuffle partitions but not split them, so for large inputs pass
+    ``shuffle_partitions`` of about the shuffled bytes / 128 MB; small
+    stages are then coalesced to 128 MB targets.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -28,11 +31,14 @@ def build_session(app_name: str = "tally", master: str | None = None) -> SparkSe
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(128 * 1024 * 1024))
         .config(
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         )
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
