@@ -30,6 +30,7 @@ def test_batch_top_connected_over_text_files(spark, scratch):
 
 
 def test_batch_rating_histogram_over_csv(spark, scratch):
+    # A made-up ratings export for the test.
     path = os.path.join(scratch, "ratings.csv")
     with open(path, "w", encoding="utf-8") as f:
         f.write("userId,movieId,rating,timestamp\n1,1,4.0,10\n1,2,0.5,11\n2,1,4.0,12\n")

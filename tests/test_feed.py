@@ -69,6 +69,7 @@ def test_ingest_writes_quarantine_and_accepted(spark, scratch):
 def test_posts_table_dedupes_and_types(spark):
     from pyspark.sql import functions as F
 
+    # Made-up feed posts and a delete notice for the test.
     rows = [
         ("2026-01-02 00:00:10", json.dumps({"id": 5, "text": "late copy", "created_at": "Fri Jan 02 00:00:00 +0000 2026"})),
         ("2026-01-02 00:00:01", json.dumps({"id": 5, "text": "first", "created_at": "Fri Jan 02 00:00:00 +0000 2026", "user": {"id": 9, "screen_name": "u9"}, "lon": 80, "lat": 20.5})),

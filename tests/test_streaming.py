@@ -81,6 +81,7 @@ def test_feed_stream_ingest_restart_is_exactly_once(spark, scratch):
             "received_at", F.to_timestamp("received_at")
         ).coalesce(1).write.parquet(f"{folder}/{name}")
 
+    # A made-up feed post and reject lines for the test.
     post = json.dumps({"text": "#in", "lang": "en", "lon": 80.0, "lat": 20.0})
     out, quarantine, ck = f"{scratch}/out", f"{scratch}/q", f"{scratch}/ck"
     land("part1", [post, "", post])
@@ -92,3 +93,25 @@ def test_feed_stream_ingest_restart_is_exactly_once(spark, scratch):
     assert [r.text for r in appended(spark, out, "text string").collect()] == ["#in"] * 3
     reasons = sorted(r.reason for r in appended(spark, quarantine, "received_at timestamp, line string, reason string").collect())
     assert reasons == ["malformed", "non_string_text"]
+
+
+def test_published_messages_decode_to_running_counts(spark, small_dir):
+    published = {(r.hashtag, r["count"]) for r in jobs.kafka_publish_counts(spark, small_dir).collect()}
+    running = {(r.hashtag, r["count"]) for r in jobs.kafka_trending_tokens(spark, small_dir).collect()}
+    assert published == running and published
+
+
+def test_pair_text_messages(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    counts = spark.createDataFrame([("#a", 3)], "hashtag string, count long")
+    msg = jobs.count_messages(counts, as_text=True).select(F.col("value").cast("string").alias("v")).first().v
+    assert msg == "{#a, 3}"
+
+
+def test_line_stream_hashtags_equal_batch(spark, small_dir):
+    from tally.plans import posts
+
+    streamed = {(r.hashtag, r["count"]) for r in jobs.socket_trending_hashtags(spark, small_dir).collect()}
+    batch = {(r.hashtag, r["count"]) for r in posts.hashtag_counts(spark.read.parquet(f"{small_dir}/post_files.parquet")).collect()}
+    assert streamed == batch
