@@ -79,7 +79,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 def bfs_hops(nodes: DataFrame, edges: DataFrame, source: str, max_rounds: int = 10_000) -> DataFrame:
     """Shortest hop counts from ``source`` to every reachable node: ``(node_id, hops)``."""
-    directed = both_directions(edges)
+    directed = _checkpoint(both_directions(edges))
     start = nodes.filter(F.col("node_id") == source).select("node_id", F.lit(0).alias("hops"))
     visited = _checkpoint(start)
     frontier = visited
@@ -104,7 +104,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     Each round takes the smallest label among a node and its neighbours, then jumps
     every label to its own label (pointer jumping), which shortens long chains.
     """
-    directed = both_directions(edges)
+    directed = _checkpoint(both_directions(edges))
     labels = _checkpoint(nodes.select("node_id", F.col("node_id").alias("component")))
     for _ in range(max_rounds):
         neighbour_min = (
@@ -148,7 +148,7 @@ def pagerank(
     the change and the next round's dangling mass.
     """
     spark = nodes.sparkSession
-    directed = both_directions(edges)
+    directed = _checkpoint(both_directions(edges))
     out_deg = directed.groupBy("src").agg(F.count("*").alias("_deg"))
     weighted = _checkpoint(directed.join(out_deg, "src").select("src", "dst", (1.0 / F.col("_deg")).alias("w")))
     node_deg = nodes.join(out_deg.withColumnRenamed("src", "node_id"), "node_id", "left").select(
@@ -194,7 +194,7 @@ def core_numbers(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -
     from a per-node histogram of capped neighbour values, which has at most
     one row per distinct value, so no neighbour list is ever collected.
     """
-    directed = both_directions(edges)
+    directed = _checkpoint(both_directions(edges))
     deg = directed.groupBy(F.col("src").alias("node_id")).agg(F.count("*").alias("core"))
     est = _checkpoint(
         nodes.join(deg, "node_id", "left").select("node_id", F.coalesce("core", F.lit(0)).cast("long").alias("core"))
@@ -226,7 +226,7 @@ def core_numbers(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
     """Triangles through every node with at least one edge: ``(node_id, triangles)``."""
-    directed = both_directions(edges)
+    directed = _checkpoint(both_directions(edges))
     deg = directed.groupBy(F.col("src").alias("node_id")).agg(F.count("*").alias("deg"))
     with_deg = (
         edges.join(deg.select(F.col("node_id").alias("src"), F.col("deg").alias("ds")), "src")
