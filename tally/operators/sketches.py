@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tally.session import checkpoint_root
+
 
 def approx_distinct(c: Column, lg_k: int = 14) -> Column:
     """HyperLogLog distinct count with 2**lg_k buckets (relative error about 1.04 / 2**(lg_k/2)).
@@ -60,11 +62,15 @@ def _summarise(column: str, capacity: int):
 def heavy_hitters(df: DataFrame, column: str, capacity: int = 1000) -> DataFrame:
     """Misra-Gries heavy hitters of a string column: ``(column, approx_count, total)``.
 
+    The merged summaries (at most ``capacity`` rows per task) are checkpointed
+    once, so the input is summarised once for the total, the cut and the result.
+
     ``total`` is the exact number of non-null values; each ``approx_count`` is at
     most its true count and at least the true count minus ``total / (capacity + 1)``.
     """
     partial = df.select(column).mapInPandas(_summarise(column, capacity), "key string, c long, t long")
-    partial = partial.groupBy("key").agg(F.sum("c").alias("c"), F.sum("t").alias("t"))
+    checkpoint_root(df.sparkSession)
+    partial = partial.groupBy("key").agg(F.sum("c").alias("c"), F.sum("t").alias("t")).checkpoint(eager=True)
     total = partial.filter(F.col("key").isNull()).select(F.coalesce(F.sum("t"), F.lit(0))).scalar()
     merged = partial.filter(F.col("key").isNotNull()).select("key", "c")
     cut_rows = merged.orderBy(F.col("c").desc()).limit(capacity + 1)

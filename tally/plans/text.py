@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tally.functions.text import consecutive_pairs, normalized_words, space_split
 from tally.operators.counting import count_tokens, top_k, top_k_per_group
 from tally.operators.sketches import approx_distinct, heavy_hitters
+from tally.session import checkpoint_root
 from tally.sources.files import read_csv_schema, read_table
 
 TABLE = "prose_lines"
@@ -64,11 +65,16 @@ def doc_frequency(lines: DataFrame, column: str = "line", file_col: str = "file_
 def tfidf_top(lines: DataFrame, k: int = 10, column: str = "line", file_col: str = "file_name") -> DataFrame:
     """``(file_name, rank, word, score)``: the k highest tf-idf words of every file.
 
-    The number of documents enters as a scalar subquery, so no row is
-    broadcast or cross-joined to attach it.
+    Per-file counts are checkpointed once and feed the lengths, the document
+    frequencies and the scores.  The number of documents enters as a scalar subquery, so no row is
+    broadcast or cross-joined to attach it; a file holds a word exactly when
+    one of its lines holds a letter, mark or number, so that count needs no
+    tokenising.
     """
-    per_file = file_words(lines, column, file_col)
-    n_docs = per_file.select(F.count_distinct(file_col)).scalar()
+    checkpoint_root(lines.sparkSession)
+    per_file = file_words(lines, column, file_col).checkpoint(eager=True)
+    has_word = F.col(column).rlike(r"[\p{L}\p{M}\p{N}]")
+    n_docs = lines.filter(has_word).select(F.count_distinct(file_col)).scalar()
     file_len = per_file.groupBy(file_col).agg(F.sum("n").alias("_len"))
     df = per_file.groupBy("word").agg(F.count("*").alias("_df"))
     scored = (
