@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.feed import OK
+from tally.functions.feed import OK, utc_day
 from tally.functions.kafka import count_json, count_pair_text, decode_utf8, encode_utf8
 from tally.functions.ratings import is_valid
 from tally.functions.text import hash_tokens, hashtags, space_split
@@ -303,14 +303,14 @@ def stream_windowed_rating_counts(spark: SparkSession, data_dir: str, out_dir: s
     out = output_or_new(spark, out_dir, "stream_windowed_rating_counts")
     ck = checkpoint_or_new(spark, checkpoint, "stream_windowed_rating_counts")
     counts = daily_rating_counts_stream(table_stream(spark, data_dir, "movie_ratings"))
-    rows = counts.select(F.to_date(F.col("window.start")).alias("day"), F.col("count").alias("n_ratings"))
+    rows = counts.select(utc_day(F.col("window.start")).alias("day"), F.col("count").alias("n_ratings"))
     start_append(rows, out, ck, available=True)
     flush_open_windows(spark, ck, out, ["count"])
     emitted = appended(spark, out, "day date, n_ratings long")
     state = latest_flush(spark, out)
     if state is None:
         return emitted
-    return emitted.unionByName(state.select(F.to_date(F.col("window.start")).alias("day"), F.col("count").alias("n_ratings")))
+    return emitted.unionByName(state.select(utc_day(F.col("window.start")).alias("day"), F.col("count").alias("n_ratings")))
 
 
 def stream_rating_histogram(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:

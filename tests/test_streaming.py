@@ -115,3 +115,15 @@ def test_line_stream_hashtags_equal_batch(spark, small_dir):
     streamed = {(r.hashtag, r["count"]) for r in jobs.socket_trending_hashtags(spark, small_dir).collect()}
     batch = {(r.hashtag, r["count"]) for r in posts.hashtag_counts(spark.read.parquet(f"{small_dir}/post_files.parquet")).collect()}
     assert streamed == batch
+
+
+def test_days_do_not_depend_on_session_time_zone(spark, small_dir):
+    from tally.plans import ratings
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        streamed = {(r.day, r.n_ratings) for r in jobs.stream_windowed_rating_counts(spark, small_dir).collect()}
+        batch = {(r.day, r.n_ratings) for r in ratings.daily_rating_counts(spark, small_dir).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert streamed == batch
