@@ -12,7 +12,7 @@ import argparse
 
 from pyspark.sql import functions as F
 
-from tally.plans import feed, graph, ratings, text
+from tally.plans import feed, graph, posts, ratings, text
 from tally.session import build_session
 from tally.sources.files import read_lines
 from tally.sources.streams import socket_stream, text_folder_stream
@@ -28,6 +28,11 @@ def _batch(args) -> None:
         result = text.word_count_csv(spark, args.input)
     elif args.job == "rating-histogram":
         result = ratings.rating_histogram_csv(spark, args.input)
+    elif args.job == "degrees":
+        result = graph.degrees(graph.parse_adjacency(read_lines(spark, args.input), "value", keep_empty=args.keep_empty))
+    elif args.job == "hashtags":
+        counts = posts.hashtag_counts(read_lines(spark, args.input, "line"), mode=args.mode)
+        result = posts.ranked_tags(counts)
     elif args.job == "top-connected":
         adjacency = graph.parse_adjacency(read_lines(spark, args.input), "value")
         names = graph.parse_names(read_lines(spark, args.names))
@@ -69,13 +74,16 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="kind", required=True)
 
     batch = sub.add_parser("batch", help="run a batch job over files")
-    batch.add_argument("job", choices=["word-count", "word-count-csv", "rating-histogram", "top-connected", "feed-ingest"])
+    batch.add_argument(
+        "job", choices=["word-count", "word-count-csv", "rating-histogram", "degrees", "hashtags", "top-connected", "feed-ingest"]
+    )
     batch.add_argument("input", help="input file, folder or glob")
     batch.add_argument("--names", help="name list for top-connected")
     batch.add_argument("--output", help="output folder (Parquet); prints the first rows when omitted")
     batch.add_argument("--k", type=int, default=20)
     batch.add_argument("--keep-empty", action="store_true")
     batch.add_argument("--match", choices=["all", "any"], default="all")
+    batch.add_argument("--mode", choices=["strict", "token"], default="strict", help="real hashtags or '#'-tokens")
     batch.set_defaults(run=_batch)
 
     stream = sub.add_parser("stream", help="run a streaming job until stopped")

@@ -38,3 +38,18 @@ def test_batch_rating_histogram_over_csv(spark, scratch):
     cli.main(["batch", "rating-histogram", path, "--output", out])
     got = sorted((r.rating, r["count"]) for r in spark.read.parquet(out).collect())
     assert got == [(0.5, 1), (4.0, 2)]
+
+
+def test_batch_degrees_and_hashtags(spark, scratch):
+    graph_file = os.path.join(scratch, "g.txt")
+    with open(graph_file, "w", encoding="utf-8") as f:
+        f.write("1 2 3 \n1 3\n\n")
+    out = os.path.join(scratch, "deg")
+    cli.main(["batch", "degrees", graph_file, "--output", out])
+    assert {r.node_id: r.degree for r in spark.read.parquet(out).collect()} == {"1": 3}
+    posts_file = os.path.join(scratch, "p.txt")
+    with open(posts_file, "w", encoding="utf-8") as f:
+        f.write("#Spark is fast #spark\nlove #Spark, and C#\n")
+    out = os.path.join(scratch, "tags")
+    cli.main(["batch", "hashtags", posts_file, "--output", out, "--mode", "token"])
+    assert {r.hashtag: r["count"] for r in spark.read.parquet(out).collect()} == {"#spark": 2, "#spark,": 1, "c#": 1}
