@@ -50,7 +50,7 @@ LANGUAGES = ["en", "es", "fr", "de"]
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, FEED)
+    return read_table(spark, data_dir, FEED, spread_narrow=True)
 
 
 # ---------------------------------------------------------------- transformations

@@ -18,11 +18,11 @@ RETRY_WINDOW_SECONDS = 60
 
 
 def _post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, POST_FILES)
+    return read_table(spark, data_dir, POST_FILES, spread_narrow=True)
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, MESSAGES)
+    return read_table(spark, data_dir, MESSAGES, spread_narrow=True)
 
 
 # ---------------------------------------------------------------- transformations

@@ -21,7 +21,7 @@ TABLE = "prose_lines"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, TABLE)
+    return read_table(spark, data_dir, TABLE, spread_narrow=True)
 
 
 # ---------------------------------------------------------------- transformations

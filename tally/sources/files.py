@@ -30,9 +30,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One Parquet table of a data folder, spread over the cores; filters and projections reach the scan."""
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_narrow: bool = False) -> DataFrame:
+    """One Parquet table of a data folder; filters and projections reach the scan.
+
+    Jobs with heavy per-row work (JSON parsing, regular expressions,
+    tokenising) pass ``spread_narrow`` so a table stored as one large row group
+    is still parsed by every core; light per-row jobs skip the extra shuffle.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if spread_narrow else df
 
 
 def read_lines(spark: SparkSession, path: str, column: str = "value", with_file: bool = False) -> DataFrame:
