@@ -63,7 +63,11 @@ def classify(feed: DataFrame, column: str = "line") -> DataFrame:
 
 def accepted(feed: DataFrame, column: str = "line") -> DataFrame:
     """Accepted lines with their top-level fields: ``text, lang, lon, lat`` plus the input columns."""
-    ok = classify(feed, column).filter(F.col("reason") == OK)
+    return accepted_from_classified(classify(feed, column))
+
+
+def accepted_from_classified(classified: DataFrame) -> DataFrame:
+    ok = classified.filter(F.col("reason") == OK)
     v = F.col("_v")
     return ok.select(
         "*",
@@ -83,7 +87,18 @@ def filtered_text(
     column: str = "line",
 ) -> DataFrame:
     """``(text)`` of accepted lines passing the language, box and term filters."""
-    posts = accepted(feed, column)
+    return text_of_accepted(classify(feed, column), lang, box, track, match)
+
+
+def text_of_accepted(
+    classified: DataFrame,
+    lang: str | None = DEFAULT_LANG,
+    box=DEFAULT_BOX,
+    track: str | None = DEFAULT_TRACK,
+    match: str = "all",
+) -> DataFrame:
+    """``(text)`` of already classified lines that are accepted and pass the filters."""
+    posts = accepted_from_classified(classified)
     keep = post_filter(F.col("text"), F.col("lang"), F.col("lon"), F.col("lat"), lang, box, track, match)
     return posts.filter(keep).select("text")
 

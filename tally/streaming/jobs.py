@@ -26,7 +26,7 @@ from tally.functions.ratings import is_valid
 from tally.functions.text import hash_tokens, hashtags, space_split
 from tally.operators.counting import top_k
 from tally.operators.merge import read_current, upsert
-from tally.plans.feed import classify, filtered_text
+from tally.plans.feed import classify, text_of_accepted
 from tally.plans.ratings import CURRENT_SCHEMA
 from tally.sources.files import table_path
 from tally.sources.sinks import write_kafka
@@ -35,12 +35,12 @@ from tally.sources.paths import finished_subfolders, is_folder
 from tally.streaming.runner import (
     appended,
     batch_folders,
-    batch_path,
     checkpoint_or_new,
     latest_snapshot,
     output_or_new,
     run_available,
     snapshot_writer,
+    write_batch,
     with_trigger,
 )
 
@@ -187,11 +187,11 @@ def start_feed_ingest(feed: DataFrame, out_dir: str, quarantine_dir: str, checkp
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        filtered_text(batch, **filters).write.mode("overwrite").parquet(batch_path(out_dir, batch_id))
-        rejects = classify(batch).filter(F.col("reason") != OK).select("received_at", "line", "reason")
-        rejects.write.mode("overwrite").parquet(batch_path(quarantine_dir, batch_id))
-        batch.unpersist()
+        classified = classify(batch).persist()
+        write_batch(text_of_accepted(classified, **filters), out_dir, batch_id)
+        rejects = classified.filter(F.col("reason") != OK).select("received_at", "line", "reason")
+        write_batch(rejects, quarantine_dir, batch_id)
+        classified.unpersist()
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return run_available(writer) if available else writer.start()

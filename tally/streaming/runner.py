@@ -1,25 +1,32 @@
 """Running streams: triggers, idempotent per-batch outputs and reading results back.
 
 Complete-mode results are written by ``foreachBatch`` as one snapshot folder
-per micro-batch (``batch=N``).  A replayed micro-batch rewrites its own
-folder, so output is exactly once even though the sink runs at least once;
-readers take the newest snapshot.  Append-mode outputs use the same layout
-with one folder per micro-batch holding only that batch's rows.
+per micro-batch (``batch=N``), each write in its own ``attempt=<id>``
+subfolder.  A replayed micro-batch whose earlier attempt finished is skipped,
+and readers take one finished attempt per batch, so output is exactly once
+although the sink runs at least once, and nothing is ever overwritten.
+Readers of complete-mode output take the newest batch; append-mode outputs
+use the same layout with each batch holding only its own rows.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tally.session import work_path
-from tally.sources.paths import file_system
+from tally.sources.paths import file_system, finished_subfolders
+
+
+def _batch_base(out_dir: str, batch_id: int) -> str:
+    return f"{out_dir.rstrip('/')}/batch={batch_id:09d}"
 
 
 def batch_folders(spark: SparkSession, out_dir: str) -> list[int]:
-    """Micro-batch ids that have a finished output folder under ``out_dir``."""
+    """Micro-batch ids that have a finished output attempt under ``out_dir``."""
     fs, p = file_system(spark, out_dir)
     if not fs.exists(p):
         return []
@@ -27,21 +34,31 @@ def batch_folders(spark: SparkSession, out_dir: str) -> list[int]:
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("batch="):
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
+            if finished_subfolders(spark, status.getPath().toString(), "attempt="):
                 ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
 
 
-def batch_path(out_dir: str, batch_id: int) -> str:
-    return f"{out_dir.rstrip('/')}/batch={batch_id:09d}"
+def batch_path(spark: SparkSession, out_dir: str, batch_id: int) -> str:
+    """The finished attempt of a micro-batch's output."""
+    base = _batch_base(out_dir, batch_id)
+    return f"{base}/{finished_subfolders(spark, base, 'attempt=')[0]}"
+
+
+def write_batch(rows: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Write one micro-batch's rows once: a batch that already has a finished attempt is skipped."""
+    spark = rows.sparkSession
+    base = _batch_base(out_dir, batch_id)
+    if finished_subfolders(spark, base, "attempt="):
+        return
+    rows.write.mode("errorifexists").parquet(f"{base}/attempt={uuid.uuid4().hex[:12]}")
 
 
 def snapshot_writer(out_dir: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function writing each micro-batch (optionally transformed) to its own folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch) if prepare else batch
-        rows.write.mode("overwrite").parquet(batch_path(out_dir, batch_id))
+        write_batch(prepare(batch) if prepare else batch, out_dir, batch_id)
 
     return write
 
@@ -51,7 +68,7 @@ def latest_snapshot(spark: SparkSession, out_dir: str, schema: str) -> DataFrame
     ids = batch_folders(spark, out_dir)
     if not ids:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batch_path(out_dir, ids[-1]))
+    return spark.read.schema(schema).parquet(batch_path(spark, out_dir, ids[-1]))
 
 
 def appended(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
@@ -59,7 +76,7 @@ def appended(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     ids = batch_folders(spark, out_dir)
     if not ids:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[batch_path(out_dir, i) for i in ids])
+    return spark.read.schema(schema).parquet(*[batch_path(spark, out_dir, i) for i in ids])
 
 
 def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
