@@ -138,3 +138,16 @@ def test_bfs_on_table(spark, folder):
                     q.append(v)
     got = {r.node_id: r.hops for r in graph.hero_degrees_of_separation(spark, folder).collect()}
     assert got == dist
+
+
+def test_hourly_counts_equal_batch_when_one_micro_batch(spark, folder):
+    from tally.streaming import jobs
+
+    rows = spark.read.parquet(f"{folder}/post_messages.parquet").filter("topic = 'region-posts' AND value IS NOT NULL").collect()
+    want = Counter()
+    for r in rows:
+        hour = r.timestamp.replace(minute=0, second=0, microsecond=0)
+        for t in TAG.findall(bytes(r.value).decode("utf-8", "replace")):
+            want[(hour, t.lower())] += 1
+    got = {(r.window_start, r.hashtag): r["count"] for r in jobs.hashtag_hourly_counts(spark, folder).collect()}
+    assert got == dict(want)
