@@ -70,6 +70,7 @@ def _stream(args) -> None:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one batch or stream job."""
     parser = argparse.ArgumentParser(prog="tally")
     sub = parser.add_subparsers(dest="kind", required=True)
 

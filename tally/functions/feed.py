@@ -76,6 +76,7 @@ def json_type(v: Column, path: str) -> Column:
 
 
 def is_object(v: Column) -> Column:
+    """Whether a VARIANT holds a JSON object."""
     return F.startswith(F.schema_of_variant(v), F.lit("OBJECT"))
 
 

@@ -13,6 +13,7 @@ MAX_EPOCH_SECONDS = 9_999_999_999
 
 
 def good_rating(rating: Column | str = "rating") -> Column:
+    """A rating that is a number, not NaN, from 0.5 to 5.0 in half steps."""
     r = F.col(rating) if isinstance(rating, str) else rating
     return (
         r.isNotNull()
@@ -23,6 +24,7 @@ def good_rating(rating: Column | str = "rating") -> Column:
 
 
 def good_time(epoch: Column | str = "rated_epoch") -> Column:
+    """An epoch from 0 to 9,999,999,999 seconds."""
     e = F.col(epoch) if isinstance(epoch, str) else epoch
     return e.isNotNull() & e.between(0, MAX_EPOCH_SECONDS)
 
@@ -48,6 +50,7 @@ def reject_reason(known_movie: Column) -> Column:
 
 
 def epoch_ts(epoch: Column | str = "rated_epoch") -> Column:
+    """Epoch seconds as a timestamp."""
     e = F.col(epoch) if isinstance(epoch, str) else epoch
     return F.timestamp_seconds(e)
 

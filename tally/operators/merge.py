@@ -50,6 +50,7 @@ def _current(spark: SparkSession, target: str) -> tuple[int, str | None]:
 
 
 def current_version(spark: SparkSession, target: str) -> int:
+    """The latest committed version of the table (0 before the first commit)."""
     return _current(spark, target)[0]
 
 

@@ -67,6 +67,7 @@ def accepted(feed: DataFrame, column: str = "line") -> DataFrame:
 
 
 def accepted_from_classified(classified: DataFrame) -> DataFrame:
+    """Accepted lines of an already classified feed with ``text, lang, lon, lat``."""
     ok = classified.filter(F.col("reason") == OK)
     v = F.col("_v")
     return ok.select(
@@ -206,6 +207,7 @@ def ingest(
 
 
 def feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, **filters) -> DataFrame:
+    """Validate the feed, keep accepted posts passing the filters, and write text and quarantine; returns the text."""
     return ingest(spark, _feed(spark, data_dir), out_dir or work_path(spark, "feed_ingest"), **filters)
 
 
@@ -311,6 +313,7 @@ def feed_apply_deletes(
 
 
 def feed_user_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per author with first and last post time, over the deduplicated posts table."""
     posts = posts_table(_feed(spark, data_dir)).filter(F.col("user_id").isNotNull())
     return posts.groupBy("user_id").agg(
         F.count("*").alias("n_posts"), F.min("created_at").alias("first_post"), F.max("created_at").alias("last_post")
@@ -318,10 +321,12 @@ def feed_user_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posts_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct posts per declared language (missing or non-string ``lang`` is one null group)."""
     return posts_table(_feed(spark, data_dir)).groupBy("lang").agg(F.count("*").alias("n_posts"))
 
 
 def posts_geo_grid(spark: SparkSession, data_dir: str, box=DEFAULT_BOX) -> DataFrame:
+    """Posts inside the region box counted per one-degree cell of ``floor(lon), floor(lat)``."""
     posts = posts_table(_feed(spark, data_dir)).filter(in_box(F.col("lon"), F.col("lat"), box))
     return posts.groupBy(
         F.floor("lon").cast("int").alias("cell_lon"), F.floor("lat").cast("int").alias("cell_lat")
@@ -329,17 +334,20 @@ def posts_geo_grid(spark: SparkSession, data_dir: str, box=DEFAULT_BOX) -> DataF
 
 
 def hashtag_counts_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every real hashtag occurrence counted per declared language of its post."""
     posts = posts_table(_feed(spark, data_dir))
     tags = posts.select("lang", F.explode(hashtags(F.col("text"))).alias("hashtag"))
     return tags.groupBy("lang", "hashtag").count()
 
 
 def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of different tags used in the same post, counted once per post."""
     pairs = tag_pairs(posts_table(_feed(spark, data_dir)))
     return pairs.groupBy("tag_a", "tag_b").agg(F.count("*").alias("n_posts"))
 
 
 def hashtag_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag: posts holding it at least once and distinct authors among them."""
     tagged = post_tags(posts_table(_feed(spark, data_dir)))
     return tagged.groupBy("hashtag").agg(F.count("*").alias("n_posts"), F.count_distinct("user_id").alias("n_users"))
 
@@ -363,6 +371,7 @@ def hashtag_daily_lift(spark: SparkSession, data_dir: str, min_posts: int = 5) -
 
 
 def approx_distinct_hashtags_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of ``created_at``: estimated distinct tags (HyperLogLog) and exact tagged posts."""
     posts = posts_table(_feed(spark, data_dir)).filter(F.col("created_at").isNotNull())
     tagged = posts.select("id", utc_day(F.col("created_at")).alias("day"), F.explode(hashtags(F.col("text"))).alias("hashtag"))
     return tagged.groupBy("day").agg(
@@ -397,10 +406,12 @@ def language_pipeline() -> Pipeline:
 
 
 def train_language_model(posts: DataFrame) -> PipelineModel:
+    """Fit the word and trigram naive Bayes pipeline on posts with a ``lang`` label."""
     return language_pipeline().fit(posts.select("lang", char_grams(F.col("text")).alias("tokens")))
 
 
 def predict_language(model: PipelineModel, posts: DataFrame) -> DataFrame:
+    """Add the model's ``predicted`` language to posts with ``text``."""
     labels = model.stages[0].labels
     scored = model.transform(posts.withColumn("tokens", char_grams(F.col("text"))))
     to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)

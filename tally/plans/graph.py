@@ -54,14 +54,17 @@ def named_degrees(adjacency: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def hero_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions summed over the lines each id heads; empty pieces and blank lines are dropped."""
     return degrees(_adjacency(spark, data_dir))
 
 
 def hero_degree_keep_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Degrees with every piece of the raw split kept: trailing or doubled spaces count, blank lines head ''."""
     return degrees(_adjacency(spark, data_dir, keep_empty=True))
 
 
 def hero_names_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(node_id, name)`` of every name line holding a double quote."""
     return parse_names(read_table(spark, data_dir, NAMES))
 
 
@@ -73,12 +76,14 @@ def top_connected_heroes(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 
 
 def hero_least_connected(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k least-connected named nodes, ranked after the join by degree, id and name."""
     joined = named_degrees(_adjacency(spark, data_dir), hero_names_parse(spark, data_dir))
     order = [F.col("degree").asc(), F.col("node_id").asc(), F.col("name").asc()]
     return top_k(joined, order, k, rank_col=None)
 
 
 def hero_distinct_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct other ids mentioned on the lines each head heads (self-loops and repeats ignored)."""
     adjacency = _adjacency(spark, data_dir)
     heads = adjacency.select(F.col("head").alias("node_id")).distinct()
     distinct_pairs = mention_pairs(adjacency).distinct()
@@ -89,6 +94,7 @@ def hero_distinct_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hero_pair_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each unordered pair is linked across all lines, self-loops excluded."""
     pairs = mention_pairs(_adjacency(spark, data_dir))
     return pairs.groupBy(
         F.least("head", "mention").alias("node_a"), F.greatest("head", "mention").alias("node_b")
@@ -96,6 +102,7 @@ def hero_pair_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hero_degrees_of_separation(spark: SparkSession, data_dir: str, source: str = "1") -> DataFrame:
+    """Breadth-first hop counts from ``source`` over the undirected co-appearance graph."""
     adjacency = _adjacency(spark, data_dir)
     return bfs_hops(graph_nodes(adjacency), undirected_edges(adjacency), source).select(
         "node_id", F.col("hops").cast("int").alias("hops")
@@ -103,11 +110,13 @@ def hero_degrees_of_separation(spark: SparkSession, data_dir: str, source: str =
 
 
 def hero_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node labelled with the smallest id of its connected component."""
     adjacency = _adjacency(spark, data_dir)
     return connected_components(graph_nodes(adjacency), undirected_edges(adjacency))
 
 
 def hero_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank (damping 0.85, dangling mass spread evenly) of every node of the undirected graph."""
     adjacency = _adjacency(spark, data_dir)
     return pagerank(graph_nodes(adjacency), undirected_edges(adjacency))
 
@@ -119,6 +128,7 @@ def hero_k_core(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hero_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triangles through every node that has at least one edge."""
     return triangle_counts(undirected_edges(_adjacency(spark, data_dir)))
 
 
@@ -134,6 +144,7 @@ def hero_name_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hero_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids listed with two or more distinct names, with the names sorted."""
     names = hero_names_parse(spark, data_dir).distinct()
     grouped = names.groupBy("node_id").agg(F.count("*").alias("_n"), F.sort_array(F.collect_list("name")).alias("names"))
     return grouped.filter(F.col("_n") >= 2).select("node_id", "names")

@@ -40,6 +40,7 @@ def hashtag_counts(lines: DataFrame, column: str = "line", mode: str = "strict")
 
 
 def ranked_tags(counts: DataFrame, k: int | None = None, rank_col: str | None = "rank") -> DataFrame:
+    """Tag counts ranked by count then tag; with ``k`` only the first k, numbered."""
     order = [F.col("count").desc(), F.col("hashtag").asc()]
     if k is None:
         return counts.orderBy(*order)
@@ -100,10 +101,12 @@ def without_retries(messages: DataFrame, window_seconds: int = RETRY_WINDOW_SECO
 
 
 def top_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k most used real hashtags of the landed post files, ranked and numbered."""
     return ranked_tags(hashtag_counts(_post_lines(spark, data_dir)), k)
 
 
 def mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every @mention of an ASCII account name, lower-cased and counted."""
     return count_tokens(_post_lines(spark, data_dir), mentions(F.col("line")), "mention")
 
 
@@ -119,10 +122,12 @@ def approx_hashtag_heavy_hitters(spark: SparkSession, data_dir: str, share: floa
 
 
 def kafka_value_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Kafka record's payload as text, invalid UTF-8 replaced, null kept."""
     return _messages(spark, data_dir).select("topic", "partition", "offset", decode_utf8(F.col("value")).alias("text"))
 
 
 def kafka_offset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: records, offset range, missing offsets, null payloads and time range."""
     msgs = _messages(spark, data_dir)
     per_offset = msgs.groupBy("topic", "partition", "offset").agg(
         F.count("*").alias("_n"), F.count(F.when(F.col("value").isNull(), 1)).alias("_nulls"),
@@ -140,6 +145,7 @@ def kafka_offset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kafka_retry_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offsets of the posts topic that are not producer retries of an earlier offset."""
     msgs = _messages(spark, data_dir).filter((F.col("topic") == POSTS_TOPIC) & F.col("value").isNotNull())
     return without_retries(msgs)
 

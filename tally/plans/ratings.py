@@ -40,6 +40,7 @@ def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
+    """Rows with a half-step rating from 0.5 to 5.0 and a plausible epoch in seconds."""
     return ratings.filter(is_valid())
 
 
@@ -110,6 +111,7 @@ def ratings_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def ratings_latest_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current valid rating of every (user, movie): latest time, then higher rating."""
     return latest_ratings(_ratings(spark, data_dir)).select(*[c.split()[0] for c in CURRENT_SCHEMA.split(",")])
 
 
@@ -145,14 +147,17 @@ def ratings_upsert_merge(spark: SparkSession, data_dir: str, target: str | None
 
 
 def rating_histogram_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per (movie, rating value) over every row of the export."""
     return _ratings(spark, data_dir).groupBy("movie_id", "rating").count()
 
 
 def movie_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog movie: valid ratings, mean rating and distinct raters, with the title."""
     return movie_summary(_ratings(spark, data_dir), _movies(spark, data_dir))
 
 
 def top_rated_movies(spark: SparkSession, data_dir: str, k: int = 10, min_ratings: int = 50) -> DataFrame:
+    """The k best mean-rated catalog movies among those with ``min_ratings`` valid ratings."""
     summary = movie_rating_summary(spark, data_dir).filter(F.col("n_ratings") >= min_ratings)
     order = [F.col("mean_rating").desc(), F.col("n_ratings").desc(), F.col("movie_id").asc()]
     return top_k(summary.select("movie_id", "title", "n_ratings", "mean_rating"), order, k)
@@ -188,12 +193,14 @@ def genre_rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_unknown_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated movie ids missing from the catalog, with rows and distinct users naming them."""
     ratings = _ratings(spark, data_dir)
     unknown = ratings.join(catalog_ids(_movies(spark, data_dir)), "movie_id", "left_anti")
     return unknown.groupBy("movie_id").agg(F.count("*").alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rater: valid ratings, distinct movies, mean rating and first and last rating time."""
     valid = valid_ratings(_ratings(spark, data_dir))
     return valid.groupBy("user_id").agg(
         F.count("*").alias("n_ratings"),
@@ -205,6 +212,7 @@ def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: valid ratings, distinct raters and mean rating."""
     valid = valid_ratings(_ratings(spark, data_dir))
     return valid.groupBy(epoch_day().alias("day")).agg(
         F.count("*").alias("n_ratings"),
@@ -225,10 +233,12 @@ def user_rating_sessions(spark: SparkSession, data_dir: str, gap: int = SESSION_
 
 
 def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct raters of every rated movie (HyperLogLog, about 1% error)."""
     return _ratings(spark, data_dir).groupBy("movie_id").agg(approx_distinct(F.col("user_id"), 14).alias("approx_raters"))
 
 
 def approx_median_rating_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An approximate median valid rating per movie (rank error 1e-4) and the exact count."""
     valid = valid_ratings(_ratings(spark, data_dir))
     return valid.groupBy("movie_id").agg(approx_median(F.col("rating")).alias("approx_median"), F.count("*").alias("n"))
 

@@ -148,30 +148,37 @@ def word_count_csv_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k most frequent words, ranked by count then word and numbered."""
     return ranked_words(word_count(spark, data_dir), k)
 
 
 def bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of neighbouring word pairs within a line."""
     return bigrams(_lines(spark, data_dir))
 
 
 def word_count_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of NFC, lower-cased letter/mark/number runs."""
     return normalized_word_counts(_lines(spark, data_dir))
 
 
 def word_doc_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per normalised word: files containing it and total occurrences."""
     return doc_frequency(_lines(spark, data_dir))
 
 
 def tfidf_top_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten highest tf-idf normalised words of every file."""
     return tfidf_top(_lines(spark, data_dir), k)
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Space-trimmed lines found on two or more rows, with rows and files."""
     return repeated_lines(_lines(spark, data_dir))
 
 
 def file_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file: lines, empty lines, words and characters."""
     return text_stats(_lines(spark, data_dir))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

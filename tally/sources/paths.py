@@ -6,12 +6,14 @@ from pyspark.sql import SparkSession
 
 
 def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system serving ``path`` and the path object."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
     fs, p = file_system(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 

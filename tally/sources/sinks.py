@@ -46,6 +46,7 @@ def rolling_text_stream(
 
 
 def kafka_sink_options(servers: str, topic: str) -> dict[str, str]:
+    """Options of Spark's Kafka sink for one topic."""
     if not servers or not topic:
         raise ValueError("bootstrap servers and topic are required")
     return {"kafka.bootstrap.servers": servers, "topic": topic}
@@ -57,6 +58,7 @@ def write_kafka(df: DataFrame, servers: str, topic: str) -> None:
 
 
 def kafka_stream_writer(df: DataFrame, servers: str, topic: str, checkpoint: str, mode: str = "append") -> DataStreamWriter:
+    """A checkpointed streaming writer to one Kafka topic."""
     return (
         df.writeStream.format("kafka")
         .options(**kafka_sink_options(servers, topic))
@@ -76,4 +78,5 @@ def console_writer(df: DataFrame, mode: str = "complete", truncate: bool = True,
 
 
 def show(df: DataFrame, n: int = 20, truncate: bool = True) -> None:
+    """Print the first ``n`` rows."""
     df.show(n, truncate)

@@ -67,6 +67,7 @@ def parquet_stream(
 
 
 def socket_options(host: str, port: int) -> dict[str, str]:
+    """Options of Spark's socket source."""
     return {"host": host, "port": str(int(port))}
 
 
@@ -78,6 +79,7 @@ def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
 def kafka_options(
     servers: str, topic: str, starting_offsets: str = "earliest", fail_on_data_loss: bool = True
 ) -> dict[str, str]:
+    """Options of Spark's Kafka source for one topic from the given starting offsets."""
     if not servers or not topic:
         raise ValueError("bootstrap servers and topic are required")
     return {

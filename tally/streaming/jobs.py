@@ -156,6 +156,7 @@ def flush_open_windows(spark: SparkSession, checkpoint: str, out_dir: str, value
 
 
 def latest_flush(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The newest end-of-input flush of a windowed output, if any."""
     names = finished_subfolders(spark, f"{out_dir.rstrip('/')}/flushed", "batch=")
     if not names:
         return None
@@ -220,6 +221,7 @@ def stream_word_count(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_top_words(spark: SparkSession, data_dir: str, k: int = 20, out_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Running top-k words over ``prose_lines`` read as a stream; returns the final ranking."""
     out = output_or_new(spark, out_dir, "stream_top_words")
     lines = table_stream(spark, data_dir, "prose_lines").select(F.col("line").alias("value"))
     start_complete(
@@ -314,6 +316,7 @@ def stream_windowed_rating_counts(spark: SparkSession, data_dir: str, out_dir: s
 
 
 def stream_rating_histogram(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Running histogram of rating values over ``movie_ratings`` read as a stream."""
     out = output_or_new(spark, out_dir, "stream_rating_histogram")
     ratings = table_stream(spark, data_dir, "movie_ratings")
     counts = ratings.groupBy("rating").count().orderBy(F.col("rating").asc_nulls_first())
@@ -322,6 +325,7 @@ def stream_rating_histogram(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def stream_ratings_upsert(spark: SparkSession, data_dir: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Current ratings kept up to date by upserting every micro-batch; returns the target table."""
     tgt = target or output_or_new(spark, None, "stream_ratings_current")
     start_ratings_upsert(table_stream(spark, data_dir, "movie_ratings"), tgt, checkpoint_or_new(spark, checkpoint, "stream_ratings_upsert"), available=True)
     return read_current(spark, tgt, CURRENT_SCHEMA)
@@ -330,6 +334,7 @@ def stream_ratings_upsert(spark: SparkSession, data_dir: str, target: str | None
 def feed_stream_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, quarantine_dir: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
+    """Feed lines validated and filtered as a stream, accepted text appended once; returns the text."""
     out = output_or_new(spark, out_dir, "feed_stream_ingest")
     quarantine = output_or_new(spark, quarantine_dir, "feed_stream_quarantine")
     start_feed_ingest(table_stream(spark, data_dir, "feed_lines"), out, quarantine, checkpoint_or_new(spark, checkpoint, "feed_stream_ingest"), available=True)

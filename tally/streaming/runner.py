@@ -96,8 +96,10 @@ def run_available(writer: DataStreamWriter, timeout: float | None = None) -> Str
 
 
 def checkpoint_or_new(spark: SparkSession, checkpoint: str | None, name: str) -> str:
+    """The given checkpoint folder, or a fresh one under the session's checkpoint root."""
     return checkpoint or work_path(spark, f"{name}-checkpoint")
 
 
 def output_or_new(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """The given output folder, or a fresh one under the session's checkpoint root."""
     return out_dir or work_path(spark, f"{name}-output")
