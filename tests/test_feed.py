@@ -155,3 +155,29 @@ def test_delete_notice_before_post_removes_later_arrival(spark, scratch):
     land_posts(spark, second, posts_t, "batch-2")
     after_second = apply_deletes(spark, posts_t, notices_t, delete_notices(second), "batch-2")
     assert sorted(r.id for r in after_second.collect()) == [1, 3]
+
+
+def test_rfc_edge_cases_agree_with_strict_python(spark):
+    # Made-up JSON lines probing the edges of RFC 8259.
+    cases = [
+        '{"text":"a","n":1e400}', '{"text":"a","n":-0}', '{"text":"\\ud800"}', "﻿{\"text\":\"a\"}", '{"text":"a",\n"b":2}',
+        '{"text":"x"}\t', '{"text" : "x"}', "{ }", '{"":1}', '{"text":"x","t":' + "[" * 200 + "]" * 200 + "}",
+        '{"text":"x","n":.5}', '{"text":"x","n":+1}', '{"text":"x","n":0x10}', '{"text":"\\x41"}', '{"text":"x"}\r\n',
+        '{"text":"x","n":1.}', '{"text":"x"} // c', '{"text":"x","n":123456789012345678901234567890}', '["text"]',
+        '{"Text":"a"}', '{"text":"x"} ',
+    ]
+
+    def strict(line):
+        def bad(c):
+            raise ValueError(c)
+
+        try:
+            v = json.loads(line, parse_constant=bad)
+        except ValueError:
+            return "malformed"
+        if not isinstance(v, dict) or "text" not in v:
+            return "missing_text"
+        return "ok" if isinstance(v["text"], str) else "non_string_text"
+
+    got = {r.line: r.reason for r in feed.classify(lines_df(spark, cases)).collect()}
+    assert got == {c: strict(c) for c in cases}
