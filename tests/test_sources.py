@@ -52,3 +52,20 @@ def test_console_writer_options(spark, scratch):
     lines = streams.text_folder_stream(spark, scratch)
     writer = sinks.console_writer(jobs.running_word_counts(lines), truncate=False, num_rows=10)
     assert writer is not None
+
+
+def test_csv_folder_stream_keeps_first_field_only(spark, scratch):
+    folder = os.path.join(scratch, "csv")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "posts.csv"), "w", encoding="utf-8") as f:
+        f.write('#a b, #c\n\n"#q, r",s\n')
+    stream = streams.csv_folder_stream(spark, folder, "tweet string", 1)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    lines = stream.select(stream.tweet.alias("value"))
+    query = jobs.live_trending_hashtags(spark, lines, out, ck)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {(r.hashtag, r["count"]) for r in latest_snapshot(spark, out, "hashtag string, count long").collect()}
+    assert got == {("#a", 1), ("#q", 1)}
