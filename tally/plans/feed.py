@@ -38,8 +38,9 @@ from tally.functions.kafka import encode_utf8
 from tally.functions.text import hashtags
 from tally.operators.dedupe import earliest_per_key
 from tally.operators.merge import current_version, delete_keys, read_current, upsert
+from tally.operators.sessions import gap_sessions
 from tally.operators.sketches import approx_distinct
-from tally.session import work_path
+from tally.session import checkpoint_root, work_path
 from tally.sources.files import read_table, table_path
 from tally.sources.paths import finished_subfolders
 from tally.sources.sinks import write_kafka, write_rolling_text
@@ -379,6 +380,47 @@ def approx_distinct_hashtags_daily(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def tag_bursts(posts: DataFrame, gap: int = 1800) -> DataFrame:
+    """Bursts of each author's tagged posts split at gaps over ``gap`` seconds, with their tags.
+
+    Returns ``(user_id, session_start, session_end, n_session_posts, hashtag,
+    n_posts)``: one row per burst and tag, ``n_posts`` being the burst's posts
+    holding the tag.  Bursts come from the skew-safe session operator; posts
+    are matched to bursts on (author, UTC day), each burst listed once for
+    every day it touches, so a very active account never pairs all of its
+    posts with all of its bursts.
+    """
+    tagged = posts.filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull()).select(
+        "user_id", F.unix_seconds("created_at").alias("t"), F.array_distinct(hashtags(F.col("text"))).alias("tags")
+    ).filter(F.size("tags") > 0)
+    checkpoint_root(posts.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
+    bursts = gap_sessions(tagged, "user_id", "t", gap)
+    by_day = bursts.select(
+        "user_id", "session_start", "session_end", F.col("n").alias("n_session_posts"),
+        F.explode(F.sequence(F.floor(F.col("session_start") / 86400), F.floor(F.col("session_end") / 86400))).alias("d"),
+    )
+    matched = tagged.withColumn("d", F.floor(F.col("t") / 86400)).join(by_day, ["user_id", "d"]).filter(
+        F.col("t").between(F.col("session_start"), F.col("session_end"))
+    )
+    counts = matched.select(
+        "user_id", "session_start", "session_end", "n_session_posts", F.explode("tags").alias("hashtag")
+    ).groupBy("user_id", "session_start", "session_end", "n_session_posts", "hashtag").agg(F.count("*").alias("n_posts"))
+    return counts.select(
+        "user_id",
+        F.timestamp_seconds("session_start").alias("session_start"),
+        F.timestamp_seconds("session_end").alias("session_end"),
+        "n_session_posts",
+        "hashtag",
+        "n_posts",
+    )
+
+
+def hashtag_user_sessions(spark: SparkSession, data_dir: str, gap: int = 1800) -> DataFrame:
+    """Per author, bursts of tagged posts separated by more than 30 minutes, with the tags of each burst."""
+    return tag_bursts(posts_table(_feed(spark, data_dir)), gap)
+
+
 # ---------------------------------------------------------------- language model
 
 
