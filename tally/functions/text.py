@@ -1,9 +1,11 @@
 """Column expressions that turn text into tokens.
 
 All tokenisers return ``array<string>`` columns built from Spark's own string
-functions, so they stay inside whole-stage code generation.  The one
-exception is Unicode NFC normalisation, which Spark lacks; it runs as an
-Arrow-batched pandas UDF that only receives the lines holding non-ASCII text.
+and array functions without lambda functions, so they stay inside
+whole-stage code generation (Spark evaluates higher-order functions such as
+``transform`` row by row in interpreted mode).  The one exception is Unicode
+NFC normalisation, which Spark lacks; it runs as an Arrow-batched pandas UDF
+that only receives the lines holding non-ASCII text.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ MENTION_PATTERN = r"(?:^|[^A-Za-z0-9_])(@[A-Za-z0-9_]+)"
 # A normalised word: a maximal run of Unicode letters, marks and numbers.
 WORD_RUN_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 
+# A '#'-token: a whole space-separated piece holding '#' (possessive, so long pieces never backtrack).
+HASH_TOKEN_PATTERN = r"(?<![^ ])[^ #]*+#[^ ]*"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -39,7 +44,18 @@ def space_split(c: Column | str, keep_empty: bool = False) -> Column:
     pieces = F.split(_col(c), " ", -1)
     if keep_empty:
         return pieces
-    return F.filter(pieces, lambda p: p != "")
+    return F.array_remove(pieces, "")
+
+
+def lower_all(tokens: Column) -> Column:
+    """Lower-case every element of an array of strings that hold no U+0020 space.
+
+    The elements are joined by spaces, lower-cased in one call and split again;
+    a space is neither cased nor case-ignorable, so context-dependent mappings
+    such as the final sigma come out as for each element alone.
+    """
+    joined = F.split(F.lower(F.array_join(tokens, " ")), " ", -1)
+    return F.when(F.size(tokens) > 0, joined).otherwise(tokens)
 
 
 def regex_split(c: Column | str, pattern: str = r"\W+") -> Column:
@@ -59,20 +75,17 @@ def drop_last_char(c: Column | str) -> Column:
 
 def hashtags(c: Column | str) -> Column:
     """Real hashtags of a text, lower-cased, every occurrence kept (null text gives null)."""
-    tags = F.regexp_extract_all(_col(c), F.lit(HASHTAG_PATTERN), 1)
-    return F.transform(tags, lambda t: F.lower(t))
+    return lower_all(F.regexp_extract_all(_col(c), F.lit(HASHTAG_PATTERN), 1))
 
 
 def hash_tokens(c: Column | str) -> Column:
     """Space-split pieces that contain '#' anywhere, lower-cased ('C#', 'a#b', '#tag,' all count)."""
-    tokens = F.filter(F.split(_col(c), " ", -1), lambda p: p.contains("#"))
-    return F.transform(tokens, lambda t: F.lower(t))
+    return lower_all(F.regexp_extract_all(_col(c), F.lit(HASH_TOKEN_PATTERN), 0))
 
 
 def mentions(c: Column | str) -> Column:
     """@mentions of ASCII account names, lower-cased, every occurrence kept."""
-    found = F.regexp_extract_all(_col(c), F.lit(MENTION_PATTERN), 1)
-    return F.transform(found, lambda t: F.lower(t))
+    return lower_all(F.regexp_extract_all(_col(c), F.lit(MENTION_PATTERN), 1))
 
 
 def _nfc_batch(s: pd.Series) -> pd.Series:
@@ -101,18 +114,14 @@ def nfc(c: Column | str) -> Column:
 
 def normalized_words(c: Column | str) -> Column:
     """NFC, then maximal runs of letters, marks and numbers, each lower-cased."""
-    runs = F.regexp_extract_all(nfc(c), F.lit(WORD_RUN_PATTERN), 0)
-    return F.transform(runs, lambda w: F.lower(w))
+    return lower_all(F.regexp_extract_all(nfc(c), F.lit(WORD_RUN_PATTERN), 0))
 
 
 def consecutive_pairs(tokens: Column) -> Column:
     """Pairs of neighbouring elements of an array as ``struct(first, second)``."""
     n = F.greatest(F.size(tokens) - 1, F.lit(0))
-    return F.zip_with(
-        F.slice(tokens, 1, n),
-        F.slice(tokens, 2, n),
-        lambda a, b: F.struct(a.alias("first"), b.alias("second")),
-    )
+    zipped = F.arrays_zip(F.slice(tokens, 1, n), F.slice(tokens, 2, n))
+    return zipped.cast("array<struct<first:string,second:string>>")
 
 
 def replace_line_breaks(c: Column | str) -> Column:
@@ -122,6 +131,8 @@ def replace_line_breaks(c: Column | str) -> Column:
 
 __all__ = [
     "HASHTAG_PATTERN",
+    "HASH_TOKEN_PATTERN",
+    "lower_all",
     "MENTION_PATTERN",
     "WORD_RUN_PATTERN",
     "space_split",

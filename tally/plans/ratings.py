@@ -172,7 +172,7 @@ def rating_histogram_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_genres(movies: DataFrame) -> DataFrame:
     """``(movie_id, genre)`` once per distinct genre of each catalog movie, split on '|' as written."""
-    pieces = F.array_distinct(F.filter(F.split("genres", r"\|", -1), lambda g: g != ""))
+    pieces = F.array_distinct(F.array_remove(F.split("genres", r"\|", -1), ""))
     return movies.select("movie_id", F.explode(pieces).alias("genre"))
 
 
@@ -251,7 +251,7 @@ def movie_catalog_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     has_year = t.rlike(pattern)
     title = F.when(has_year, F.trim(F.regexp_extract(t, pattern, 1))).otherwise(t)
     year = F.when(has_year, F.regexp_extract(t, pattern, 2).cast("int"))
-    pieces = F.filter(F.split("genres", r"\|", -1), lambda g: g != "")
+    pieces = F.array_remove(F.split("genres", r"\|", -1), "")
     genres = F.when(F.col("genres") == "(no genres listed)", F.array().cast("array<string>")).otherwise(pieces)
     return movies.select("movie_id", title.alias("title"), year.alias("year"), genres.alias("genres"))
 
