@@ -190,9 +190,10 @@ def core_numbers(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -
 
     Every node starts at its degree and repeatedly takes the h-index of its
     neighbours' values, capped at its own (Montresor, De Pellegrini and
-    Miorandi, 2013); the fixed point is the core number.  The h-index comes
-    from a per-node histogram of capped neighbour values, which has at most
-    one row per distinct value, so no neighbour list is ever collected.
+    Miorandi, 2013); the fixed point is the core number.  Capping commutes
+    with the h-index, so each round caps once per node after computing the
+    h-index from a per-node histogram of neighbour values, which has at most
+    one row per distinct value; no neighbour list is ever collected.
     """
     directed = _checkpoint(both_directions(edges))
     deg = directed.groupBy(F.col("src").alias("node_id")).agg(F.count("*").alias("core"))
@@ -200,12 +201,9 @@ def core_numbers(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -
         nodes.join(deg, "node_id", "left").select("node_id", F.coalesce("core", F.lit(0)).cast("long").alias("core"))
     )
     for _ in range(max_rounds):
-        mine = est.select(F.col("node_id").alias("src"), F.col("core").alias("own"))
-        theirs = est.select(F.col("node_id").alias("dst"), F.col("core").alias("other"))
-        capped = directed.join(mine, "src").join(theirs, "dst").select(
-            F.col("src").alias("node_id"), F.least("own", "other").alias("c")
-        )
-        hist = capped.groupBy("node_id", "c").agg(F.count("*").alias("n"))
+        theirs = est.select(F.col("node_id").alias("dst"), F.col("core").alias("c"))
+        values = directed.join(theirs, "dst").select(F.col("src").alias("node_id"), "c")
+        hist = values.groupBy("node_id", "c").agg(F.count("*").alias("n"))
         down = Window.partitionBy("node_id").orderBy(F.col("c").desc()).rowsBetween(Window.unboundedPreceding, 0)
         h = (
             hist.withColumn("at_least", F.sum("n").over(down))
