@@ -150,7 +150,7 @@ def hero_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.filter(F.col("_n") >= 2).select("node_id", "names")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 _PIECES = "list_filter(string_split(value, ' '), lambda p: p <> '')"
 

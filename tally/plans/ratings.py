@@ -256,7 +256,7 @@ def movie_catalog_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies.select("movie_id", title.alias("title"), year.alias("year"), genres.alias("genres"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 VALID_SQL = (
     "rating IS NOT NULL AND NOT isnan(rating) AND rating BETWEEN 0.5 AND 5.0 AND floor(rating * 2) = rating * 2 "

@@ -199,7 +199,7 @@ def approx_top_words(spark: SparkSession, data_dir: str, n: int = 100) -> DataFr
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 WORD_COUNT_SQL = """
 SELECT word, count(*) AS count
