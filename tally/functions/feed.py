@@ -7,7 +7,10 @@ NaN, comments and other lenient forms, but it stops reading after the first
 complete value and ignores whatever follows.  Each line is therefore parsed
 inside two arrays with different sentinels, ``[line,0]`` and ``[line,1]``:
 both give a two-element array ending in their sentinel only when the line
-holds a single value and no trailing text.
+holds a single value and no trailing text.  Objects with a repeated key are
+valid JSON; they are accepted (last value wins) when the session sets
+``spark.sql.variant.allowDuplicateKeys``, as :func:`tally.session.build_session`
+does, and rejected as malformed otherwise.
 """
 
 from __future__ import annotations

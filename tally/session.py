@@ -22,7 +22,9 @@ def build_session(app_name: str = "tally", master: str | None = None, shuffle_pa
     spill to local disk instead of the executor heap.  Adaptive execution can
     merge shuffle partitions but not split them, so for large inputs pass
     ``shuffle_partitions`` of about the shuffled bytes / 128 MB; small
-    stages are then coalesced to 128 MB targets.
+    stages are then coalesced to 128 MB targets.  JSON objects with a
+    repeated key are valid JSON, so the variant parser is told to keep the
+    last value, as strict JSON parsers do.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -32,6 +34,7 @@ def build_session(app_name: str = "tally", master: str | None = None, shuffle_pa
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(128 * 1024 * 1024))
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config(
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

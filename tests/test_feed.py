@@ -181,3 +181,15 @@ def test_rfc_edge_cases_agree_with_strict_python(spark):
 
     got = {r.line: r.reason for r in feed.classify(lines_df(spark, cases)).collect()}
     assert got == {c: strict(c) for c in cases}
+
+
+def test_repeated_keys_follow_the_session_setting(spark):
+    # Made-up JSON lines with a repeated key.
+    df = lines_df(spark, ['{"text":"a","text":"b"}', '{"text":7,"text":"s"}'])
+    assert {r.reason for r in feed.classify(df).collect()} == {"malformed"}
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    try:
+        rows = feed.accepted(df).select("text").collect()
+    finally:
+        spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    assert sorted(r.text for r in rows) == ["b", "s"]
