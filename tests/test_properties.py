@@ -34,3 +34,36 @@ def test_sessions_cover_every_row(spark, times, parts):
         spans.sort()
         for (s0, e0), (s1, e1) in zip(spans, spans[1:]):
             assert s1 - e0 > 1800
+
+
+JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers(-(2**70), 2**70) | st.floats(allow_nan=False, allow_infinity=False) | st.text(max_size=5),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from(["text", "lang", "id", "x"]), inner, max_size=3),
+    max_leaves=8,
+)
+
+
+@FAST
+@given(values=st.lists(st.tuples(JSON_VALUES, st.sampled_from(["", " ", "\t", " x", ",", "}", "]", ",0]", "{}", "\n"])), min_size=1, max_size=12))
+def test_feed_reasons_match_strict_json(spark, values):
+    import json
+
+    from tally.plans import feed
+
+    lines = [json.dumps(v) + junk for v, junk in values]
+
+    def strict(line):
+        def bad(c):
+            raise ValueError(c)
+
+        try:
+            v = json.loads(line, parse_constant=bad)
+        except ValueError:
+            return "malformed"
+        if not isinstance(v, dict) or "text" not in v:
+            return "missing_text"
+        return "ok" if isinstance(v["text"], str) else "non_string_text"
+
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [(r.line, r.reason) for r in feed.classify(df).collect()]
+    assert got == [(x, strict(x)) for x in lines]
