@@ -145,19 +145,24 @@ def pagerank(
     until the largest relative change of a round is below ``tol``; the error
     left is then below ``tol * d / (1 - d)`` relative.  Each round is one
     checkpointed join-and-aggregate plus one small aggregate that yields both
-    the change and the next round's dangling mass.
+    the change and the next round's dangling mass.  Edges are checkpointed
+    hash-partitioned by source and ranks by node, and checkpoints keep their
+    partitioning, so a round shuffles only the contributions.
     """
     spark = nodes.sparkSession
-    directed = _checkpoint(both_directions(edges))
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    directed = both_directions(edges)
     out_deg = directed.groupBy("src").agg(F.count("*").alias("_deg"))
-    weighted = _checkpoint(directed.join(out_deg, "src").select("src", "dst", (1.0 / F.col("_deg")).alias("w")))
+    weighted = _checkpoint(
+        directed.join(out_deg, "src").select("src", "dst", (1.0 / F.col("_deg")).alias("w")).repartition(width, "src")
+    )
     node_deg = nodes.join(out_deg.withColumnRenamed("src", "node_id"), "node_id", "left").select(
         "node_id", F.coalesce("_deg", F.lit(0)).alias("deg")
     )
     n = node_deg.count()
     if n == 0:
         return spark.createDataFrame([], "node_id string, rank double")
-    ranks = _checkpoint(node_deg.select("node_id", "deg", F.lit(1.0 / n).alias("rank")))
+    ranks = _checkpoint(node_deg.select("node_id", "deg", F.lit(1.0 / n).alias("rank")).repartition(width, "node_id"))
     dangling = ranks.filter(F.col("deg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for _ in range(max_rounds):
         contrib = (
