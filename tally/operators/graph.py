@@ -103,9 +103,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
     Each round takes the smallest label among a node and its neighbours, then jumps
     every label to its own label (pointer jumping), which shortens long chains.
+    Edges stay hash-partitioned by source and labels by node across rounds.
     """
-    directed = _checkpoint(both_directions(edges))
-    labels = _checkpoint(nodes.select("node_id", F.col("node_id").alias("component")))
+    width = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    directed = _checkpoint(both_directions(edges).repartition(width, "src"))
+    labels = _checkpoint(nodes.select("node_id", F.col("node_id").alias("component")).repartition(width, "node_id"))
     for _ in range(max_rounds):
         neighbour_min = (
             directed.join(labels, directed.src == labels.node_id)
@@ -198,9 +200,11 @@ def core_numbers(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -
     Miorandi, 2013); the fixed point is the core number.  Capping commutes
     with the h-index, so each round caps once per node after computing the
     h-index from a per-node histogram of neighbour values, which has at most
-    one row per distinct value; no neighbour list is ever collected.
+    one row per distinct value; no neighbour list is ever collected.  Edges
+    stay hash-partitioned by the neighbour side the round joins on.
     """
-    directed = _checkpoint(both_directions(edges))
+    width = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    directed = _checkpoint(both_directions(edges).repartition(width, "dst"))
     deg = directed.groupBy(F.col("src").alias("node_id")).agg(F.count("*").alias("core"))
     est = _checkpoint(
         nodes.join(deg, "node_id", "left").select("node_id", F.coalesce("core", F.lit(0)).cast("long").alias("core"))
