@@ -186,10 +186,16 @@ def test_rfc_edge_cases_agree_with_strict_python(spark):
 def test_repeated_keys_follow_the_session_setting(spark):
     # Made-up JSON lines with a repeated key.
     df = lines_df(spark, ['{"text":"a","text":"b"}', '{"text":7,"text":"s"}'])
-    assert {r.reason for r in feed.classify(df).collect()} == {"malformed"}
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    key = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(key, None)
     try:
+        spark.conf.set(key, "false")
+        assert {r.reason for r in feed.classify(df).collect()} == {"malformed"}
+        spark.conf.set(key, "true")
         rows = feed.accepted(df).select("text").collect()
     finally:
-        spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
     assert sorted(r.text for r in rows) == ["b", "s"]
