@@ -133,3 +133,12 @@ def test_regex_split_and_drop_last_char(spark):
     assert rows[0].p == ["", "Spark", "rocks", "t", ""]
     assert not any("#" in piece for r in rows for piece in r.p)
     assert [r.d for r in rows] == ["#Spark rocks, #été", "", "a"]
+
+
+def test_tokenisers_stay_in_generated_code(spark, small_dir):
+    from tally.plans import posts
+
+    for df in (text.word_count(spark, small_dir), posts.top_hashtags(spark, small_dir), text.bigram_counts(spark, small_dir)):
+        plan = df._jdf.queryExecution().executedPlan().toString().lower()
+        assert "lambdafunction" not in plan
+        assert "python" not in plan
