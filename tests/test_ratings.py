@@ -101,3 +101,20 @@ def test_catalog_clean(spark):
         3: ("Range", 1990, ["A", "C"]),
         4: ('Quoted "X" (20x0)', None, ["D"]),
     }
+
+
+def test_upsert_resumes_at_the_next_day(spark, scratch, small_dir):
+    from pyspark.sql import functions as F
+
+    from tally.operators.merge import current_version, merged_units
+
+    all_rows = spark.read.parquet(f"{small_dir}/movie_ratings.parquet")
+    first_days = all_rows.filter(F.col("rated_epoch") < 1_600_000_000)
+    target = f"{scratch}/current"
+    ratings.merge_daily(spark, first_days, target)
+    done_before = merged_units(spark, target)
+    result = ratings.merge_daily(spark, all_rows, target)
+    assert current_version(spark, target) == 2
+    assert done_before < merged_units(spark, target)
+    want = sorted(tuple(r) for r in ratings.latest_ratings(all_rows).select("user_id", "movie_id", "rating", "rated_epoch").collect())
+    assert sorted(tuple(r) for r in result.collect()) == want
