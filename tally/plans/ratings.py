@@ -192,6 +192,35 @@ def genre_rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def movie_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid ratings and mean rating per catalog movie and UTC month, beside the month before.
+
+    ``prev_ratings`` is 0 and ``prev_mean`` null when the movie had no valid
+    rating the month before; ``change`` is ``n_ratings - prev_ratings``.
+    """
+    valid = valid_ratings(_ratings(spark, data_dir)).join(catalog_ids(_movies(spark, data_dir)), "movie_id")
+    month = F.trunc(epoch_day(), "month")
+    monthly = valid.groupBy("movie_id", month.alias("month")).agg(
+        F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")
+    )
+    prev = monthly.select(
+        "movie_id",
+        F.add_months("month", 1).alias("month"),
+        F.col("n_ratings").alias("prev_ratings"),
+        F.col("mean_rating").alias("prev_mean"),
+    )
+    joined = monthly.join(prev, ["movie_id", "month"], "left")
+    return joined.select(
+        "movie_id",
+        "month",
+        "n_ratings",
+        "mean_rating",
+        F.coalesce("prev_ratings", F.lit(0).cast("bigint")).alias("prev_ratings"),
+        "prev_mean",
+        (F.col("n_ratings") - F.coalesce("prev_ratings", F.lit(0))).alias("change"),
+    )
+
+
 def ratings_unknown_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated movie ids missing from the catalog, with rows and distinct users naming them."""
     ratings = _ratings(spark, data_dir)
@@ -349,6 +378,17 @@ WHERE {VALID_SQL} AND genre <> ''
 GROUP BY 1, 2
 """
 
+MOVIE_MONTHLY_TREND_SQL = f"""
+WITH m AS (
+  SELECT movie_id, CAST(date_trunc('month', make_timestamp(rated_epoch * 1000000)) AS DATE) AS month,
+         count(*) AS n_ratings, avg(rating) AS mean_rating
+  FROM movie_ratings WHERE {VALID_SQL} AND movie_id IN (SELECT movie_id FROM movies)
+  GROUP BY 1, 2)
+SELECT a.movie_id, a.month, a.n_ratings, a.mean_rating, coalesce(b.n_ratings, 0) AS prev_ratings,
+       b.mean_rating AS prev_mean, a.n_ratings - coalesce(b.n_ratings, 0) AS change
+FROM m a LEFT JOIN m b ON a.movie_id = b.movie_id AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
+"""
+
 MOVIE_CATALOG_CLEAN_SQL = """
 WITH t AS (SELECT movie_id, trim(title, ' ') AS t, genres FROM movies)
 SELECT movie_id,
