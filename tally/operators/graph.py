@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.text import space_split
-from tally.session import checkpoint_root
+from tally.session import checkpoint_root, staged
 
 
 def parse_adjacency(lines: DataFrame, column: str = "value", keep_empty: bool = False) -> DataFrame:
@@ -98,40 +98,52 @@ def bfs_hops(nodes: DataFrame, edges: DataFrame, source: str, max_rounds: int =
     return visited
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Label every node with the smallest node id of its component: ``(node_id, component)``.
+def component_stars(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node that is not the smallest of its component.
 
-    Each round takes the smallest label among a node and its neighbours, then jumps
-    every label to its own label (pointer jumping), which shortens long chains.
-    Edges stay hash-partitioned by source and labels by node across rounds.
+    Alternates two contractions until the edges stop changing: every node hands its larger
+    neighbours to the smallest node it knows, then does the same with its smaller ones.  What is
+    left is one star per component around its smallest node, after a number of rounds that grows
+    with the logarithm of the component, not with its diameter.
     """
-    width = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    directed = _checkpoint(both_directions(edges).repartition(width, "src"))
-    labels = _checkpoint(nodes.select("node_id", F.col("node_id").alias("component")).repartition(width, "node_id"))
-    for _ in range(max_rounds):
-        neighbour_min = (
-            directed.join(labels, directed.src == labels.node_id)
-            .groupBy(F.col("dst").alias("node_id"))
-            .agg(F.min("component").alias("_m"))
-        )
-        stepped = labels.join(neighbour_min, "node_id", "left").select(
-            "node_id", F.least("component", F.coalesce("_m", "component")).alias("component")
+    stars = staged(
+        edges.filter(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("component"))
+        .distinct(),
+        "components",
+    )
+    mark = None
+    while True:
+        found = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "component"))).first()
+        if found == mark or found[0] == 0:
+            return stars
+        mark = found
+        known = stars.unionByName(stars.select(F.col("component").alias("node"), F.col("node").alias("component")))
+        least = staged(known.groupBy("node").agg(F.min("component").alias("_m")), "least")
+        larger = staged(
+            stars.select(F.col("component").alias("node"), F.col("node").alias("_far"))
+            .join(least, "node")
+            .select(F.col("_far").alias("node"), F.least("node", "_m").alias("component"))
+            .distinct(),
+            "larger",
         )
-        parents = stepped.select(F.col("node_id").alias("_p"), F.col("component").alias("_pc"))
-        jumped = stepped.join(parents, stepped.component == parents._p, "left").select(
-            "node_id", F.least("component", F.coalesce("_pc", "component")).alias("component")
+        least = staged(larger.groupBy("node").agg(F.min("component").alias("_m")), "least")
+        smaller = (
+            larger.join(least, "node")
+            .filter(F.col("component") != F.col("_m"))
+            .select(F.col("component").alias("node"), F.col("_m").alias("component"))
         )
-        new_labels = _checkpoint(jumped)
-        settled = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "node_id")
-            .filter(F.col("n.component") != F.col("o.component"))
-            .isEmpty()
+        stars = staged(
+            smaller.unionByName(least.select("node", F.col("_m").alias("component"))).distinct(), "components"
         )
-        labels = new_labels
-        if settled:
-            break
-    return labels
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest node id of its component: ``(node_id, component)``."""
+    stars = component_stars(edges)
+    return nodes.join(stars, nodes.node_id == stars.node, "left").select(
+        "node_id", F.coalesce("component", "node_id").alias("component")
+    )
 
 
 def pagerank(

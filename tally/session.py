@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "tally", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
@@ -69,3 +69,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder path under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tally-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the checkpoint root and read it back.
+
+    This cuts the lineage, survives lost executors, gives the planner true sizes, and
+    leaves both sides of a later join as plain shuffles, which adaptive execution can
+    split where a key is hot.  The folder is deleted when the session's JVM ends.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
