@@ -17,6 +17,8 @@ BLOCK_BYTES = 1 << 20
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+IS_MARK = IS_SPACE.copy()
+IS_MARK[[b for b in range(128) if not chr(b).isalnum()]] = True
 LOWER_ASCII = np.arange(256, dtype=np.uint8)
 LOWER_ASCII[65:91] += 32
 
@@ -94,11 +96,11 @@ def span_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarra
     return mix((sums[end] - sums[start]) * _power_table(_INVERSE, len(sums))[start])
 
 
-def split_words(block: TextBlock, lower: bool = False) -> Words:
-    """Find and hash the words of every text of a block."""
+def split_words(block: TextBlock, lower: bool = False, breaks: np.ndarray = IS_SPACE) -> Words:
+    """Find and hash the words of every text of a block; ``breaks`` says which bytes part words."""
     data = LOWER_ASCII[block.data] if lower else block.data
     inside = np.zeros(len(data) + 2, dtype=bool)
-    np.logical_not(IS_SPACE[data], out=inside[1:-1])
+    np.logical_not(breaks[data], out=inside[1:-1])
     starts = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     cuts = block.offsets[1:-1]
