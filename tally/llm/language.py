@@ -19,10 +19,10 @@ from tally.llm.words import text_blocks
 from tally.sources.files import read_table
 
 DOCS_PER_LANGUAGE = 300
-HIDDEN = 12
+HIDDEN = 8
 TRAIN_BYTES = 48
 READ_BYTES = 128
-ROWS = 2048
+ROWS = 512
 IS_LETTER = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 
 
@@ -46,24 +46,28 @@ def new_network(classes: int, hidden: int = HIDDEN, seed: int = 0) -> Network:
     )
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
-
-
 def run_direction(table: np.ndarray, recurrent: np.ndarray, steps: np.ndarray, trace: list | None = None) -> np.ndarray:
     """States after every step; ``steps`` has one row of bytes per step.  ``trace`` receives what training needs."""
     hidden = len(recurrent)
+    halved = np.repeat(np.array([0.5, 1], table.dtype), [2 * hidden, hidden])
+    table, recurrent = table * halved, recurrent * halved
     state = np.zeros((steps.shape[1], hidden), table.dtype)
     states = np.empty((*steps.shape, hidden), table.dtype)
     for t, at in enumerate(steps):
-        given, own = table[at], state @ recurrent
-        gates = _sigmoid(given[:, : 2 * hidden] + own[:, : 2 * hidden])
+        given, own = table.take(at, axis=0), state @ recurrent
+        gates = given[:, : 2 * hidden] + own[:, : 2 * hidden]
+        np.tanh(gates, out=gates)  # a sigmoid is half of this, plus a half
+        gates *= 0.5
+        gates += 0.5
         reset, update = gates[:, :hidden], gates[:, hidden:]
-        candidate = np.tanh(given[:, 2 * hidden :] + reset * own[:, 2 * hidden :])
+        candidate = reset * own[:, 2 * hidden :]
+        candidate += given[:, 2 * hidden :]
+        np.tanh(candidate, out=candidate)
         if trace is not None:
             trace.append((state, reset, update, candidate, own[:, 2 * hidden :]))
-        state = candidate + update * (state - candidate)
-        states[t] = state
+        state = np.subtract(state, candidate, out=states[t])
+        state *= update
+        state += candidate
     return states
 
 
