@@ -19,7 +19,7 @@ from tally.llm.words import mix, running_hash, span_hash, text_blocks
 from tally.session import staged
 from tally.sources.files import read_table
 
-LENGTH, GRAM = 100, 20
+LENGTH, GRAM = 100, 40
 BLOCK = 1 << 18
 
 
@@ -111,12 +111,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    posted = staged(
-        texts.filter("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(
-            _posted, f"doc_id {id_type}, start bigint, count bigint, key bigint, content bigint, overlaps boolean"
-        ),
-        "runs",
+    posted = texts.filter("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(
+        _posted, f"doc_id {id_type}, start bigint, count bigint, key bigint, content bigint, overlaps boolean"
     )
+    # The runs are made twice: keeping them would take more room than the texts.
     keys = posted.groupBy("key").agg(F.count("*").alias("n"), F.max("overlaps").alias("o")).filter("n > 1 OR o")
     shared = staged(posted.join(staged(keys.select("key"), "keys"), "key"), "shared")
     place = F.struct("doc_id", "start")
