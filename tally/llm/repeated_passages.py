@@ -77,23 +77,26 @@ def _single_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([ids, pa.array(start), pa.array(content.view(np.int64))], names=["doc_id", "start", "content"])
 
 
+def _merged(spans: pa.ListScalar, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of what the spans cover within a text of this size."""
+    if not spans.is_valid:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    low, high = (spans.values.field(name).to_numpy() for name in ("start", "end"))
+    order = np.argsort(low, kind="stable")
+    low, high = low[order], np.minimum(np.maximum.accumulate(high[order]), size)
+    new = np.append(True, low[1:] > high[:-1])
+    return low[new], high[np.append(new[1:], True)]
+
+
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for text, spans in zip(batch.column("text"), batch.column("spans")):
             data = (text.as_py() or "").encode()
-            kept, at, removed, number = [], 0, 0, 0
-            reach = -1
-            for span in sorted((s["start"], s["end"]) for s in spans.as_py() or ()):
-                low, high = max(span[0], at), min(span[1], len(data))
-                if high <= low:
-                    continue
-                number += low > reach
-                kept.append(data[at:low])
-                removed += high - low
-                at = reach = high
-            kept.append(data[at:])
-            rows.append((len(data), removed, number, b"".join(kept)))
+            low, high = _merged(spans, len(data))
+            edges = [0, *np.stack([low, high], axis=1).ravel().tolist(), len(data)]
+            kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+            rows.append((len(data), len(data) - len(kept), len(low), kept))
         sizes = [pa.array([r[k] for r in rows], pa.int64()) for k in range(3)]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), *sizes, pa.array([r[3] for r in rows], pa.binary())],
