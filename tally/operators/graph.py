@@ -77,14 +77,14 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bfs_hops(nodes: DataFrame, edges: DataFrame, source: str, max_rounds: int = 10_000) -> DataFrame:
+def bfs_hops(nodes: DataFrame, edges: DataFrame, source: str) -> DataFrame:
     """Shortest hop counts from ``source`` to every reachable node: ``(node_id, hops)``."""
     directed = _checkpoint(both_directions(edges))
     start = nodes.filter(F.col("node_id") == source).select("node_id", F.lit(0).alias("hops"))
     visited = _checkpoint(start)
     frontier = visited
     hops = 0
-    while hops < max_rounds and not frontier.isEmpty():
+    while not frontier.isEmpty():
         hops += 1
         reached = (
             frontier.join(directed, frontier.node_id == directed.src)
@@ -159,24 +159,20 @@ def pagerank(
     until the largest relative change of a round is below ``tol``; the error
     left is then below ``tol * d / (1 - d)`` relative.  Each round is one
     checkpointed join-and-aggregate plus one small aggregate that yields both
-    the change and the next round's dangling mass.  Edges are checkpointed
-    hash-partitioned by source and ranks by node, and checkpoints keep their
-    partitioning, so a round shuffles only the contributions.
+    the change and the next round's dangling mass.  Edges are stored
+    once and shuffled plainly in each round, so a hub's edges can be split.
     """
     spark = nodes.sparkSession
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     directed = both_directions(edges)
     out_deg = directed.groupBy("src").agg(F.count("*").alias("_deg"))
-    weighted = _checkpoint(
-        directed.join(out_deg, "src").select("src", "dst", (1.0 / F.col("_deg")).alias("w")).repartition(width, "src")
-    )
+    weighted = staged(directed.join(out_deg, "src").select("src", "dst", (1.0 / F.col("_deg")).alias("w")), "edges")
     node_deg = nodes.join(out_deg.withColumnRenamed("src", "node_id"), "node_id", "left").select(
         "node_id", F.coalesce("_deg", F.lit(0)).alias("deg")
     )
     n = node_deg.count()
     if n == 0:
         return spark.createDataFrame([], "node_id string, rank double")
-    ranks = _checkpoint(node_deg.select("node_id", "deg", F.lit(1.0 / n).alias("rank")).repartition(width, "node_id"))
+    ranks = _checkpoint(node_deg.select("node_id", "deg", F.lit(1.0 / n).alias("rank")))
     dangling = ranks.filter(F.col("deg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for _ in range(max_rounds):
         contrib = (
@@ -200,11 +196,11 @@ def pagerank(
         ranks = new_ranks.drop("_old")
         dangling = stats.dangling
         if stats.delta is None or stats.delta < tol:
-            break
-    return ranks.select("node_id", "rank")
+            return ranks.select("node_id", "rank")
+    raise RuntimeError(f"ranks still change by more than {tol} after {max_rounds} rounds")
 
 
-def core_numbers(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def core_numbers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """The k-core number of every node: ``(node_id, core)``; nodes without edges have core 0.
 
     Every node starts at its degree and repeatedly takes the h-index of its
@@ -212,16 +208,14 @@ def core_numbers(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -
     Miorandi, 2013); the fixed point is the core number.  Capping commutes
     with the h-index, so each round caps once per node after computing the
     h-index from a per-node histogram of neighbour values, which has at most
-    one row per distinct value; no neighbour list is ever collected.  Edges
-    stay hash-partitioned by the neighbour side the round joins on.
+    one row per distinct value; no neighbour list is ever collected. 
     """
-    width = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    directed = _checkpoint(both_directions(edges).repartition(width, "dst"))
+    directed = staged(both_directions(edges), "edges")
     deg = directed.groupBy(F.col("src").alias("node_id")).agg(F.count("*").alias("core"))
     est = _checkpoint(
         nodes.join(deg, "node_id", "left").select("node_id", F.coalesce("core", F.lit(0)).cast("long").alias("core"))
     )
-    for _ in range(max_rounds):
+    while True:
         theirs = est.select(F.col("node_id").alias("dst"), F.col("core").alias("c"))
         values = directed.join(theirs, "dst").select(F.col("src").alias("node_id"), "c")
         hist = values.groupBy("node_id", "c").agg(F.count("*").alias("n"))
@@ -256,8 +250,8 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
         F.when(src_first, F.col("src")).otherwise(F.col("dst")).alias("u"),
         F.when(src_first, F.col("dst")).otherwise(F.col("src")).alias("v"),
     )
-    oriented = _checkpoint(oriented)
-    out = oriented.groupBy("u").agg(F.collect_set("v").alias("out"))
+    oriented = staged(oriented, "oriented")
+    out = staged(oriented.groupBy("u").agg(F.collect_set("v").alias("out")), "neighbours")
     out_u = out.select(F.col("u"), F.col("out").alias("out_u"))
     out_v = out.select(F.col("u").alias("v"), F.col("out").alias("out_v"))
     closing = (

@@ -40,8 +40,8 @@ from tally.operators.dedupe import earliest_per_key
 from tally.operators.merge import current_version, delete_keys, read_current, upsert
 from tally.operators.sessions import gap_sessions
 from tally.operators.sketches import approx_distinct
-from tally.session import checkpoint_root, work_path
-from tally.sources.files import read_table, table_path
+from tally.session import checkpoint_root, staged, work_path
+from tally.sources.files import input_version, read_table, table_path
 from tally.sources.paths import finished_subfolders
 from tally.sources.sinks import write_kafka, write_rolling_text
 
@@ -203,8 +203,9 @@ def ingest(
         text.alias("text"),
         keep.alias("_keep"),
     ).filter((F.col("table") == "quarantine") | F.col("_keep"))
-    tagged.drop("_keep").write.mode("errorifexists").partitionBy("table").parquet(out_dir)
-    return spark.read.parquet(f"{out_dir}/table=accepted").select("text")
+    rows = tagged.drop("_keep")
+    rows.write.mode("errorifexists").partitionBy("table").parquet(out_dir)
+    return spark.read.schema(rows.schema).parquet(out_dir).filter(F.col("table") == "accepted").select("text")
 
 
 def feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, **filters) -> DataFrame:
@@ -217,12 +218,16 @@ def post_filter_any(spark: SparkSession, data_dir: str) -> DataFrame:
     return filtered_text(_feed(spark, data_dir), match="any")
 
 
-def feed_to_kafka(spark: SparkSession, data_dir: str, servers: str | None = None, topic: str | None = None) -> DataFrame:
+def feed_to_kafka(
+    spark: SparkSession, data_dir: str, servers: str | None = None, topic: str | None = None, quarantine_dir: str | None = None
+) -> DataFrame:
     """Unkeyed UTF-8 messages of accepted, filtered post text; sent when ``servers`` and ``topic`` are given.
 
-    Returns the messages as they are (or would be) sent.
+    Rejected lines are set aside with their reason.  Returns the messages as they are (or would be) sent.
     """
-    messages = filtered_text(_feed(spark, data_dir)).select(encode_utf8(F.col("text")).alias("value"))
+    feed = _feed(spark, data_dir)
+    write_quarantine(classify(feed), quarantine_dir or work_path(spark, "kafka_quarantine"), table_path(data_dir, FEED))
+    messages = filtered_text(feed).select(encode_utf8(F.col("text")).alias("value"))
     if servers and topic:
         write_kafka(messages, servers, topic)
     return messages
@@ -253,18 +258,23 @@ def land_posts(spark: SparkSession, classified: DataFrame, target: str, unit: st
     return read_current(spark, target, POSTS_SCHEMA)
 
 
-def write_quarantine(classified: DataFrame, quarantine_dir: str, unit: str) -> None:
-    """Set aside the rejected lines of one input under ``quarantine_dir``, once per input.
+REJECT_SCHEMA = "received_at timestamp, line string, reason string"
+
+
+def write_quarantine(classified: DataFrame, quarantine_dir: str, source: str) -> None:
+    """Set aside the rejected lines of ``source`` under ``quarantine_dir``, each delivered line once.
 
-    Each attempt writes its own folder; an input counts as done once one
-    attempt has finished, so a re-run adds nothing and a failed attempt never
-    blocks the next one.
+    Every attempt writes its own folder, and only what finished attempts don't hold yet: a re-run
+    adds nothing, and lines that arrive later at the same source are added.
     """
     spark = classified.sparkSession
-    base = f"{quarantine_dir.rstrip('/')}/input={hashlib.sha1(unit.encode()).hexdigest()[:16]}"
-    if finished_subfolders(spark, base, "attempt="):
-        return
+    base = f"{quarantine_dir.rstrip('/')}/input={hashlib.sha1(source.encode()).hexdigest()[:16]}"
     rejects = classified.filter(F.col("reason") != OK).select("received_at", "line", "reason")
+    done = [f"{base}/{name}" for name in finished_subfolders(spark, base, "attempt=")]
+    if done:
+        rejects = staged(rejects.exceptAll(spark.read.schema(REJECT_SCHEMA).parquet(*done)), "rejects")
+        if rejects.isEmpty():
+            return
     rejects.write.mode("errorifexists").parquet(f"{base}/attempt={uuid.uuid4().hex[:12]}")
 
 
@@ -274,9 +284,9 @@ def feed_typed_table(
     """Land the feed as a typed posts table partitioned by day, with rejected lines set aside."""
     out = out_dir or work_path(spark, "posts")
     quarantine = quarantine_dir or work_path(spark, "feed_quarantine")
-    unit = table_path(data_dir, FEED)
+    unit = input_version(spark, table_path(data_dir, FEED))
     classified = classify(_feed(spark, data_dir)).persist()
-    write_quarantine(classified, quarantine, unit)
+    write_quarantine(classified, quarantine, table_path(data_dir, FEED))
     table = land_posts(spark, classified, out, unit)
     classified.unpersist()
     return table.select(*POST_COLUMNS)
@@ -305,7 +315,7 @@ def feed_apply_deletes(
     """Land the feed's posts, then honour every delete notice in it, before or after its post."""
     posts_target = posts_dir or work_path(spark, "posts")
     notices_target = notices_dir or work_path(spark, "delete_notices")
-    unit = table_path(data_dir, FEED)
+    unit = input_version(spark, table_path(data_dir, FEED))
     classified = classify(_feed(spark, data_dir)).persist()
     land_posts(spark, classified, posts_target, unit)
     table = apply_deletes(spark, posts_target, notices_target, delete_notices(classified), unit)

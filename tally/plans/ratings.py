@@ -105,7 +105,7 @@ def ratings_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     tagged = with_reasons(_ratings(spark, data_dir), _movies(spark, data_dir))
     tagged = tagged.withColumn("table", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
     tagged.write.mode("errorifexists").partitionBy("table").parquet(out)
-    return spark.read.parquet(f"{out}/table=quarantine").select(
+    return spark.read.schema(tagged.schema).parquet(out).filter(F.col("table") == "quarantine").select(
         "user_id", "movie_id", "rating", "rated_epoch", "reason"
     )
 

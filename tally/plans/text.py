@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tally.functions.text import consecutive_pairs, normalized_words, space_split
 from tally.operators.counting import count_tokens, top_k, top_k_per_group
 from tally.operators.sketches import approx_distinct, heavy_hitters
-from tally.session import checkpoint_root
+from tally.session import staged
 from tally.sources.files import read_csv_schema, read_table
 
 TABLE = "prose_lines"
@@ -71,15 +71,14 @@ def tfidf_top(lines: DataFrame, k: int = 10, column: str = "line", file_col: str
     one of its lines holds a letter, mark or number, so that count needs no
     tokenising.
     """
-    checkpoint_root(lines.sparkSession)
-    per_file = file_words(lines, column, file_col).checkpoint(eager=True)
+    per_file = staged(file_words(lines, column, file_col), "file-words")
     has_word = F.col(column).rlike(r"[\p{L}\p{M}\p{N}]")
     n_docs = lines.filter(has_word).select(F.count_distinct(file_col)).scalar()
     file_len = per_file.groupBy(file_col).agg(F.sum("n").alias("_len"))
-    df = per_file.groupBy("word").agg(F.count("*").alias("_df"))
+    df = staged(per_file.groupBy("word").agg(F.count("*").alias("_df")), "word-files")
     scored = (
-        per_file.join(file_len, file_col)
-        .join(df, "word")
+        per_file.join(df, "word")
+        .join(file_len, file_col)
         .select(
             file_col,
             "word",

@@ -8,6 +8,7 @@ take a text file, a CSV column or a table column alike.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -42,12 +43,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread_narrow: boo
     return spread(df) if spread_narrow else df
 
 
+def input_version(spark: SparkSession, path: str) -> str:
+    """A name for the files now under ``path``; it changes when one is added, replaced or removed."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    number, mark = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()
+    return f"{path}@{number}-{mark}"
+
+
 def read_lines(spark: SparkSession, path: str, column: str = "value", with_file: bool = False) -> DataFrame:
     """Text files (a file, folder or glob) as one row per line, line breaks removed."""
     df = spark.read.text(path)
     if with_file:
-        from pyspark.sql import functions as F
-
         df = df.withColumn("file_name", F.input_file_name())
     return df.withColumnRenamed("value", column) if column != "value" else df
 

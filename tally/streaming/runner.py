@@ -55,10 +55,14 @@ def write_batch(rows: DataFrame, out_dir: str, batch_id: int) -> None:
 
 
 def snapshot_writer(out_dir: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each micro-batch (optionally transformed) to its own folder."""
+    """A ``foreachBatch`` function writing each micro-batch (optionally transformed) to its own folder.
+
+    ``prepare`` may send the batch elsewhere; it isn't called again for a batch that was finished.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(prepare(batch) if prepare else batch, out_dir, batch_id)
+        if not finished_subfolders(batch.sparkSession, _batch_base(out_dir, batch_id), "attempt="):
+            write_batch(prepare(batch) if prepare else batch, out_dir, batch_id)
 
     return write
 
