@@ -1,82 +1,89 @@
 """Remove passages that occur earlier in the corpus, byte for byte.
 
-A passage of ``LENGTH`` bytes is known by the smallest hash among its short windows, so equal passages are
-found under one key wherever they stand.  Neighbouring starts with one smallest hash form a run.  Runs
-are posted under it; where a whole run occurs earlier, all its starts repeat, and one row says so.
-Only the first copies of runs that differ under one key are compared start by start.
+A passage of ``LENGTH`` bytes is known by the smallest hash among its shorter windows (grams), so equal
+passages are found under one key wherever they stand.  Neighbouring starts with one smallest hash form a
+run.  Runs are posted under it; where a whole run occurs earlier, all its starts repeat, and one row says so.
+A run that is alone under its key repeats nothing.  Only the first copies of runs that differ under one key are
+still open: they are cut anew with the next, longer gram, and at last into single starts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.words import mix, running_hash, span_hash, text_blocks
+from tally.llm.words import TextBlock, mix, running_hash, span_hash, text_blocks
 from tally.session import staged
 from tally.sources.files import read_table
 
-LENGTH, GRAM = 100, 40
+LENGTH = 100
+GRAMS = (40, 76, 92, LENGTH)
 BLOCK = 1 << 18
 
 
-def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text, first start, number of starts, key, content hash and self-overlap of every run of a block."""
-    starts = np.maximum(np.diff(offsets) - LENGTH + 1, 0)
-    empty = np.zeros(0, np.int64)
-    if not starts.sum():
-        return empty, empty, empty, empty.view(np.uint64), empty.view(np.uint64), empty.astype(bool)
-    sums, window = running_hash(data), LENGTH - GRAM + 1
-    at = np.arange(len(data) - GRAM + 1)
-    grams = span_hash(sums, at, at + GRAM)
+def _open_starts(block: TextBlock, runs: pa.ListArray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Text and place in the block of every passage start, or of those in the runs listed with each text."""
+    if runs is None:
+        count = np.maximum(np.diff(block.offsets) - LENGTH + 1, 0)
+        text, first = np.arange(len(count)), block.offsets[:-1]
+    else:
+        runs = runs.slice(block.first, len(block.offsets) - 1)
+        text = np.repeat(np.arange(len(runs)), runs.value_lengths().to_numpy())
+        first, count = (runs.flatten().field(name).to_numpy() for name in ("start", "count"))
+        order = np.lexsort((first, text))
+        text, first, count = text[order], first[order] + block.offsets[text[order]], count[order]
+    start = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
+    text = np.repeat(text, count)
+    fits = start + LENGTH <= block.offsets[text + 1]
+    return text[fits], start[fits]
+
+
+def _runs(data: np.ndarray, gram: int, text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
+    """First start (by its place in the list), number of starts, key, content hash and self-overlap of every run."""
+    sums, window = running_hash(data), LENGTH - gram + 1
+    at = np.arange(len(data) - gram + 1)
+    grams = span_hash(sums, at, at + gram)
     low, width = grams, 1
     while 2 * width <= window:
         low, width = np.minimum(low[:-width], low[width:]), 2 * width
-    low = np.minimum(low[: len(grams) - window + 1], low[window - width :])
-    text = np.repeat(np.arange(len(starts)), starts)
-    start = np.arange(len(text)) - np.repeat(np.cumsum(starts) - starts, starts) + offsets[text]
-    low = low[start]
-    new = np.append(True, (low[1:] != low[:-1]) | (text[1:] != text[:-1]))
+    low = np.minimum(low[: len(grams) - window + 1], low[window - width :])[start]
+    new = np.ones(len(low), bool)
+    if window > 1:
+        new[1:] = (low[1:] != low[:-1]) | (text[1:] != text[:-1]) | (start[1:] != start[:-1] + 1)
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, len(low)))
-    text, start, key = text[first], start[first], low[first]
+    start, key = start[first], low[first]
     spans = count + window - 1
     place = np.cumsum(spans) - spans
     inside = np.arange(spans.sum()) + np.repeat(start - place, spans)
     overlaps = np.add.reduceat((grams[inside] == np.repeat(key, spans)).astype(np.int64), place) > 1
-    return text, start - offsets[text], count, key, span_hash(sums, start, start + count - 1 + LENGTH), overlaps
+    content = mix(span_hash(sums, start, start + count - 1 + LENGTH) + count.astype(np.uint64))
+    return first, count, key.view(np.int64), content.view(np.int64), overlaps
 
 
-def _posted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _posted(batches: Iterator[pa.RecordBatch], gram: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        listed = batch.column("runs") if "runs" in batch.schema.names else None
         for block in text_blocks(batch.column("text"), BLOCK):
-            text, start, count, key, content, overlaps = _runs(block.data, block.offsets)
+            text, start = _open_starts(block, listed)
+            if not len(start):
+                continue
+            first, *columns = _runs(block.data, gram, text, start)
+            text, start = text[first], start[first]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(text + block.first)),
-                    *(pa.array(c) for c in (start, count, key.view(np.int64), mix(content + count.astype(np.uint64)).view(np.int64), overlaps)),
+                    *(pa.array(c) for c in (start - block.offsets[text], *columns)),
                 ],
                 names=["doc_id", "start", "count", "key", "content", "overlaps"],
             )
 
 
-def _single_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for every start of the runs listed with each text."""
-    for batch in batches:
-        for row, (text, runs) in enumerate(zip(batch.column("text"), batch.column("runs"))):
-            data = np.frombuffer(text.as_py().encode(), np.uint8)
-            lists = runs.values
-            first, count = (lists.field(name).to_numpy() for name in ("start", "count"))
-            start = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
-            start = start[start + LENGTH <= len(data)]
-            content = span_hash(running_hash(data), start, start + LENGTH)
-            ids = batch.column("doc_id").take(pa.array(np.full(len(start), row)))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(start), pa.array(content.view(np.int64))], names=["doc_id", "start", "content"])
-
-
 def _merged(spans: pa.ListScalar, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of what the spans cover within a text of this size."""
     if not spans.is_valid:
@@ -104,23 +111,8 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Take out every byte covered by a 100-byte string that also starts earlier in the corpus.
-
-    Earlier means in a document with a smaller ``doc_id``, or before in the same one; strings are judged on
-    the texts as given.  Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the bytes left, which may
-    begin or end inside a character).  A null text is empty.  Rows that share an id must share their text
-    and lose the same; a row without an id loses nothing.
-    """
-    texts = docs.select("doc_id", "text")
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    posted = texts.filter("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(
-        _posted, f"doc_id {id_type}, start bigint, count bigint, key bigint, content bigint, overlaps boolean"
-    )
-    # The runs are made twice: keeping them would take more room than the texts.
-    keys = posted.groupBy("key").agg(F.count("*").alias("n"), F.max("overlaps").alias("o")).filter("n > 1 OR o")
-    shared = staged(posted.join(staged(keys.select("key"), "keys"), "key"), "shared")
-    place = F.struct("doc_id", "start")
+def _compared(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spans of the runs that occur earlier as a whole, and per document the runs still open."""
     firsts = staged(
         shared.groupBy("key", "content").agg(
             F.min(F.struct("doc_id", "start", "count", "overlaps")).alias("first")
@@ -129,28 +121,46 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
     later = (
         shared.join(firsts, ["key", "content"])
-        .filter(place > F.struct("first.doc_id", "first.start"))
+        .filter(F.struct("doc_id", "start") > F.struct("first.doc_id", "first.start"))
         .select("doc_id", "start", (F.col("start") + F.col("count") - 1 + LENGTH).alias("end"))
     )
     mixed = firsts.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key", F.lit(True).alias("mixed"))
-    compared = staged(
+    runs = (
         firsts.join(mixed, "key", "left")
         .filter("mixed OR first.overlaps")
         .groupBy("first.doc_id")
-        .agg(F.collect_list(F.struct("first.start", "first.count")).alias("runs")),
-        "compared",
-    )
-    single = staged(
-        texts.join(compared, "doc_id").mapInArrow(_single_starts, f"doc_id {id_type}, start bigint, content bigint"),
-        "starts",
+        .agg(F.collect_list(F.struct("first.start", "first.count")).alias("runs"))
     )
-    earliest = single.groupBy("content").agg(F.count("*").alias("n"), F.min(place).alias("first")).filter("n > 1")
-    repeated = (
-        single.join(earliest, "content")
-        .filter(place > F.col("first"))
-        .select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
-    )
-    spans = later.unionByName(repeated).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return later, staged(runs, "open")
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """Take out every byte covered by a 100-byte string that also starts earlier in the corpus.
+
+    Earlier means in a document with a smaller ``doc_id``, or before in the same one; strings are judged on
+    the texts as given.  Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the bytes left, which may
+    begin or end inside a character).  A null text is empty.  Rows that share an id must share their text
+    and lose the same; a row without an id loses nothing.
+    """
+    texts = docs.select("doc_id", "text")
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    open_texts = texts.filter("doc_id IS NOT NULL AND text IS NOT NULL")
+    repeated = []
+    for gram in GRAMS:
+        posted = open_texts.mapInArrow(
+            partial(_posted, gram=gram),
+            f"doc_id {id_type}, start bigint, count bigint, key bigint, content bigint, overlaps boolean",
+        )
+        if repeated:
+            posted = staged(posted, "posted")
+        # The first runs are made twice: keeping them would take more room than the texts.
+        keys = posted.groupBy("key").agg(F.count("*").alias("n"), F.max("overlaps").alias("o")).filter("n > 1 OR o")
+        shared = staged(posted.join(staged(keys.select("key"), "keys"), "key"), "shared")
+        later, runs = _compared(shared)
+        repeated.append(later)
+        open_texts = texts.join(runs, "doc_id")
+    spans = reduce(DataFrame.unionByName, repeated).groupBy("doc_id")
+    spans = spans.agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return texts.join(staged(spans, "spans"), "doc_id", "left").mapInArrow(
         _without_spans, f"doc_id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )
