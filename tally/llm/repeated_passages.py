@@ -4,7 +4,7 @@ A passage of ``LENGTH`` bytes is known by the smallest hash among its shorter wi
 passages are found under one key wherever they stand.  Neighbouring starts with one smallest hash form a
 run.  Runs are posted under it; where a whole run occurs earlier, all its starts repeat, and one row says so.
 A run that is alone under its key repeats nothing.  Only the first copies of runs that differ under one key are
-still open: they are cut anew with the next, longer gram, and at last into single starts.
+still open: their bytes are cut out and searched again with the next, longer gram, at last start by start.
 """
 
 from __future__ import annotations
@@ -17,34 +17,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.words import TextBlock, mix, running_hash, span_hash, text_blocks
+from tally.llm.words import mix, running_hash, span_hash, text_blocks
 from tally.session import staged
 from tally.sources.files import read_table
 
 LENGTH = 100
-GRAMS = (40, 76, 92, LENGTH)
+GRAMS = (40, 80, 94, 98, LENGTH)
 BLOCK = 1 << 18
 
 
-def _open_starts(block: TextBlock, runs: pa.ListArray | None) -> tuple[np.ndarray, np.ndarray]:
-    """Text and place in the block of every passage start, or of those in the runs listed with each text."""
-    if runs is None:
-        count = np.maximum(np.diff(block.offsets) - LENGTH + 1, 0)
-        text, first = np.arange(len(count)), block.offsets[:-1]
-    else:
-        runs = runs.slice(block.first, len(block.offsets) - 1)
-        text = np.repeat(np.arange(len(runs)), runs.value_lengths().to_numpy())
-        first, count = (runs.flatten().field(name).to_numpy() for name in ("start", "count"))
-        order = np.lexsort((first, text))
-        text, first, count = text[order], first[order] + block.offsets[text[order]], count[order]
-    start = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
-    text = np.repeat(text, count)
-    fits = start + LENGTH <= block.offsets[text + 1]
-    return text[fits], start[fits]
-
-
-def _runs(data: np.ndarray, gram: int, text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
-    """First start (by its place in the list), number of starts, key, content hash and self-overlap of every run."""
+def _runs(data: np.ndarray, offsets: np.ndarray, gram: int) -> tuple[np.ndarray, ...]:
+    """Text, first start, number of starts, key, content hash and self-overlap of every run of a block."""
+    starts = np.maximum(np.diff(offsets) - LENGTH + 1, 0)
+    text = np.repeat(np.arange(len(starts)), starts)
+    start = np.arange(len(text)) - np.repeat(np.cumsum(starts) - starts, starts) + offsets[text]
     sums, window = running_hash(data), LENGTH - gram + 1
     at = np.arange(len(data) - gram + 1)
     grams = span_hash(sums, at, at + gram)
@@ -54,33 +40,32 @@ def _runs(data: np.ndarray, gram: int, text: np.ndarray, start: np.ndarray) -> t
     low = np.minimum(low[: len(grams) - window + 1], low[window - width :])[start]
     new = np.ones(len(low), bool)
     if window > 1:
-        new[1:] = (low[1:] != low[:-1]) | (text[1:] != text[:-1]) | (start[1:] != start[:-1] + 1)
+        new[1:] = (low[1:] != low[:-1]) | (text[1:] != text[:-1])
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, len(low)))
-    start, key = start[first], low[first]
+    text, start, key = text[first], start[first], low[first]
     spans = count + window - 1
     place = np.cumsum(spans) - spans
     inside = np.arange(spans.sum()) + np.repeat(start - place, spans)
     overlaps = np.add.reduceat((grams[inside] == np.repeat(key, spans)).astype(np.int64), place) > 1
     content = mix(span_hash(sums, start, start + count - 1 + LENGTH) + count.astype(np.uint64))
-    return first, count, key.view(np.int64), content.view(np.int64), overlaps
+    return text, start - offsets[text], count, key.view(np.int64), content.view(np.int64), overlaps
 
 
 def _posted(batches: Iterator[pa.RecordBatch], gram: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        listed = batch.column("runs") if "runs" in batch.schema.names else None
+        places = batch.column("place").to_numpy()
         for block in text_blocks(batch.column("text"), BLOCK):
-            text, start = _open_starts(block, listed)
-            if not len(start):
+            if np.diff(block.offsets).max() < LENGTH:
                 continue
-            first, *columns = _runs(block.data, gram, text, start)
-            text, start = text[first], start[first]
+            text, start, *columns = _runs(block.data, block.offsets, gram)
+            row = text + block.first
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id").take(pa.array(text + block.first)),
-                    *(pa.array(c) for c in (start - block.offsets[text], *columns)),
+                    batch.column("doc_id").take(pa.array(row)),
+                    *(pa.array(c) for c in (places[row], places[row] + start, *columns)),
                 ],
-                names=["doc_id", "start", "count", "key", "content", "overlaps"],
+                names=["doc_id", "place", "start", "count", "key", "content", "overlaps"],
             )
 
 
@@ -95,6 +80,28 @@ def _merged(spans: pa.ListScalar, size: int) -> tuple[np.ndarray, np.ndarray]:
     return low[new], high[np.append(new[1:], True)]
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the passages that start in the spans listed with each piece."""
+    for batch in batches:
+        listed, texts = batch.column("spans"), batch.column("text")
+        row = np.repeat(np.arange(len(listed)), listed.value_lengths().to_numpy())
+        low, high = (listed.flatten().field(name).to_numpy() for name in ("start", "end"))
+        order = np.lexsort((low, row))
+        row, low, high = row[order], low[order], high[order]
+        new = np.append(True, (row[1:] != row[:-1]) | (low[1:] > high[:-1]))[: len(row)]
+        row, low, high = row[new], low[new], high[np.append(new[1:], True)[: len(high)]]
+        start = low - batch.column("place").to_numpy()[row]
+        pieces, current, data = [], -1, b""
+        for k, a, b in zip(row.tolist(), start.tolist(), (start + high - low + LENGTH - 1).tolist()):
+            if k != current:
+                current, data = k, texts[k].as_py()
+            pieces.append(data[a:b])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(pa.array(row)), pa.array(low), pa.array(pieces, pa.binary())],
+            names=["doc_id", "place", "text"],
+        )
+
+
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -111,27 +118,27 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def _compared(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Spans of the runs that occur earlier as a whole, and per document the runs still open."""
+def _compared(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spans of the runs that occur earlier as a whole, and the starts still open in each piece."""
     firsts = staged(
-        shared.groupBy("key", "content").agg(
-            F.min(F.struct("doc_id", "start", "count", "overlaps")).alias("first")
+        runs.groupBy("key", "content").agg(
+            F.min(F.struct("doc_id", "start", "place", "count", "overlaps")).alias("first")
         ),
         "firsts",
     )
     later = (
-        shared.join(firsts, ["key", "content"])
+        runs.join(firsts, ["key", "content"])
         .filter(F.struct("doc_id", "start") > F.struct("first.doc_id", "first.start"))
         .select("doc_id", "start", (F.col("start") + F.col("count") - 1 + LENGTH).alias("end"))
     )
     mixed = firsts.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key", F.lit(True).alias("mixed"))
-    runs = (
+    still_open = (
         firsts.join(mixed, "key", "left")
         .filter("mixed OR first.overlaps")
-        .groupBy("first.doc_id")
-        .agg(F.collect_list(F.struct("first.start", "first.count")).alias("runs"))
+        .groupBy("first.doc_id", "first.place")
+        .agg(F.collect_list(F.expr("struct(first.start, first.start + first.count AS end)")).alias("spans"))
     )
-    return later, staged(runs, "open")
+    return later, still_open
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -144,24 +151,27 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    open_texts = texts.filter("doc_id IS NOT NULL AND text IS NOT NULL")
+    pieces = texts.filter("doc_id IS NOT NULL AND text IS NOT NULL").select(
+        "doc_id", F.lit(0).cast("bigint").alias("place"), F.col("text").cast("binary").alias("text")
+    )
     repeated = []
     for gram in GRAMS:
-        posted = open_texts.mapInArrow(
+        runs = pieces.mapInArrow(
             partial(_posted, gram=gram),
-            f"doc_id {id_type}, start bigint, count bigint, key bigint, content bigint, overlaps boolean",
+            f"doc_id {id_type}, place bigint, start bigint, count bigint, key bigint, content bigint, overlaps boolean",
         )
-        if repeated:
-            posted = staged(posted, "posted")
-        # The first runs are made twice: keeping them would take more room than the texts.
-        keys = posted.groupBy("key").agg(F.count("*").alias("n"), F.max("overlaps").alias("o")).filter("n > 1 OR o")
-        shared = staged(posted.join(staged(keys.select("key"), "keys"), "key"), "shared")
-        later, runs = _compared(shared)
+        if gram == GRAMS[0]:
+            # Most runs of whole texts are alone.  They are made twice: keeping them would take more room than the texts.
+            keys = runs.groupBy("key").agg(F.count("*").alias("n"), F.max("overlaps").alias("o")).filter("n > 1 OR o")
+            runs = runs.join(staged(keys.select("key"), "keys"), "key")
+        later, still_open = _compared(staged(runs, "runs"))
         repeated.append(later)
-        open_texts = texts.join(runs, "doc_id")
+        if gram < LENGTH:
+            cut = pieces.join(still_open, ["doc_id", "place"])
+            pieces = staged(cut.mapInArrow(_cut, f"doc_id {id_type}, place bigint, text binary"), "pieces")
     spans = reduce(DataFrame.unionByName, repeated).groupBy("doc_id")
     spans = spans.agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return texts.join(staged(spans, "spans"), "doc_id", "left").mapInArrow(
+    return texts.join(spans, "doc_id", "left").mapInArrow(
         _without_spans, f"doc_id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )
 

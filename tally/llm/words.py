@@ -67,10 +67,10 @@ class Words(NamedTuple):
 
 
 def text_blocks(column: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
-    """Cut a string column into runs of whole texts of about ``block_bytes``; null counts as empty."""
+    """Cut a string or binary column into runs of whole texts of about ``block_bytes``; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.fill_null("").cast(pa.large_string())
+    column = column.cast(pa.large_binary()).fill_null(b"")
     if not len(column):
         return
     _, offsets, data = column.buffers()
