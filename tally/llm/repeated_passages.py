@@ -165,7 +165,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             keys = runs.groupBy("key").agg(F.count("*").alias("n"), F.max("overlaps").alias("o")).filter("n > 1 OR o")
             runs = runs.join(staged(keys.select("key"), "keys"), "key")
         later, still_open = _compared(staged(runs, "runs"))
-        repeated.append(later)
+        repeated.append(staged(later, "repeated"))
         if gram < LENGTH:
             cut = pieces.join(still_open, ["doc_id", "place"])
             pieces = staged(cut.mapInArrow(_cut, f"doc_id {id_type}, place bigint, text binary"), "pieces")
