@@ -79,7 +79,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage, survives lost executors, gives the planner true sizes, and
     leaves both sides of a later join as plain shuffles, which adaptive execution can
-    split where a key is hot.  The folder is deleted when the session's JVM ends.
+    split where a key is hot.  The write's shuffle files are freed as soon as it ends, so a job
+    of many steps holds those of one step at a time.  The folder is deleted when the session's JVM ends.
     """
     spark = df.sparkSession
     path = work_path(spark, name)
