@@ -58,16 +58,14 @@ def without_retries(messages: DataFrame, window_seconds: int = RETRY_WINDOW_SECO
     """Records that are not producer retries of an earlier offset in the same partition.
 
     A retry repeats the key (null equals null) and value of a smaller offset
-    within ``window_seconds`` either way.  Per record that is a sliding-window
-    minimum: the smallest offset among copies within the time window is the
-    record's own offset exactly when it is not a retry.  The window runs per
-    copy group and clock hour, with the copies near each hour boundary added
-    as context to the neighbouring hour, so a payload repeated all day is
-    still cut into hour-sized tasks.
+    within ``window_seconds`` either way.  Time is cut into cells of that
+    length.  All copies in a cell lie within the time limit of each other, so
+    only the smallest offset of a cell can be a first delivery, and it is one
+    unless a close enough copy in a neighbouring cell has a smaller offset.
+    Work grows with the number of copies, not with its square.
     """
-    hour_us = 3_600_000_000
     span_us = window_seconds * 1_000_000
-    base = messages.select(
+    rows = messages.select(
         "topic",
         "partition",
         "offset",
@@ -75,26 +73,19 @@ def without_retries(messages: DataFrame, window_seconds: int = RETRY_WINDOW_SECO
         F.coalesce(F.col("key"), F.lit(b"")).alias("_k"),
         F.col("key").isNull().alias("_kn"),
         "value",
+        F.floor(F.unix_micros("timestamp") / span_us).alias("_cell"),
     )
-    hour = F.floor(F.col("_t") / hour_us)
-    into_hour = F.col("_t") - hour * hour_us
-    copies = F.array_compact(
-        F.array(
-            F.struct(hour.alias("h"), F.lit(True).alias("home")),
-            F.when(into_hour >= hour_us - span_us, F.struct((hour + 1).alias("h"), F.lit(False).alias("home"))),
-            F.when(into_hour <= span_us, F.struct((hour - 1).alias("h"), F.lit(False).alias("home"))),
-        )
+    copies = ["topic", "partition", "_k", "_kn", "value", "_cell"]
+    first = rows.withColumn("_first", F.min("offset").over(Window.partitionBy(*copies))).filter("offset = _first")
+    near = rows.select(
+        *copies[:-1],
+        F.explode(F.array(F.col("_cell") - 1, F.col("_cell") + 1)).alias("_cell"),
+        F.col("offset").alias("_near_offset"),
+        F.col("_t").alias("_near_t"),
     )
-    rows = base.select("*", F.explode(copies).alias("_c")).select(
-        "*", F.col("_c.h").alias("_h"), F.col("_c.home").alias("_home")
-    ).drop("_c")
-    w = (
-        Window.partitionBy("topic", "partition", "_k", "_kn", "value", "_h")
-        .orderBy("_t")
-        .rangeBetween(-span_us, span_us)
-    )
-    first = rows.withColumn("_m", F.min("offset").over(w))
-    return first.filter(F.col("_home") & (F.col("_m") == F.col("offset"))).select("topic", "partition", "offset")
+    same = [first[c] == near[c] for c in copies]
+    earlier = (F.col("_near_offset") < F.col("offset")) & (F.abs(F.col("_near_t") - F.col("_t")) <= span_us)
+    return first.join(near, [*same, earlier], "left_anti").select("topic", "partition", "offset")
 
 
 # ---------------------------------------------------------------- table jobs

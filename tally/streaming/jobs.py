@@ -46,6 +46,7 @@ from tally.streaming.runner import (
 
 KAFKA_TRIGGER = {"processingTime": "180 seconds"}
 POSTS_TOPIC = "region-posts"
+DAY_SECONDS = 86_400
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = 1) -> DataFrame:
@@ -90,16 +91,32 @@ def kafka_texts(records: DataFrame, topic: str = POSTS_TOPIC) -> DataFrame:
     return kept.select(decode_utf8(F.col("value")).alias("text"), "timestamp")
 
 
+def windowed_counts(rows: DataFrame, time_col: str, delay: str, period: str, keys: tuple[str, ...] = ()) -> DataFrame:
+    """``(window, *keys, count)`` of a stream, without the rows that are older than the watermark on arrival.
+
+    Grouping by window alone would still count a late row while its window is
+    open, so rows are first counted per event time, where Spark compares each
+    row's own time with the watermark.  Spark also drops rows exactly at the
+    watermark; one more millisecond of delay keeps them.
+    """
+    timed = rows.filter(F.col(time_col).isNotNull()).withWatermark(time_col, f"{delay} 1 millisecond")
+    per_time = timed.groupBy(time_col, *keys).agg(F.count("*").alias("n"))
+    return per_time.groupBy(F.window(time_col, period), *keys).agg(F.sum("n").alias("count"))
+
+
 def hourly_tag_counts(texts: DataFrame, watermark: str = "10 minutes") -> DataFrame:
-    """``(window, hashtag, count)`` per clock hour of message time, with a watermark for late records."""
-    tags = texts.withWatermark("timestamp", watermark).select("timestamp", F.explode(hashtags(F.col("text"))).alias("hashtag"))
-    return tags.groupBy(F.window("timestamp", "1 hour"), "hashtag").count()
+    """``(window, hashtag, count)`` per clock hour of message time; records older than the watermark are dropped."""
+    tags = texts.select("timestamp", F.explode(hashtags(F.col("text"))).alias("hashtag"))
+    return windowed_counts(tags, "timestamp", watermark, "1 hour", ("hashtag",))
 
 
 def daily_rating_counts_stream(ratings: DataFrame, watermark: str = "2 days") -> DataFrame:
-    """``(window, count)`` of valid ratings per UTC day of ``rated_epoch`` with a watermark."""
-    valid = ratings.filter(is_valid()).withColumn("_ts", F.timestamp_seconds("rated_epoch"))
-    return valid.withWatermark("_ts", watermark).groupBy(F.window("_ts", "1 day")).count()
+    """``(window, count)`` of valid ratings per UTC day; ratings older than the watermark are dropped.
+
+    Windows lie one day late: the first watermark is the epoch itself, which would drop a rating of that second.
+    """
+    valid = ratings.filter(is_valid()).select(F.timestamp_seconds(F.col("rated_epoch") + DAY_SECONDS).alias("event_time"))
+    return windowed_counts(valid, "event_time", watermark, "1 day")
 
 
 def count_messages(counts: DataFrame, as_text: bool = False) -> DataFrame:
@@ -132,12 +149,14 @@ def start_append(rows: DataFrame, out_dir: str, checkpoint: str, prepare=None, t
     return with_trigger(writer, trigger).start()
 
 
-def flush_open_windows(spark: SparkSession, checkpoint: str, out_dir: str, value_cols: list[str]) -> None:
-    """At end of input, emit the windows still held in the aggregation state of a stopped query.
+def flush_open_windows(spark: SparkSession, checkpoint: str, out_dir: str, time_col: str, period: str, keys: tuple[str, ...] = ()) -> None:
+    """At end of input, emit the windows of :func:`windowed_counts` that a stopped query still holds in its state.
 
-    The flush is written as ``flushed/batch=N`` for the last micro-batch N;
-    readers take only the newest flush, because every window of an older one
-    was either flushed again or closed and appended by a later micro-batch.
+    An open window is the sum of its rows in both states: counts per event time
+    that the watermark has not passed, and counts per window. The flush is
+    written as ``flushed/batch=N`` for the last micro-batch N; readers take only
+    the newest flush, because every window of an older one was either flushed
+    again or closed and appended by a later micro-batch.
     """
     ids = batch_folders(spark, out_dir)
     if not ids:
@@ -146,13 +165,15 @@ def flush_open_windows(spark: SparkSession, checkpoint: str, out_dir: str, value
     if is_folder(spark, target):
         return
     try:
-        state = spark.read.format("statestore").load(checkpoint)
+        states = [spark.read.format("statestore").option("operatorId", i).load(checkpoint) for i in (0, 1)]
     except Exception as err:
         if "STDS_COMMITTED_BATCH_UNAVAILABLE" in str(err):
             return
         raise
-    rows = state.select("key.*", *[F.col(f"value.{c}").alias(c) for c in value_cols])
-    rows.write.mode("errorifexists").parquet(target)
+    per_window, per_time = sorted(states, key=lambda s: "window" not in s.schema["key"].dataType.names)
+    late = per_time.select(F.window(f"key.{time_col}", period).alias("window"), *[f"key.{k}" for k in keys], F.col("value.count").alias("n"))
+    rows = per_window.select("key.window", *[f"key.{k}" for k in keys], F.col("value.sum").alias("n")).unionByName(late)
+    rows.groupBy("window", *keys).agg(F.sum("n").alias("count")).write.mode("errorifexists").parquet(target)
 
 
 def latest_flush(spark: SparkSession, out_dir: str) -> DataFrame | None:
@@ -291,7 +312,7 @@ def hashtag_hourly_counts(spark: SparkSession, data_dir: str, out_dir: str | Non
     counts = hourly_tag_counts(kafka_texts(table_stream(spark, data_dir, "post_messages")))
     rows = counts.select(F.col("window.start").alias("window_start"), "hashtag", "count")
     start_append(rows, out, ck, available=True)
-    flush_open_windows(spark, ck, out, ["count"])
+    flush_open_windows(spark, ck, out, "timestamp", "1 hour", ("hashtag",))
     schema = "window_start timestamp, hashtag string, count long"
     emitted = appended(spark, out, schema)
     state = latest_flush(spark, out)
@@ -305,14 +326,14 @@ def stream_windowed_rating_counts(spark: SparkSession, data_dir: str, out_dir: s
     out = output_or_new(spark, out_dir, "stream_windowed_rating_counts")
     ck = checkpoint_or_new(spark, checkpoint, "stream_windowed_rating_counts")
     counts = daily_rating_counts_stream(table_stream(spark, data_dir, "movie_ratings"))
-    rows = counts.select(utc_day(F.col("window.start")).alias("day"), F.col("count").alias("n_ratings"))
+    rows = counts.select(F.date_sub(utc_day(F.col("window.start")), 1).alias("day"), F.col("count").alias("n_ratings"))
     start_append(rows, out, ck, available=True)
-    flush_open_windows(spark, ck, out, ["count"])
+    flush_open_windows(spark, ck, out, "event_time", "1 day")
     emitted = appended(spark, out, "day date, n_ratings long")
     state = latest_flush(spark, out)
     if state is None:
         return emitted
-    return emitted.unionByName(state.select(utc_day(F.col("window.start")).alias("day"), F.col("count").alias("n_ratings")))
+    return emitted.unionByName(state.select(F.date_sub(utc_day(F.col("window.start")), 1).alias("day"), F.col("count").alias("n_ratings")))
 
 
 def stream_rating_histogram(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:

@@ -127,3 +127,27 @@ def test_days_do_not_depend_on_session_time_zone(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert streamed == batch
+
+
+def test_late_records_of_open_windows_are_dropped(spark, scratch):
+    import datetime as dt
+
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    at = lambda *t: dt.datetime(2026, 1, 1, *t)
+    batches = [[at(12, 50), at(12, 1)], [at(12, 5), at(12, 40), at(12, 45)]]
+    for i, times in enumerate(batches):
+        rows = [(None, b"#a", "region-posts", 0, 10 * i + j, t, 0) for j, t in enumerate(times)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/post_messages.parquet")
+        got = jobs.hashtag_hourly_counts(spark, scratch, f"{scratch}/o", f"{scratch}/c").collect()
+        assert [(r.window_start, r["count"]) for r in got] == [(at(12), (2, 4)[i])]
+
+
+def test_late_ratings_of_open_days_are_dropped(spark, scratch):
+    day = 86_400
+    batches = [[0, 5 * day + 100], [3 * day + 99, 3 * day + 100, 4 * day]]
+    for epochs in batches:
+        rows = [(i, 1, 3.0, e) for i, e in enumerate(epochs)]
+        df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_epoch long")
+        df.coalesce(1).write.mode("append").parquet(f"{scratch}/movie_ratings.parquet")
+        result = jobs.stream_windowed_rating_counts(spark, scratch, f"{scratch}/o", f"{scratch}/c").collect()
+    assert {(str(r.day), r.n_ratings) for r in result} == {("1970-01-01", 1), ("1970-01-04", 1), ("1970-01-05", 1), ("1970-01-06", 1)}
