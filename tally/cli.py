@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from tally.plans import feed, graph, posts, ratings, text
 from tally.session import build_session
 from tally.sources.files import read_lines
+from tally.sources.sinks import rolling_text_stream
 from tally.sources.streams import socket_stream, text_folder_stream
 from tally.streaming import jobs
+from tally.streaming.runner import with_trigger
+
+STREAM_JOBS = ["stream-word-count", "trending-hashtags", "kafka-trending-tokens", "publish-counts", "publish-posts", "rolling-text"]
 
 
 def _batch(args) -> None:
@@ -58,12 +62,27 @@ def _stream(args) -> None:
         lines = socket_stream(spark, args.host, args.port)
     else:
         lines = None
-    if args.job == "stream-word-count":
-        query = jobs.live_word_count(spark, lines, args.output, args.checkpoint)
+    once = {"availableNow": True} if args.once else None
+    if not args.output and not args.console:
+        raise SystemExit("give --output, or --console to print the results")
+    if args.console:
+        if args.job not in ("stream-word-count", "trending-hashtags"):
+            raise SystemExit(f"{args.job} cannot print to the console")
+        query = jobs.live_console(lines, args.job, args.checkpoint, once)
+    elif args.job == "stream-word-count":
+        query = jobs.live_word_count(spark, lines, args.output, args.checkpoint, once)
     elif args.job == "trending-hashtags":
-        query = jobs.live_trending_hashtags(spark, lines, args.output, args.checkpoint)
+        query = jobs.live_trending_hashtags(spark, lines, args.output, args.checkpoint, once)
     elif args.job == "kafka-trending-tokens":
-        query = jobs.live_kafka_trending_tokens(spark, args.servers, args.topic, args.output, args.checkpoint)
+        query = jobs.live_kafka_trending_tokens(spark, args.servers, args.topic, args.output, args.checkpoint, once or jobs.KAFKA_TRIGGER)
+    elif args.job == "publish-counts":
+        query = jobs.live_publish_counts(
+            spark, args.servers, args.topic, args.to_topic, args.output, args.checkpoint, once or jobs.KAFKA_TRIGGER
+        )
+    elif args.job == "publish-posts":
+        query = jobs.live_publish_posts(lines, args.servers, args.to_topic, args.output, args.checkpoint, once)
+    elif args.job == "rolling-text":
+        query = with_trigger(rolling_text_stream(lines, "value", args.output, args.checkpoint), once).start()
     else:
         raise SystemExit(f"unknown stream job {args.job}")
     query.awaitTermination()
@@ -88,13 +107,16 @@ def main(argv: list[str] | None = None) -> None:
     batch.set_defaults(run=_batch)
 
     stream = sub.add_parser("stream", help="run a streaming job until stopped")
-    stream.add_argument("job", choices=["stream-word-count", "trending-hashtags", "kafka-trending-tokens"])
+    stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--folder", help="landing folder of text files")
     stream.add_argument("--host")
     stream.add_argument("--port", type=int)
     stream.add_argument("--servers", help="Kafka bootstrap servers")
-    stream.add_argument("--topic")
-    stream.add_argument("--output", required=True, help="folder for per-batch result snapshots")
+    stream.add_argument("--topic", help="Kafka topic to read")
+    stream.add_argument("--to-topic", help="Kafka topic to publish to")
+    stream.add_argument("--output", help="folder for the results of every micro-batch")
+    stream.add_argument("--console", action="store_true", help="print the results instead of writing them")
+    stream.add_argument("--once", action="store_true", help="process what is there, then stop")
     stream.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
     stream.set_defaults(run=_stream)
 

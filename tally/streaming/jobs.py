@@ -17,6 +17,8 @@ open when the input ends.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +31,14 @@ from tally.operators.merge import read_current, upsert
 from tally.plans.feed import classify, text_of_accepted
 from tally.plans.ratings import CURRENT_SCHEMA
 from tally.sources.files import table_path
-from tally.sources.sinks import write_kafka
+from tally.sources.sinks import console_writer, write_kafka
 from tally.sources.streams import parquet_stream
 from tally.sources.paths import finished_subfolders, is_folder
 from tally.streaming.runner import (
     appended,
     batch_folders,
     checkpoint_or_new,
+    is_finished,
     latest_snapshot,
     output_or_new,
     run_available,
@@ -129,10 +132,12 @@ def count_messages(counts: DataFrame, as_text: bool = False) -> DataFrame:
 # ---------------------------------------------------------------- sinks
 
 
-def start_complete(counts: DataFrame, out_dir: str, checkpoint: str, prepare=None, trigger: dict | None = None, available: bool = False):
-    """Write the whole result table after every micro-batch into its own snapshot folder."""
+def start_complete(
+    counts: DataFrame, out_dir: str, checkpoint: str, prepare=None, trigger: dict | None = None, available: bool = False, send=None
+):
+    """Write the whole result table after every micro-batch into its own snapshot folder, and ``send`` it if asked."""
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(
-        snapshot_writer(out_dir, prepare)
+        snapshot_writer(out_dir, prepare, send)
     )
     if available:
         return run_available(writer)
@@ -191,32 +196,32 @@ def _top_words_prepare(k: int):
     return prepare
 
 
-def _publish_prepare(servers: str | None, topic: str | None, as_text: bool):
-    def prepare(batch: DataFrame) -> DataFrame:
-        messages = count_messages(batch, as_text)
-        if servers and topic:
-            write_kafka(messages, servers, topic)
-        return messages
-
-    return prepare
+def kafka_sender(servers: str | None, topic: str | None):
+    """A function that publishes message rows to a topic; None without servers or topic."""
+    return partial(write_kafka, servers=servers, topic=topic) if servers and topic else None
 
 
-def start_feed_ingest(feed: DataFrame, out_dir: str, quarantine_dir: str, checkpoint: str, available: bool = False, **filters):
+def start_feed_ingest(
+    feed: DataFrame, out_dir: str, quarantine_dir: str, checkpoint: str, available: bool = False, send=None, trigger: dict | None = None, **filters
+):
     """Append accepted, filtered post text to ``out_dir`` and rejected lines with their reason to ``quarantine_dir``.
 
-    Both outputs are written by one ``foreachBatch`` into per-batch folders, so
+    ``send`` also gets each new batch's text as messages. Both outputs are written by one ``foreachBatch`` into per-batch folders, so
     the source is read once and a replayed batch rewrites the same folders.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = classify(batch).persist()
-        write_batch(text_of_accepted(classified, **filters), out_dir, batch_id)
+        texts = text_of_accepted(classified, **filters)
+        if send and not is_finished(batch.sparkSession, out_dir, batch_id):
+            send(texts.select(encode_utf8(F.col("text")).alias("value")))
+        write_batch(texts, out_dir, batch_id)
         rejects = classified.filter(F.col("reason") != OK).select("received_at", "line", "reason")
         write_batch(rejects, quarantine_dir, batch_id)
         classified.unpersist()
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return run_available(writer) if available else writer.start()
+    return run_available(writer) if available else with_trigger(writer, trigger).start()
 
 
 def start_ratings_upsert(ratings: DataFrame, target: str, checkpoint: str, available: bool = False):
@@ -299,7 +304,14 @@ def kafka_publish_counts(
     out = output_or_new(spark, out_dir, "kafka_publish_counts")
     texts = kafka_texts(table_stream(spark, data_dir, "post_messages"))
     counts = running_tag_counts(texts, "text", mode="token")
-    start_complete(counts, out, checkpoint_or_new(spark, checkpoint, "kafka_publish_counts"), prepare=_publish_prepare(servers, topic, as_text), available=True)
+    start_complete(
+        counts,
+        out,
+        checkpoint_or_new(spark, checkpoint, "kafka_publish_counts"),
+        prepare=partial(count_messages, as_text=as_text),
+        available=True,
+        send=kafka_sender(servers, topic),
+    )
     messages = latest_snapshot(spark, out, "key binary, value binary")
     parsed = F.from_json(decode_utf8(F.col("value")), "hashtag string, count long")
     return messages.select(parsed.alias("m")).select("m.hashtag", "m.count")
@@ -384,3 +396,26 @@ def live_kafka_trending_tokens(
     texts = kafka_texts(kafka_stream(spark, servers, topic, "earliest"), topic)
     counts = ranked(running_tag_counts(texts, "text", mode="token"), "hashtag")
     return start_complete(counts, out_dir, checkpoint, trigger=trigger)
+
+
+def live_publish_counts(
+    spark: SparkSession, servers: str, topic: str, to_topic: str, out_dir: str, checkpoint: str, trigger: dict | None = KAFKA_TRIGGER
+):
+    """Publish the running '#'-token counts of one Kafka topic to another, one message per token and micro-batch."""
+    from tally.sources.streams import kafka_stream
+
+    counts = running_tag_counts(kafka_texts(kafka_stream(spark, servers, topic, "earliest"), topic), "text", mode="token")
+    return start_complete(counts, out_dir, checkpoint, prepare=count_messages, trigger=trigger, send=kafka_sender(servers, to_topic))
+
+
+def live_publish_posts(lines: DataFrame, servers: str, to_topic: str, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Publish the text of accepted, filtered JSON posts of a line stream to Kafka; rejects go to ``out_dir/rejected``."""
+    feed = lines.select(F.current_timestamp().alias("received_at"), F.col("value").alias("line"))
+    root = out_dir.rstrip("/")
+    return start_feed_ingest(feed, f"{root}/sent", f"{root}/rejected", checkpoint, send=kafka_sender(servers, to_topic), trigger=trigger)
+
+
+def live_console(lines: DataFrame, job: str, checkpoint: str, trigger: dict | None = None):
+    """Print running word counts or ranked hashtags of a line stream after every micro-batch."""
+    counts = running_word_counts(lines) if job == "stream-word-count" else ranked(running_tag_counts(lines), "hashtag")
+    return with_trigger(console_writer(counts).option("checkpointLocation", checkpoint), trigger).start()

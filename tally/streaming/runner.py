@@ -45,24 +45,41 @@ def batch_path(spark: SparkSession, out_dir: str, batch_id: int) -> str:
     return f"{base}/{finished_subfolders(spark, base, 'attempt=')[0]}"
 
 
+def is_finished(spark: SparkSession, out_dir: str, batch_id: int) -> bool:
+    """Whether a micro-batch has a finished output attempt."""
+    return bool(finished_subfolders(spark, _batch_base(out_dir, batch_id), "attempt="))
+
+
 def write_batch(rows: DataFrame, out_dir: str, batch_id: int) -> None:
     """Write one micro-batch's rows once: a batch that already has a finished attempt is skipped."""
     spark = rows.sparkSession
     base = _batch_base(out_dir, batch_id)
-    if finished_subfolders(spark, base, "attempt="):
+    if is_finished(spark, out_dir, batch_id):
         return
     rows.write.mode("errorifexists").parquet(f"{base}/attempt={uuid.uuid4().hex[:12]}")
 
 
-def snapshot_writer(out_dir: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
+def snapshot_writer(
+    out_dir: str, prepare: Callable[[DataFrame], DataFrame] | None = None, send: Callable[[DataFrame], None] | None = None
+):
     """A ``foreachBatch`` function writing each micro-batch (optionally transformed) to its own folder.
 
-    ``prepare`` may send the batch elsewhere; it isn't called again for a batch that was finished.
+    ``send`` also gets the rows, before they are written; a batch that was finished is not sent again.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if not finished_subfolders(batch.sparkSession, _batch_base(out_dir, batch_id), "attempt="):
-            write_batch(prepare(batch) if prepare else batch, out_dir, batch_id)
+        if is_finished(batch.sparkSession, out_dir, batch_id):
+            return
+        rows = prepare(batch) if prepare else batch
+        if send is None:
+            write_batch(rows, out_dir, batch_id)
+            return
+        rows = rows.persist()
+        try:
+            send(rows)
+            write_batch(rows, out_dir, batch_id)
+        finally:
+            rows.unpersist()
 
     return write
 

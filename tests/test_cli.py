@@ -53,3 +53,37 @@ def test_batch_degrees_and_hashtags(spark, scratch):
     out = os.path.join(scratch, "tags")
     cli.main(["batch", "hashtags", posts_file, "--output", out, "--mode", "token"])
     assert {r.hashtag: r["count"] for r in spark.read.parquet(out).collect()} == {"#spark": 2, "#spark,": 1, "c#": 1}
+
+
+def test_streams_print_or_write_text_files(spark, scratch, monkeypatch):
+    from tally.streaming import jobs
+
+    # The console belongs to the JVM, so the rows that would be printed go to a table in memory.
+    monkeypatch.setattr(jobs, "console_writer", lambda df: df.writeStream.format("memory").queryName("printed").outputMode("complete"))
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as f:
+        f.write("#one two\n#one\n")
+    cli.main(["stream", "trending-hashtags", "--folder", folder, "--console", "--once", "--checkpoint", f"{scratch}/c1"])
+    assert [tuple(r) for r in spark.table("printed").collect()] == [("#one", 2)]
+    cli.main(["stream", "rolling-text", "--folder", folder, "--output", f"{scratch}/text", "--once", "--checkpoint", f"{scratch}/c2"])
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/text").collect()) == ["#one", "#one two"]
+
+
+def test_publish_posts_sends_accepted_text_and_keeps_rejects(spark, scratch, monkeypatch):
+    from tally.streaming import jobs
+
+    sent = []
+    monkeypatch.setattr(jobs, "write_kafka", lambda rows, servers, topic: sent.append((topic, [bytes(r.value) for r in rows.collect()])))
+    folder = os.path.join(scratch, "feed")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as f:
+        # A made-up post and a line that is not JSON.
+        f.write('{"text": "#in", "lang": "en", "lon": 80.0, "lat": 20.0}\nnot json\n')
+    out = f"{scratch}/out"
+    cli.main(
+        ["stream", "publish-posts", "--folder", folder, "--servers", "b:1", "--to-topic", "t", "--output", out, "--once", "--checkpoint", f"{scratch}/c"]
+    )
+    assert sent == [("t", [b"#in"])]
+    rejects = spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/rejected").collect()
+    assert [(r.line, r.reason) for r in rejects] == [("not json", "malformed")]
