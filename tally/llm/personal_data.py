@@ -18,6 +18,26 @@ CONTEXT_CHARS = 40
 ENTITY = "struct<start:int,rank:int,end:int,kind:string,score:double>"
 
 
+# Characters of an account number by country, with country code and check digits.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI BL CF CG CM DJ FR GA GF GP GQ GR IT KM MC MF MG MQ MR NC PF PM RE SM TD TF WF YT",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Takes the first four characters and captures the whole number, so that no number hides the start of another."""
+    whole = "|".join(
+        rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?+[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_LENGTHS.items()
+    )
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{whole})\b))[A-Z0-9]{{4}}"
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -43,17 +63,21 @@ def _iban(value: Column) -> Column:
     rest = F.aggregate(
         F.split(moved, "(?<=.)(?=.)"), F.lit(0), lambda r, c: (r * F.when(c <= "9", 10).otherwise(100) + code(c)) % 97
     )
-    return F.length(plain).between(15, 34) & (rest == 1)
+    return rest == 1
 
 
 class Kind(NamedTuple):
-    """A kind of personal data: pattern, validator, score without context, and words that raise it."""
+    """A kind of personal data: pattern, validator, score without context, and words that raise it.
+
+    A pattern that takes only the first ``taken`` characters of a value captures the whole value as its group.
+    """
 
     name: str
     pattern: str
     valid: Callable[[Column], Column]
     score: float
     context: str
+    taken: int | None = None
 
 
 KINDS = (
@@ -67,7 +91,7 @@ KINDS = (
     ),
     Kind("card", r"[0-9](?:[\x20-]?[0-9]){11,}+", _card, 0.7, "card|visa|payment|credit"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _phone, 0.7, "phone|call|tel|mobile|fax"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+\b", _iban, 0.9, "iban|account|bank"),
+    Kind("iban", _iban_pattern(), _iban, 0.9, "iban|account|bank", taken=4),
     Kind(
         "ssn", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
         lambda value: F.lit(True), 0.3, "ssn|social security|tax",
@@ -81,7 +105,7 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
     """Confirmed spans of one kind; positions are summed from the pieces between matches."""
     steps = F.zip_with(
         F.split(text, kind.pattern, -1),
-        F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),
+        F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.taken else 0)),
         lambda piece, match: F.struct(
             F.length(piece).alias("gap"), F.lower(F.right(piece, F.lit(CONTEXT_CHARS))).alias("before"), match.alias("match")
         ),
@@ -96,7 +120,8 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
             F.least(score, F.lit(1.0)).alias("score"),
         )
         kept = F.when(step["match"].isNotNull() & kind.valid(step["match"]), F.concat(state["found"], F.array(span)))
-        return F.struct(end.alias("at"), F.coalesce(kept, state["found"]).alias("found"))
+        at = start + kind.taken if kind.taken else end
+        return F.struct(at.alias("at"), F.coalesce(kept, state["found"]).alias("found"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{ENTITY}>").alias("found"))
     return F.aggregate(steps, start, add, lambda state: state["found"])

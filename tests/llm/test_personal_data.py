@@ -41,3 +41,13 @@ def test_checksum_context_and_mask(spark):
     found = with_personal_data(docs).select(masked_text().alias("m")).collect()
     assert [r.m for r in found] == ["pay <IBAN> now", texts[1], "ssn <SSN>", texts[3], None]
     assert with_personal_data(docs.limit(0)).count() == 0
+
+
+def test_account_numbers_end_at_their_length(spark):
+    # Made up for the test.
+    number = "DE89 3704 0044 0532 0130 00"
+    around = ["{} Please pay", "{} BIC COBADEFF", "{} 250 EUR", "BE12 {} X", "{0} {0}", "{}"]
+    texts = [t.format(n) for t in around for n in (number, number.replace(" ", ""))]
+    docs = spark.createDataFrame([(t,) for t in [*texts, number + "1"]], "text string")
+    found = [r.m for r in with_personal_data(docs).select(masked_text().alias("m")).collect()]
+    assert found == [t.format("<IBAN>") for t in around for _ in range(2)] + [number + "1"]
