@@ -16,6 +16,7 @@ from tally.sources.files import read_table
 
 CONTEXT_CHARS = 40
 ENTITY = "struct<start:int,rank:int,end:int,kind:string,score:double>"
+STEP = "struct<gap:int,before:string,after:string,match:string>"
 
 
 # Characters of an account number by country, with country code and check digits.
@@ -102,29 +103,53 @@ CONTEXT_BONUS = 0.3
 
 
 def _spans(text: Column, rank: int, kind: Kind) -> Column:
-    """Confirmed spans of one kind; positions are summed from the pieces between matches."""
-    steps = F.zip_with(
-        F.split(text, kind.pattern, -1),
-        F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.taken else 0)),
-        lambda piece, match: F.struct(
-            F.length(piece).alias("gap"), F.lower(F.right(piece, F.lit(CONTEXT_CHARS))).alias("before"), match.alias("match")
-        ),
-    )
+    """Confirmed spans of one kind; positions are summed from the pieces between matches.
+
+    Context words may stand on either side, up to ``CONTEXT_CHARS`` away.  Matches and short pieces without letters
+    add nothing to that distance, so the words around a list count for every number in it.
+    """
+    chars = F.lit(CONTEXT_CHARS)
+
+    def step(piece: Column, match: Column) -> Column:
+        blank = (F.length(piece) < chars) & ~piece.rlike(r"\p{L}")
+        side = lambda part: F.when(blank, "").otherwise(F.concat(F.lower(part), F.lit(" ")))
+        return F.struct(
+            F.length(piece).alias("gap"), side(F.right(piece, chars)).alias("before"),
+            side(F.left(piece, chars)).alias("after"), match.alias("match"),
+        )
+
+    def look_ahead(state: Column, step: Column) -> Column:
+        """From the last step to the first, replace ``after`` by the words that follow the match."""
+        return F.struct(
+            F.left(F.concat(step["after"], state["after"]), chars).alias("after"),
+            F.concat(F.array(step.withField("after", state["after"])), state["steps"]).alias("steps"),
+        )
 
     def add(state: Column, step: Column) -> Column:
         start = state["at"] + step["gap"]
         end = start + F.coalesce(F.length(step["match"]), F.lit(0))
-        score = F.lit(kind.score) + F.when(step["before"].rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
+        before = F.right(F.concat(state["before"], step["before"]), chars)
+        near = before.rlike(kind.context) | step["after"].rlike(kind.context)
+        score = F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
         span = F.struct(
             start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"),
             F.least(score, F.lit(1.0)).alias("score"),
         )
         kept = F.when(step["match"].isNotNull() & kind.valid(step["match"]), F.concat(state["found"], F.array(span)))
         at = start + kind.taken if kind.taken else end
-        return F.struct(at.alias("at"), F.coalesce(kept, state["found"]).alias("found"))
+        return F.struct(at.alias("at"), before.alias("before"), F.coalesce(kept, state["found"]).alias("found"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{ENTITY}>").alias("found"))
-    return F.aggregate(steps, start, add, lambda state: state["found"])
+    steps = F.zip_with(
+        F.split(text, kind.pattern, -1),
+        F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.taken else 0)),
+        step,
+    )
+    last = F.struct(F.lit("").alias("after"), F.array().cast(f"array<{STEP}>").alias("steps"))
+    steps = F.aggregate(F.reverse(steps), last, look_ahead, lambda state: state["steps"])
+    first = F.struct(
+        F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(f"array<{ENTITY}>").alias("found")
+    )
+    return F.aggregate(steps, first, add, lambda state: state["found"])
 
 
 def with_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:

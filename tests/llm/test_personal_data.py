@@ -51,3 +51,15 @@ def test_account_numbers_end_at_their_length(spark):
     docs = spark.createDataFrame([(t,) for t in [*texts, number + "1"]], "text string")
     found = [r.m for r in with_personal_data(docs).select(masked_text().alias("m")).collect()]
     assert found == [t.format("<IBAN>") for t in around for _ in range(2)] + [number + "1"]
+
+
+def test_context_counts_on_both_sides_and_for_whole_lists(spark):
+    # Made up for the test.
+    many = [f"{k}-45-6789" for k in range(123, 163)]
+    texts = [
+        "SSN 123-45-6789, 234-56-7890", "123-45-6789 (SSN)", "SSN for Ann 123-45-6789 and for Bob 234-56-7890",
+        "SSN:\n" + "\n".join(many), ", ".join(many) + " (SSN)", "SSN " + "of other things " * 5 + "123-45-6789",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: [texts[r.doc_id][e.start : e.end] for e in r.entities] for r in with_personal_data(docs).collect()}
+    assert found == {0: ["123-45-6789", "234-56-7890"], 1: many[:1], 2: ["123-45-6789", "234-56-7890"], 3: many, 4: many, 5: []}
