@@ -1,6 +1,7 @@
 """Find licence notices in texts by MinHash bands over overlapping windows.
 
-Every template is compared with windows as long as itself.  Windows that share a band with a template are
+Every template is compared with windows as long as itself, and with whole texts that are shorter but could hold
+enough of it.  Windows that share a band with a template are
 candidates; with ``BANDS`` bands of ``BAND_ROWS`` minima a window of similarity 0.8 is missed about once in
 3,500 times.  Candidates are confirmed by the exact share of the template's shingles they hold.
 """
@@ -73,10 +74,12 @@ def _matches(batches: Iterator[pa.RecordBatch], templates: list[tuple[str, str]]
                 last = bounds[1:][owner] - length
                 step = max(1, length // 8)
                 starts = at[(at <= last) & (((at - bounds[:-1][owner]) % step == 0) | (at == last))]
-                if not len(starts):
+                sizes = np.diff(bounds)
+                short = bounds[:-1][(sizes < length) & (sizes >= least * length)]
+                hits = {(t, int(s)) for t in range(len(group)) for s in short}
+                if not len(starts) and not hits:
                     continue
-                hits = set()
-                for k, band in enumerate(_bands(hashes, starts, length)):
+                for k, band in enumerate(_bands(hashes, starts, length) if len(starts) else ()):
                     for t, (_, _, keys) in enumerate(group):
                         hits.update((t, int(s)) for s in starts[band == keys[k]])
                 for t, start in hits:

@@ -12,4 +12,5 @@ def test_notices_are_found_anywhere(spark):
     got = {r.doc_id: r for r in find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert len(got) == len(rows)
     assert all(name in got[k].licenses and got[k].containment == 1 for k, (name, _) in enumerate(TEMPLATES))
+    assert got[50].licenses == ["GPL-3.0-or-later"] and 0.8 < got[50].containment < 1
     assert got[55].licenses == ["MIT"] and not any(got[k].licenses for k in (51, 52, 53, 54))
