@@ -92,11 +92,12 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def judge_documents(docs: DataFrame, least: int = 10, share: float = 0.01, left: float = 0.5) -> DataFrame:
+def judge_documents(docs: DataFrame, least: int = 10, share: float = 0.5, left: float = 0.5) -> DataFrame:
     """Measure every document, find the lines its host repeats, and say whether it is worth keeping.
 
-    A line is repeated if at least ``least`` documents of its ``source`` hold it and more than ``share`` of them;
-    letter case, digits and punctuation don't count.  ``removed_lines`` has the numbers of such lines,
+    A line is repeated if at least ``least`` documents of its ``source`` hold it, however many the source has.  In
+    small sources three documents are enough if they are more than ``share`` of all.  Letter case, digits and
+    punctuation don't count.  ``removed_lines`` has the numbers of such lines,
     from 0; ``without_lines`` takes them out.  ``base_failed``: under 50 words, or over half of them in repeated
     three-word windows.  ``kept``: not so, and at least ``left`` of the words remain.  Null texts are empty; rows
     without a source are one host.
@@ -114,9 +115,9 @@ def judge_documents(docs: DataFrame, least: int = 10, share: float = 0.01, left:
         measured.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("n"))
-        .filter(F.col("n") >= least)
+        .filter(F.col("n") >= min(least, 3))
         .join(hosts, "host")
-        .filter(F.col("n") > share * F.col("documents"))
+        .filter((F.col("n") >= least) | (F.col("n") > share * F.col("documents")))
         .select("host", "line"),
         "repeated",
     )

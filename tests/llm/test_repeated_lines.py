@@ -40,3 +40,13 @@ def test_lines_of_a_host_are_removed_and_depleted_documents_rejected(spark):
            .withColumn("left", without_lines(F.col("text"), F.col("removed_lines"))).collect()}
     assert {k for k, r in got.items() if not r.kept} == {0}
     assert got[3].left == own(3, 60) and got[20].removed_lines == []
+
+
+def test_a_footer_counts_in_sources_of_any_size(spark):
+    rows = [(k, f"own{chr(97 + k)}\nfooter", "large", 1) for k in range(12)]
+    rows += [(100 + k, "".join(chr(97 + int(d)) for d in str(k)), "large", 1) for k in range(1500)]
+    rows += [(5000 + k, f"own{chr(97 + k)}\nfooter", "small", 1) for k in range(4)]
+    rows += [(6000 + k, f"own{chr(97 + k)}\n{'pair' if k < 2 else chr(97 + k)}", "pairs", 1) for k in range(3)]
+    got = {r.doc_id: r.removed_lines for r in judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {k for k, lines in got.items() if lines == [1]} == {*range(12), *range(5000, 5004)}
+    assert sum(map(len, got.values())) == 16
