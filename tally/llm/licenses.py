@@ -1,9 +1,10 @@
 """Find licence notices in texts by MinHash bands over overlapping windows.
 
 Every template is compared with windows as long as itself, and with whole texts that are shorter but could hold
-enough of it.  Windows that share a band with a template are
-candidates; with ``BANDS`` bands of ``BAND_ROWS`` minima a window of similarity 0.8 is missed about once in
-3,500 times.  Candidates are confirmed by the exact share of the template's shingles they hold.
+enough of it.  Windows that share a band with a template are candidates.  A notice with
+0.8 of its shingles, halfway between two windows, has a Jaccard similarity of 0.58 with the nearer one;
+``BANDS`` bands of ``BAND_ROWS`` minima miss that about once in a million times.
+Candidates are confirmed by the exact share of the template's shingles they hold.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tally.llm.words import IS_MARK, mix, shingles, split_words, text_blocks
 from tally.sources.files import read_table
 
-BANDS, BAND_ROWS, SHINGLE_WORDS = 8, 2, 5
+BANDS, BAND_ROWS, SHINGLE_WORDS = 16, 1, 5
 
 # Public licence notices, as files and pages carry them.
 TEMPLATES = [

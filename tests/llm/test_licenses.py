@@ -1,6 +1,8 @@
 import random
 
-from tally.llm.licenses import TEMPLATES, find_licenses
+import pyarrow as pa
+
+from tally.llm.licenses import TEMPLATES, _matches, find_licenses
 
 
 def test_notices_are_found_anywhere(spark):
@@ -14,3 +16,16 @@ def test_notices_are_found_anywhere(spark):
     assert all(name in got[k].licenses and got[k].containment == 1 for k, (name, _) in enumerate(TEMPLATES))
     assert got[50].licenses == ["GPL-3.0-or-later"] and 0.8 < got[50].containment < 1
     assert got[55].licenses == ["MIT"] and not any(got[k].licenses for k in (51, 52, 53, 54))
+
+
+def test_edited_notices_near_the_limit_are_found_at_any_offset():
+    random.seed(5)
+    noise = lambda n: [f"w{random.randrange(10**9)}" for _ in range(n)]
+    texts = []
+    for k in range(4000):
+        words = TEMPLATES[7][1].split()
+        words[1], words[random.randrange(10, 30)] = noise(2)
+        texts.append(" ".join([*noise(40 + k % 40), *words, *noise(60)]))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    found = [names for part in _matches(iter([batch]), TEMPLATES, 0.8) for names in part["licenses"].to_pylist()]
+    assert found == [["GPL-3.0-or-later"]] * len(texts)
