@@ -17,10 +17,12 @@ from tally.session import build_session
 from tally.sources.files import read_lines
 from tally.sources.sinks import rolling_text_stream
 from tally.sources.streams import socket_stream, text_folder_stream
+from tally.sources.topics import FolderTopic, KafkaTopic
 from tally.streaming import jobs
 from tally.streaming.runner import with_trigger
+from tally.streaming.trends import start_publishing, start_ranking
 
-STREAM_JOBS = ["stream-word-count", "trending-hashtags", "kafka-trending-tokens", "publish-counts", "publish-posts", "rolling-text"]
+STREAM_JOBS = ["stream-word-count", "trending-hashtags", "kafka-trending-tokens", "publish-counts", "publish-posts", "post-trends", "rolling-text"]
 
 
 def _batch(args) -> None:
@@ -65,7 +67,22 @@ def _stream(args) -> None:
     once = {"availableNow": True} if args.once else None
     if not args.output and not args.console:
         raise SystemExit("give --output, or --console to print the results")
-    if args.console:
+    if args.job == "kafka-trending-tokens" and args.console:
+        posts = KafkaTopic(args.servers, args.topic)
+        query = start_ranking(spark, posts, args.checkpoint, args.output, trigger=once or jobs.KAFKA_TRIGGER)
+    elif args.job == "post-trends":
+        posts = KafkaTopic(args.servers, args.topic) if args.servers else FolderTopic(f"{args.output}/posts", "posts")
+        counts = KafkaTopic(args.servers, args.to_topic) if args.servers else FolderTopic(f"{args.output}/counts", "counts")
+        feed = lines.select(F.current_timestamp().alias("received_at"), F.col("value").alias("line"))
+        out, checkpoint = args.output.rstrip("/"), args.checkpoint.rstrip("/")
+        first = start_publishing(feed, posts, f"{out}/quarantine", f"{out}/archive", f"{checkpoint}/posts", trigger=once)
+        if args.once:
+            first.awaitTermination()
+        query = start_ranking(
+            spark, posts, f"{checkpoint}/ranking", f"{out}/ranking", counts, args.console, trigger=once or jobs.KAFKA_TRIGGER
+        )
+        spark.streams.awaitAnyTermination()
+    elif args.console:
         if args.job not in ("stream-word-count", "trending-hashtags"):
             raise SystemExit(f"{args.job} cannot print to the console")
         query = jobs.live_console(lines, args.job, args.checkpoint, once)

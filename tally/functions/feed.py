@@ -8,9 +8,7 @@ complete value and ignores whatever follows.  Each line is therefore parsed
 inside two arrays with different sentinels, ``[line,0]`` and ``[line,1]``:
 both give a two-element array ending in their sentinel only when the line
 holds a single value and no trailing text.  Objects with a repeated key are
-valid JSON; they are accepted (last value wins) when the session sets
-``spark.sql.variant.allowDuplicateKeys``, as :func:`tally.session.build_session`
-does, and rejected as malformed otherwise.
+valid JSON; the last value wins, as in strict JSON parsers.
 """
 
 from __future__ import annotations
@@ -29,6 +27,9 @@ DEFAULT_LANG = "en"
 DEFAULT_TRACK = "#"
 
 
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -48,7 +49,8 @@ def parse_line(c: Column | str) -> Column:
     """The line as a VARIANT when it is exactly one valid JSON value, else null.
 
     Use :func:`with_parsed` on DataFrames: as a bare expression the parse is
-    repeated wherever the optimizer inlines it.
+    repeated wherever the optimizer inlines it, and whether an object may
+    repeat a key is left to the session's setting.
     """
     line = _col(c)
     return _accept(_wrapped(line, 0), _wrapped(line, 1))
@@ -65,8 +67,10 @@ def with_parsed(df: DataFrame, column: str = "line", name: str = "_v") -> DataFr
     The two sentinel parses are produced by a generator over a one-element
     array.  Filters on columns derived from them cannot be pushed below a
     generator, so Catalyst never copies the parse into a predicate and each
-    line is parsed once per sentinel.
+    line is parsed once per sentinel.  Spark reads whether keys may repeat from
+    the session when the job runs, so the session is set to allow it.
     """
+    df.sparkSession.conf.set(REPEATED_KEYS, "true")
     line = F.col(column)
     wrapped = F.struct(_wrapped(line, 0).alias("_w0"), _wrapped(line, 1).alias("_w1"))
     parsed = df.select("*", F.inline(F.array(wrapped)))

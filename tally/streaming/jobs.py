@@ -10,9 +10,7 @@ as a file stream, process everything available, and return the result; the
 Running counts keep all-time state per key in the state store and re-emit
 the whole table after every micro-batch (complete mode), so their state
 grows with the vocabulary; use the RocksDB state store provider for large
-vocabularies.  Windowed counts use watermarks and append mode, so closed
-windows leave the state; :func:`flush_open_windows` emits the windows still
-open when the input ends.
+vocabularies.  Windowed counts are in :mod:`tally.streaming.windows`.
 """
 
 from __future__ import annotations
@@ -22,7 +20,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.feed import OK, utc_day
+from tally.functions.feed import OK
 from tally.functions.kafka import count_json, count_pair_text, decode_utf8, encode_utf8
 from tally.functions.ratings import is_valid
 from tally.functions.text import hash_tokens, hashtags, space_split
@@ -33,7 +31,7 @@ from tally.plans.ratings import CURRENT_SCHEMA
 from tally.sources.files import table_path
 from tally.sources.sinks import console_writer, write_kafka
 from tally.sources.streams import parquet_stream
-from tally.sources.paths import finished_subfolders, is_folder
+from tally.sources.paths import is_folder
 from tally.streaming.runner import (
     appended,
     batch_folders,
@@ -46,9 +44,11 @@ from tally.streaming.runner import (
     write_batch,
     with_trigger,
 )
+from tally.streaming.windows import WindowedCounts
 
 KAFKA_TRIGGER = {"processingTime": "180 seconds"}
 POSTS_TOPIC = "region-posts"
+HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
 
@@ -94,34 +94,6 @@ def kafka_texts(records: DataFrame, topic: str = POSTS_TOPIC) -> DataFrame:
     return kept.select(decode_utf8(F.col("value")).alias("text"), "timestamp")
 
 
-def windowed_counts(rows: DataFrame, time_col: str, delay: str, period: str, keys: tuple[str, ...] = ()) -> DataFrame:
-    """``(window, *keys, count)`` of a stream, without the rows that are older than the watermark on arrival.
-
-    Grouping by window alone would still count a late row while its window is
-    open, so rows are first counted per event time, where Spark compares each
-    row's own time with the watermark.  Spark also drops rows exactly at the
-    watermark; one more millisecond of delay keeps them.
-    """
-    timed = rows.filter(F.col(time_col).isNotNull()).withWatermark(time_col, f"{delay} 1 millisecond")
-    per_time = timed.groupBy(time_col, *keys).agg(F.count("*").alias("n"))
-    return per_time.groupBy(F.window(time_col, period), *keys).agg(F.sum("n").alias("count"))
-
-
-def hourly_tag_counts(texts: DataFrame, watermark: str = "10 minutes") -> DataFrame:
-    """``(window, hashtag, count)`` per clock hour of message time; records older than the watermark are dropped."""
-    tags = texts.select("timestamp", F.explode(hashtags(F.col("text"))).alias("hashtag"))
-    return windowed_counts(tags, "timestamp", watermark, "1 hour", ("hashtag",))
-
-
-def daily_rating_counts_stream(ratings: DataFrame, watermark: str = "2 days") -> DataFrame:
-    """``(window, count)`` of valid ratings per UTC day; ratings older than the watermark are dropped.
-
-    Windows lie one day late: the first watermark is the epoch itself, which would drop a rating of that second.
-    """
-    valid = ratings.filter(is_valid()).select(F.timestamp_seconds(F.col("rated_epoch") + DAY_SECONDS).alias("event_time"))
-    return windowed_counts(valid, "event_time", watermark, "1 day")
-
-
 def count_messages(counts: DataFrame, as_text: bool = False) -> DataFrame:
     """One Kafka message per token: key the token, value ``{"hashtag":..,"count":..}`` or the pair as text."""
     token, n = F.col("hashtag"), F.col("count")
@@ -144,51 +116,6 @@ def start_complete(
     return with_trigger(writer, trigger).start()
 
 
-def start_append(rows: DataFrame, out_dir: str, checkpoint: str, prepare=None, trigger: dict | None = None, available: bool = False):
-    """Write each micro-batch's new rows into its own folder (exactly once on replay)."""
-    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(
-        snapshot_writer(out_dir, prepare)
-    )
-    if available:
-        return run_available(writer)
-    return with_trigger(writer, trigger).start()
-
-
-def flush_open_windows(spark: SparkSession, checkpoint: str, out_dir: str, time_col: str, period: str, keys: tuple[str, ...] = ()) -> None:
-    """At end of input, emit the windows of :func:`windowed_counts` that a stopped query still holds in its state.
-
-    An open window is the sum of its rows in both states: counts per event time
-    that the watermark has not passed, and counts per window. The flush is
-    written as ``flushed/batch=N`` for the last micro-batch N; readers take only
-    the newest flush, because every window of an older one was either flushed
-    again or closed and appended by a later micro-batch.
-    """
-    ids = batch_folders(spark, out_dir)
-    if not ids:
-        return
-    target = f"{out_dir.rstrip('/')}/flushed/batch={ids[-1]:09d}"
-    if is_folder(spark, target):
-        return
-    try:
-        states = [spark.read.format("statestore").option("operatorId", i).load(checkpoint) for i in (0, 1)]
-    except Exception as err:
-        if "STDS_COMMITTED_BATCH_UNAVAILABLE" in str(err):
-            return
-        raise
-    per_window, per_time = sorted(states, key=lambda s: "window" not in s.schema["key"].dataType.names)
-    late = per_time.select(F.window(f"key.{time_col}", period).alias("window"), *[f"key.{k}" for k in keys], F.col("value.count").alias("n"))
-    rows = per_window.select("key.window", *[f"key.{k}" for k in keys], F.col("value.sum").alias("n")).unionByName(late)
-    rows.groupBy("window", *keys).agg(F.sum("n").alias("count")).write.mode("errorifexists").parquet(target)
-
-
-def latest_flush(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """The newest end-of-input flush of a windowed output, if any."""
-    names = finished_subfolders(spark, f"{out_dir.rstrip('/')}/flushed", "batch=")
-    if not names:
-        return None
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/flushed/{names[-1]}")
-
-
 def _top_words_prepare(k: int):
     def prepare(batch: DataFrame) -> DataFrame:
         return top_k(batch, [F.col("count").desc(), F.col("word").asc()], k)
@@ -318,34 +245,28 @@ def kafka_publish_counts(
 
 
 def hashtag_hourly_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Hourly hashtag counts by message time; closed hours appended once, open hours flushed at the end."""
+    """Hourly hashtag counts by message time; closed hours appended once, open hours added at the end.
+
+    Records that are over ten minutes older than the newest record of earlier micro-batches are dropped.
+    """
     out = output_or_new(spark, out_dir, "hashtag_hourly_counts")
-    ck = checkpoint_or_new(spark, checkpoint, "hashtag_hourly_counts")
-    counts = hourly_tag_counts(kafka_texts(table_stream(spark, data_dir, "post_messages")))
-    rows = counts.select(F.col("window.start").alias("window_start"), "hashtag", "count")
-    start_append(rows, out, ck, available=True)
-    flush_open_windows(spark, ck, out, "timestamp", "1 hour", ("hashtag",))
-    schema = "window_start timestamp, hashtag string, count long"
-    emitted = appended(spark, out, schema)
-    state = latest_flush(spark, out)
-    if state is None:
-        return emitted
-    return emitted.unionByName(state.select(F.col("window.start").alias("window_start"), "hashtag", "count"))
+    windows = WindowedCounts(out, HOUR_SECONDS, 600, "hashtag string")
+    texts = kafka_texts(table_stream(spark, data_dir, "post_messages"))
+    tags = texts.select(F.unix_micros("timestamp").alias("micros"), hashtags(F.col("text")).alias("hashtag"))
+    windows.start(tags, checkpoint_or_new(spark, checkpoint, "hashtag_hourly_counts"), available=True)
+    rows = windows.closed(spark).unionByName(windows.still_open(spark))
+    return rows.select(F.timestamp_seconds("window").alias("window_start"), "hashtag", "count")
 
 
 def stream_windowed_rating_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Valid ratings per UTC day by event time with a two-day watermark; open days flushed at the end."""
+    """Valid ratings per UTC day; days closed by a two-day watermark are appended once, open days added at the end."""
     out = output_or_new(spark, out_dir, "stream_windowed_rating_counts")
-    ck = checkpoint_or_new(spark, checkpoint, "stream_windowed_rating_counts")
-    counts = daily_rating_counts_stream(table_stream(spark, data_dir, "movie_ratings"))
-    rows = counts.select(F.date_sub(utc_day(F.col("window.start")), 1).alias("day"), F.col("count").alias("n_ratings"))
-    start_append(rows, out, ck, available=True)
-    flush_open_windows(spark, ck, out, "event_time", "1 day")
-    emitted = appended(spark, out, "day date, n_ratings long")
-    state = latest_flush(spark, out)
-    if state is None:
-        return emitted
-    return emitted.unionByName(state.select(F.date_sub(utc_day(F.col("window.start")), 1).alias("day"), F.col("count").alias("n_ratings")))
+    windows = WindowedCounts(out, DAY_SECONDS, 2 * DAY_SECONDS)
+    ratings = table_stream(spark, data_dir, "movie_ratings").filter(is_valid())
+    times = ratings.select((F.col("rated_epoch") * 1_000_000).alias("micros"))
+    windows.start(times, checkpoint_or_new(spark, checkpoint, "stream_windowed_rating_counts"), available=True)
+    rows = windows.closed(spark).unionByName(windows.still_open(spark))
+    return rows.select(F.date_from_unix_date((F.col("window") / DAY_SECONDS).cast("int")).alias("day"), F.col("count").alias("n_ratings"))
 
 
 def stream_rating_histogram(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:

@@ -50,13 +50,15 @@ def is_finished(spark: SparkSession, out_dir: str, batch_id: int) -> bool:
     return bool(finished_subfolders(spark, _batch_base(out_dir, batch_id), "attempt="))
 
 
-def write_batch(rows: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's rows once: a batch that already has a finished attempt is skipped."""
+def write_batch(
+    rows: DataFrame, out_dir: str, batch_id: int, write: Callable[[DataFrame, str], None] = lambda rows, path: rows.write.parquet(path)
+) -> None:
+    """Write one micro-batch's rows once, as Parquet unless ``write`` says how: a batch with a finished attempt is skipped."""
     spark = rows.sparkSession
     base = _batch_base(out_dir, batch_id)
     if is_finished(spark, out_dir, batch_id):
         return
-    rows.write.mode("errorifexists").parquet(f"{base}/attempt={uuid.uuid4().hex[:12]}")
+    write(rows, f"{base}/attempt={uuid.uuid4().hex[:12]}")
 
 
 def snapshot_writer(

@@ -183,19 +183,9 @@ def test_rfc_edge_cases_agree_with_strict_python(spark):
     assert got == {c: strict(c) for c in cases}
 
 
-def test_repeated_keys_follow_the_session_setting(spark):
+def test_objects_may_repeat_a_key_in_any_session(spark):
     # Made-up JSON lines with a repeated key.
-    df = lines_df(spark, ['{"text":"a","text":"b"}', '{"text":7,"text":"s"}'])
-    key = "spark.sql.variant.allowDuplicateKeys"
-    before = spark.conf.get(key, None)
-    try:
-        spark.conf.set(key, "false")
-        assert {r.reason for r in feed.classify(df).collect()} == {"malformed"}
-        spark.conf.set(key, "true")
-        rows = feed.accepted(df).select("text").collect()
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-    assert sorted(r.text for r in rows) == ["b", "s"]
+    df = lines_df(spark, ['{"text":"a","text":"b"}', '{"text":7,"text":"s"}', '{"text":"a","x":1,"x":2}'])
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    assert {r.reason for r in feed.classify(df).collect()} == {"ok"}
+    assert sorted(r.text for r in feed.accepted(df).select("text").collect()) == ["a", "b", "s"]

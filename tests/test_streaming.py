@@ -1,8 +1,13 @@
+import datetime as dt
 import os
+import time
+
+import pytest
 
 from tally.streaming import jobs
 from tally.streaming.runner import latest_snapshot
 from tally.sources.streams import text_folder_stream
+from tally.streaming.windows import WindowedCounts
 
 
 def _write(folder, name, lines):
@@ -38,19 +43,47 @@ def test_stream_equals_batch_over_several_files(spark, scratch):
     assert got == want
 
 
-def test_windowed_counts_flush_open_windows(spark, scratch):
-    import datetime as dt
+MESSAGES = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+
+
+def _land_messages(spark, folder, *rows):
+    """Add one file of made-up messages, given as text and minutes after midnight."""
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    records = [(None, text.encode(), "region-posts", 0, i, start + dt.timedelta(minutes=m), 0) for i, (text, m) in enumerate(rows)]
+    spark.createDataFrame(records, MESSAGES).coalesce(1).write.mode("append").parquet(f"{folder}/post_messages.parquet")
+    time.sleep(0.01)
+
+
+def _hourly(spark, folder, *places):
+    rows = jobs.hashtag_hourly_counts(spark, folder, *places).collect()
+    return sorted((r.window_start.hour, r.hashtag, r["count"]) for r in rows)
+
+
+def test_windowed_counts_include_open_windows(spark, scratch):
+    _land_messages(spark, scratch, ("#a x #a", 5), ("#a", 50), ("#b", 125))
+    assert _hourly(spark, scratch) == [(0, "#a", 3), (2, "#b", 1)]
+
+
+@pytest.mark.parametrize("newest", ["#a", "no tags"])
+def test_late_records_are_dropped_within_one_run(spark, scratch, newest):
+    # One file is one micro-batch; the 12:05 record comes right after the batch that holds 12:55.
+    _land_messages(spark, scratch, ("#a", 720))
+    _land_messages(spark, scratch, (newest, 775))
+    _land_messages(spark, scratch, ("#late", 725), ("#intime", 765), ("#b", 900))
+    _land_messages(spark, scratch, ("#later", 770), ("#b", 901))
+    expected = [(12, "#a", 2 if newest == "#a" else 1), (12, "#intime", 1), (15, "#b", 2)]
+    assert _hourly(spark, scratch) == expected
+
 
-    base = dt.datetime(2026, 1, 1, 0, 5)
-    rows = [(b"#a x", base), (b"#a", base + dt.timedelta(minutes=50)), (b"#b", base + dt.timedelta(hours=2))]
-    src = f"{scratch}/msgs"
-    df = spark.createDataFrame(
-        [(None, v, "region-posts", 0, i, t, 0) for i, (v, t) in enumerate(rows)],
-        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
-    )
-    df.coalesce(1).write.parquet(f"{src}/post_messages.parquet")
-    got = sorted((str(r.window_start), r.hashtag, r["count"]) for r in jobs.hashtag_hourly_counts(spark, src, f"{scratch}/o", f"{scratch}/c").collect())
-    assert got == [("2026-01-01 00:00:00", "#a", 2), ("2026-01-01 02:00:00", "#b", 1)]
+def test_windowed_counts_resume_and_close_every_window_once(spark, scratch):
+    data, out, checkpoint = f"{scratch}/data", f"{scratch}/out", f"{scratch}/ck"
+    parts = [[("#a", 5), ("#b", 30)], [("#a", 58), ("#a", 61)], [("#b", 59), ("#c", 200)], [("#c", 201)]]
+    for part in parts:
+        _land_messages(spark, data, *part)
+        found = _hourly(spark, data, out, checkpoint)
+    assert found == [(0, "#a", 2), (0, "#b", 2), (1, "#a", 1), (3, "#c", 2)]
+    closed = WindowedCounts(out, 3600, 600, "hashtag string").closed(spark).collect()
+    assert sorted((r.window // 3600 % 24, r.hashtag, r["count"]) for r in closed) == found[:3]
 
 
 def test_upsert_stream_replay_is_noop(spark, scratch):
