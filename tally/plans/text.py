@@ -62,6 +62,29 @@ def doc_frequency(lines: DataFrame, column: str = "line", file_col: str = "file_
     )
 
 
+def inverted_index(lines: DataFrame, column: str = "line", file_col: str = "file_name", line_col: str = "line_no", part_lines: int = 4096) -> DataFrame:
+    """``(word, file_name, n_occurrences, line_nos)``: where every normalised word stands, line numbers ascending.
+
+    The line numbers of a word in a file are gathered in parts of ``part_lines`` lines, on many tasks, and then joined, so a
+    very common word in a very long file is never sorted in one go.
+    """
+    words = lines.select(file_col, line_col, F.explode(normalized_words(F.col(column))).alias("word"))
+    part = F.floor(F.col(line_col) / part_lines).alias("part")
+    parts = words.groupBy("word", file_col, part).agg(F.count("*").alias("n"), F.array_sort(F.collect_set(line_col)).alias("line_nos"))
+    in_order = F.array_sort(F.collect_list(F.struct("part", "line_nos")))
+    joined = parts.groupBy("word", file_col).agg(F.sum("n").alias("n_occurrences"), in_order.alias("parts"))
+    return joined.select("word", file_col, "n_occurrences", F.flatten("parts.line_nos").alias("line_nos"))
+
+
+def word_lines(index: DataFrame, query: str) -> DataFrame:
+    """``(file_name, line_nos)``: the lines that hold every word of a query, from the index."""
+    words = F.array_distinct(normalized_words(F.lit(query)))
+    wanted = [row.word for row in index.sparkSession.range(1).select(F.explode(words).alias("word")).collect()]
+    found = index.filter(F.col("word").isin(wanted)).groupBy("file_name").agg(F.collect_list("line_nos").alias("lists"))
+    common = F.aggregate(F.slice("lists", 2, len(wanted)), F.get("lists", 0), F.array_intersect)
+    return found.filter(F.size("lists") == len(wanted)).select("file_name", common.alias("line_nos")).filter(F.size("line_nos") > 0)
+
+
 def tfidf_top(lines: DataFrame, k: int = 10, column: str = "line", file_col: str = "file_name") -> DataFrame:
     """``(file_name, rank, word, score)``: the k highest tf-idf words of every file.
 
@@ -166,6 +189,11 @@ def word_doc_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return doc_frequency(_lines(spark, data_dir))
 
 
+def word_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every normalised word, the files and lines that hold it."""
+    return inverted_index(_lines(spark, data_dir))
+
+
 def tfidf_top_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten highest tf-idf normalised words of every file."""
     return tfidf_top(_lines(spark, data_dir), k)

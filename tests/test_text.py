@@ -142,3 +142,21 @@ def test_tokenisers_stay_in_generated_code(spark, small_dir):
         plan = df._jdf.queryExecution().executedPlan().toString().lower()
         assert "lambdafunction" not in plan
         assert "python" not in plan
+
+
+def test_inverted_index_equals_a_walk_over_the_lines(spark, small_dir):
+    lines = spark.read.parquet(f"{small_dir}/prose_lines.parquet")
+    index = {(r.word, r.file_name): (r.n_occurrences, r.line_nos) for r in text.inverted_index(lines, part_lines=3).collect()}
+    expected = {}
+    for row in lines.select("file_name", "line_no", text.normalized_words("line").alias("words")).collect():
+        for word in row.words:
+            expected.setdefault((word, row.file_name), []).append(row.line_no)
+    assert index == {key: (len(found), sorted(set(found))) for key, found in expected.items()}
+
+
+def test_search_finds_lines_with_all_words(spark):
+    rows = [("a", 1, "Été one"), ("a", 2, "one, one TWO"), ("a", 9, "two one"), ("b", 1, "one"), ("b", 2, "two"), ("c", 1, None)]
+    index = text.inverted_index(spark.createDataFrame(rows, "file_name string, line_no int, line string"))
+    assert [tuple(r) for r in text.word_lines(index, "Two one!").collect()] == [("a", [2, 9])]
+    assert [tuple(r) for r in text.word_lines(index, "été").collect()] == [("a", [1])]
+    assert text.word_lines(index, "absent one").collect() == []
