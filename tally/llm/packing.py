@@ -8,8 +8,9 @@ to which sequences, so each piece finds its place from its length and its rank a
 
 from __future__ import annotations
 
-import base64
+import json
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -23,9 +24,10 @@ from pyspark.sql import functions as F
 from tally.session import staged
 from tally.sources.files import read_table
 
-# The public split pattern that belongs to the byte-level vocabulary, and its one special token.
+# The public split pattern that belongs to byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPECIAL = {"<|endoftext|>": 50256}
+# The pattern's look-ahead needs stack for every character of a run of white space.
+LONG_SPACE = re.compile(r"\s{10000}")
 PIECES = "piece int, start bigint, length bigint, ids_crc32 bigint, part int, place bigint"
 
 
@@ -35,16 +37,46 @@ def cut(total: int, size: int) -> list[tuple[int, int]]:
     return [(0, first), *((start, size) for start in range(first, total, size))]
 
 
-def _tokenised(batches: Iterator[pa.RecordBatch], vocabulary: bytes, size: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    import tiktoken
+def _byte_of_letter() -> dict[str, int]:
+    """Byte-level vocabularies write a byte as the letter of its number if that is visible, else as the next letter from U+0100."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {chr(byte): byte for byte in visible} | {chr(256 + k): byte for k, byte in enumerate(hidden)}
 
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    encoding = tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
+
+class Encoder:
+    """Token ids of a byte-level vocabulary in the format of the ``tokenizers`` library.
+
+    ``tiktoken`` gives the same ids five times as fast, but fails on very long runs of white space; texts that hold
+    one go to ``tokenizers`` itself.
+    """
+
+    def __init__(self, vocabulary: str):
+        import tiktoken
+
+        parsed, letters = json.loads(vocabulary), _byte_of_letter()
+        special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+        ranks = {bytes(letters[c] for c in token): rank for token, rank in parsed["model"]["vocab"].items() if token not in special}
+        self.fast = tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.vocabulary, self.steady = vocabulary, None
+
+    def encode(self, text: str) -> list[int]:
+        if len(text) < 10_000 or not LONG_SPACE.search(text):
+            return self.fast.encode(text, allowed_special="all")
+        if self.steady is None:
+            from tokenizers import Tokenizer
+
+            self.steady = Tokenizer.from_str(self.vocabulary)
+        return self.steady.encode(text, add_special_tokens=False).ids
+
+
+def _tokenised(batches: Iterator[pa.RecordBatch], vocabulary: str, size: int, end_id: int) -> Iterator[pa.RecordBatch]:
+    encoder = Encoder(vocabulary)
     part, seen = TaskContext.get().partitionId(), Counter()
     for batch in batches:
         rows, row_of = [], []
         for row, text in enumerate(batch.column("text")):
-            ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], dtype="<u4")
+            ids = np.array([*encoder.encode(text.as_py() or ""), end_id], dtype="<u4")
             for piece, (start, length) in enumerate(cut(len(ids), size)):
                 code = zlib.crc32(ids[start : start + length].tobytes())
                 rows.append((piece, start, length, code, part, seen[length]))
@@ -145,18 +177,18 @@ def _placed(batches: Iterator[pa.RecordBatch], plan: np.ndarray) -> Iterator[pa.
 def pack_documents(docs: DataFrame, vocabulary: str, size: int = 1024, end_id: int = 2) -> DataFrame:
     """Tokenise ``text``, end every document with ``end_id`` and pack them into sequences of ``size`` tokens.
 
-    ``vocabulary`` is a file of byte-level BPE ranks, read once by the driver.  Returns a row per piece:
+    ``vocabulary`` is a byte-level BPE tokenizer's JSON file, read once by the driver.  Returns a row per piece:
     ``doc_id``, ``piece``, ``start`` (tokens of the document before it), ``length``, ``ids_crc32`` (of
     the ids as little-endian 32-bit numbers), ``sequence_id`` and ``offset``.  Only longer documents
-    are cut.  A null or empty text is a document of one token.
+    are cut.  A null or empty text is a document of one token.  Ids may be missing or repeated: every row is packed by itself.
     """
     spark = docs.sparkSession
-    with open(vocabulary, "rb") as file:
-        ranks = spark.sparkContext.broadcast(file.read())
+    with open(vocabulary, encoding="utf-8") as file:
+        content = spark.sparkContext.broadcast(file.read())
     id_type = docs.schema["doc_id"].dataType.simpleString()
     pieces = staged(
         docs.select("doc_id", "text").mapInArrow(
-            lambda batches: _tokenised(batches, ranks.value, size, end_id), f"doc_id {id_type}, {PIECES}"
+            lambda batches: _tokenised(batches, content.value, size, end_id), f"doc_id {id_type}, {PIECES}"
         ),
         "pieces",
     )
@@ -178,5 +210,5 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = 1024, end_id: i
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 1024 tokens."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return pack_documents(read_table(spark, data_dir, "documents"), vocabulary)
