@@ -152,8 +152,8 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
     return F.aggregate(steps, first, add, lambda state: state["found"])
 
 
-def with_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """Add ``entities``: the personal data of ``text``, ordered by start and kind.
+def with_personal_data(docs: DataFrame, min_score: float = 0.5, name: str = "entities") -> DataFrame:
+    """Add column ``name``: the personal data of ``text``, ordered by start and kind.
 
     Each has ``start`` and ``end`` in code points (end exclusive), ``kind`` and ``score``.  Kinds without a
     checksum of their own need a context word to reach ``min_score``.  A null text has none.
@@ -168,11 +168,11 @@ def with_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         for rank, kind in enumerate(KINDS)
     ]
     entities = F.filter(F.array_sort(F.concat(*found)), lambda e: e["score"] >= min_score)
-    return docs.withColumn("entities", entities)
+    return docs.withColumn(name, entities)
 
 
-def masked_text() -> Column:
-    """``text`` with every span of ``entities`` replaced by its kind in angle brackets; overlaps merge."""
+def masked_text(name: str = "entities") -> Column:
+    """``text`` with every span of column ``name`` replaced by its kind in angle brackets; overlaps merge."""
 
     def add(state: Column, span: Column) -> Column:
         gap = F.substr("text", state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
@@ -183,7 +183,7 @@ def masked_text() -> Column:
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     rest = lambda state: F.concat(state["text"], F.substr("text", state["at"] + 1))
-    return F.when(F.size("entities") > 0, F.aggregate("entities", start, add, rest)).otherwise(F.col("text"))
+    return F.when(F.size(name) > 0, F.aggregate(name, start, add, rest)).otherwise(F.col("text"))
 
 
 def personal_data_documents(spark: SparkSession, data_dir: str) -> DataFrame:
