@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.ratings import epoch_day, epoch_ts, is_valid, reject_reason
+from tally.operators import journal
 from tally.operators.counting import top_k, value_histogram
 from tally.operators.dedupe import latest_per_key
-from tally.operators.merge import read_current, upsert
+from tally.operators.journal import merge_units
 from tally.operators.sessions import gap_sessions
 from tally.operators.sketches import approx_distinct, approx_median
 from tally.session import work_path
@@ -28,6 +29,8 @@ from tally.sources.files import read_csv_inferred, read_table
 RATINGS = "movie_ratings"
 MOVIES = "movies"
 CURRENT_SCHEMA = "user_id long, movie_id long, rating double, rated_epoch long"
+PAIR = ["user_id", "movie_id"]
+LATEST = ["rated_epoch", "rating"]
 SESSION_GAP_SECONDS = 1800
 
 
@@ -115,34 +118,18 @@ def ratings_latest_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_ratings(_ratings(spark, data_dir)).select(*[c.split()[0] for c in CURRENT_SCHEMA.split(",")])
 
 
-def merge_daily(spark: SparkSession, ratings: DataFrame, target: str, days_per_commit: int | None = None) -> DataFrame:
-    """Upsert valid ratings into ``target`` by UTC day of ``rated_epoch``, oldest day first.
+def merge_daily(spark: SparkSession, ratings: DataFrame, target: str) -> DataFrame:
+    """Merge valid ratings into ``target`` one UTC day of ``rated_epoch`` after another, oldest first; return the current ratings.
 
-    Days already merged are skipped, so a stopped run resumes at the next day
-    and re-running a day changes nothing.  ``days_per_commit`` bounds how many
-    pending days go into one snapshot; None merges all pending days at once,
-    which gives the same table as merging them one at a time.
+    Days already merged are skipped, so a stopped run resumes at the next day and re-running a day changes nothing.
     """
-    rows = valid_ratings(ratings).withColumn("_day", epoch_day().cast("string"))
-    days = [r[0] for r in rows.select("_day").distinct().orderBy("_day").collect()]
-    step = days_per_commit or max(len(days), 1)
-    for i in range(0, len(days), step):
-        chunk = days[i : i + step]
-        upsert(
-            spark,
-            target,
-            rows,
-            chunk,
-            ["user_id", "movie_id"],
-            ["rated_epoch", "rating"],
-            CURRENT_SCHEMA,
-            unit_col="_day",
-        )
-    return read_current(spark, target, CURRENT_SCHEMA)
+    rows = valid_ratings(ratings).select("user_id", "movie_id", "rating", "rated_epoch", epoch_day().alias("day"))
+    merge_units(spark, target, rows, "day", PAIR, LATEST)
+    return journal.read_current(spark, target, CURRENT_SCHEMA, PAIR, LATEST)
 
 
 def ratings_upsert_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Current ratings kept as a day-by-day upsert target."""
+    """Current ratings kept by merging the export day by day."""
     return merge_daily(spark, _ratings(spark, data_dir), target or work_path(spark, "ratings_current"))
 
 

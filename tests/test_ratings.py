@@ -1,5 +1,10 @@
 import random
 
+import pytest
+
+from tally.functions.ratings import epoch_day
+from tally.operators import journal
+from tally.operators.journal import merged_units
 from tally.operators.sessions import gap_sessions
 from tally.plans import ratings
 
@@ -35,18 +40,18 @@ def test_latest_per_pair(spark):
     assert got == {(1, 1): (4.0, 200), (0, 1): (1.0, 5)}
 
 
-def test_upsert_is_idempotent_and_resumable(spark, scratch):
-    rows = [(1, 1, 3.0, 86_400 * 3), (1, 1, 4.0, 86_400 * 5), (2, 1, 2.0, 86_400 * 5 + 10), (1, 1, 1.0, 86_400 * 4)]
+def _current(df):
+    return sorted((r.user_id, r.movie_id, r.rating, r.rated_epoch) for r in df.collect())
+
+
+def test_days_are_merged_once(spark, scratch):
+    rows = [(1, 1, 3.0, 86_400 * 3), (1, 1, 4.0, 86_400 * 5), (2, 1, 2.0, 86_400 * 5 + 10), (1, 1, 1.0, 86_400 * 4), (3, 1, None, 5)]
     df = _df(spark, rows)
     target = f"{scratch}/current"
-    first = ratings.merge_daily(spark, df, target, days_per_commit=1)
-    again = ratings.merge_daily(spark, df, target, days_per_commit=1)
-    want = {(r.user_id, r.movie_id): (r.rating, r.rated_epoch) for r in ratings.latest_ratings(df).collect()}
-    for result in (first, again):
-        assert {(r.user_id, r.movie_id): (r.rating, r.rated_epoch) for r in result.collect()} == want
-    from tally.operators.merge import current_version
-
-    assert current_version(spark, target) == 3
+    assert _current(ratings.merge_daily(spark, df.limit(0), target)) == []
+    for _ in range(2):
+        assert _current(ratings.merge_daily(spark, df, target)) == _current(ratings.latest_ratings(df))
+        assert merged_units(spark, target) == ["1970-01-04", "1970-01-05", "1970-01-06"]
 
 
 def _brute_sessions(rows, gap):
@@ -103,18 +108,21 @@ def test_catalog_clean(spark):
     }
 
 
-def test_upsert_resumes_at_the_next_day(spark, scratch, small_dir):
-    from pyspark.sql import functions as F
-
-    from tally.operators.merge import current_version, merged_units
-
-    all_rows = spark.read.parquet(f"{small_dir}/movie_ratings.parquet")
-    first_days = all_rows.filter(F.col("rated_epoch") < 1_600_000_000)
-    target = f"{scratch}/current"
-    ratings.merge_daily(spark, first_days, target)
-    done_before = merged_units(spark, target)
-    result = ratings.merge_daily(spark, all_rows, target)
-    assert current_version(spark, target) == 2
-    assert done_before < merged_units(spark, target)
-    want = sorted(tuple(r) for r in ratings.latest_ratings(all_rows).select("user_id", "movie_id", "rating", "rated_epoch").collect())
-    assert sorted(tuple(r) for r in result.collect()) == want
+def test_a_stopped_merge_resumes_at_the_next_day(spark, scratch, small_dir, monkeypatch):
+    rows = spark.read.parquet(f"{small_dir}/movie_ratings.parquet")
+    target, marked, set_mark = f"{scratch}/current", [], journal.set_mark
+
+    def stop_after_50(fs, mark):
+        if len(marked) == 50:
+            raise KeyboardInterrupt
+        marked.append(mark.getName().partition("@")[0])
+        set_mark(fs, mark)
+
+    monkeypatch.setattr(journal, "set_mark", stop_after_50)
+    with pytest.raises(KeyboardInterrupt):
+        ratings.merge_daily(spark, rows, target)
+    days = [str(r.day) for r in ratings.valid_ratings(rows).select(epoch_day().alias("day")).distinct().orderBy("day").collect()]
+    assert merged_units(spark, target) == marked == days[:50]
+    monkeypatch.setattr(journal, "set_mark", set_mark)
+    assert _current(ratings.merge_daily(spark, rows, target)) == _current(ratings.latest_ratings(rows))
+    assert merged_units(spark, target) == days
