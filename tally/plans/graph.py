@@ -23,6 +23,7 @@ from tally.operators.graph import (
     triangle_counts,
     undirected_edges,
 )
+from tally.operators.links import link_suggestions
 from tally.sources.files import read_table
 
 GRAPH = "hero_graph"
@@ -132,6 +133,11 @@ def hero_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return triangle_counts(undirected_edges(_adjacency(spark, data_dir)))
 
 
+def hero_link_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per character, the ten others it never appeared with but shares the most telling neighbours with."""
+    return link_suggestions(undirected_edges(_adjacency(spark, data_dir)), k)
+
+
 def hero_name_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id of the graph or the name list: ``(node_id, in_graph, n_names)``."""
     in_graph = graph_nodes(_adjacency(spark, data_dir)).withColumn("in_graph", F.lit(True))
