@@ -23,6 +23,9 @@ from tally.functions.feed import (
     DEFAULT_BOX,
     DEFAULT_LANG,
     DEFAULT_TRACK,
+    MALFORMED,
+    MISSING_TEXT,
+    NON_STRING_TEXT,
     OK,
     created_at,
     in_box,
@@ -323,6 +326,44 @@ def feed_apply_deletes(
     return table.select("id", "text")
 
 
+def health_by_hour(feed: DataFrame) -> DataFrame:
+    """One row per clock hour from the first line to the last, hours without a line too; the columns are described in
+    :func:`feed_health_hourly`.
+    """
+    v = F.col("_v")
+    hour = F.floor(F.unix_seconds("received_at") / 3600).alias("hour")
+    lines = classify(feed).select("received_at", "line", "reason", integer_field(v, "$.id").alias("id"), created_at(v).alias("created_at"))
+    lines = staged(lines, "feed-lines")
+    reasons = [F.count_if(F.col("reason") == reason).alias(f"n_{reason}") for reason in (OK, MALFORMED, MISSING_TEXT, NON_STRING_TEXT)]
+    posts = lines.filter((F.col("reason") == OK) & F.col("id").isNotNull())
+    received = lines.groupBy(hour).agg(
+        F.count("*").alias("n_lines"), *reasons, F.count_if(F.col("line") == "").alias("n_empty"),
+        F.count_if((F.col("reason") == OK) & F.col("id").isNotNull()).alias("n_posts"),
+    )
+    first = earliest_per_key(posts, ["id"], ["received_at", "line"], ["received_at", "created_at"])
+    delay = (F.unix_micros("received_at") - F.unix_micros("created_at")) / 1_000_000
+    kept = first.groupBy(hour).agg(F.count("*").alias("n_kept"), F.avg(delay).alias("mean_delay_seconds"))
+    received = staged(received, "feed-hours")
+    ends = received.agg(F.min("hour"), F.max("hour")).first()
+    hours = feed.sparkSession.range(*((ends[0], ends[1] + 1) if ends[0] is not None else (0, 0))).withColumnRenamed("id", "hour")
+    joined = hours.join(received, "hour", "left").join(kept, "hour", "left")
+    zero = lambda name: F.coalesce(name, F.lit(0))
+    counts = [name for name in received.columns if name.startswith("n_") and name != "n_posts"]
+    return joined.select(
+        F.timestamp_seconds(F.col("hour") * 3600).alias("hour"), *[zero(name).alias(name) for name in counts],
+        (zero("n_posts") - zero("n_kept")).alias("n_redelivered"), "mean_delay_seconds",
+    )
+
+
+def feed_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health of the feed per hour of arrival, to spot outages and changes of format.
+
+    Lines in all, per reject reason and empty ones; posts delivered again; and the mean delay in seconds between
+    writing and first delivery of a post.
+    """
+    return health_by_hour(_feed(spark, data_dir))
+
+
 def feed_user_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per author with first and last post time, over the deduplicated posts table."""
     posts = posts_table(_feed(spark, data_dir)).filter(F.col("user_id").isNotNull())

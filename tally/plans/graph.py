@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.operators.closeness import mean_distances
 from tally.operators.counting import top_k
 from tally.operators.graph import (
     bfs_hops,
@@ -138,6 +139,11 @@ def hero_link_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     return link_suggestions(undirected_edges(_adjacency(spark, data_dir)), k)
 
 
+def hero_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean steps from every character to all others it can reach, within ten percent; the smallest is the centre."""
+    return mean_distances(undirected_edges(_adjacency(spark, data_dir)))
+
+
 def hero_name_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id of the graph or the name list: ``(node_id, in_graph, n_names)``."""
     in_graph = graph_nodes(_adjacency(spark, data_dir)).withColumn("in_graph", F.lit(True))

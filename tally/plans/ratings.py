@@ -261,7 +261,11 @@ def approx_median_rating_per_movie(spark: SparkSession, data_dir: str) -> DataFr
 
 def movie_catalog_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles with the trailing ``(YYYY)`` or ``(YYYY-YYYY)`` split out as ``year``; genres as an array."""
-    movies = _movies(spark, data_dir)
+    return clean_catalog(_movies(spark, data_dir))
+
+
+def clean_catalog(movies: DataFrame) -> DataFrame:
+    """``(movie_id, title, year, genres)`` of a catalog, one row per row."""
     t = F.trim(F.col("title"))
     pattern = r"^(.*?)\(([0-9]{4})(?:-[0-9]{4})?\)$"
     has_year = t.rlike(pattern)
