@@ -2,6 +2,7 @@
 
 Everything is a column expression, so the whole scan stays in the JVM.  Patterns use possessive
 repeats and start only where a run starts, so their time grows with the text, not its square.
+Positions and context of many matches are running totals over arrays, in n log n steps for n matches.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from tally.sources.files import read_table
 
 CONTEXT_CHARS = 40
 ENTITY = "struct<start:int,rank:int,end:int,kind:string,score:double>"
-STEP = "struct<gap:int,before:string,after:string,match:string>"
+BLOCK_CHARS = 1024
 
 
 # Characters of an account number by country, with country code and check digits.
@@ -102,8 +103,25 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 CONTEXT_BONUS = 0.3
 
 
-def _spans(text: Column, rank: int, kind: Kind) -> Column:
-    """Confirmed spans of one kind; positions are summed from the pieces between matches.
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array under an associative ``add``.
+
+    Every pass adds the total that ends 1, 2, 4, ... places before, so n values take n log n steps and no array grows.
+    """
+    widths = F.array(*(F.lit(1 << k) for k in range(31)))
+    widen = lambda totals, width: F.transform(
+        totals, lambda own, i: F.when(i >= width, add(F.get(totals, i - width), own)).otherwise(own)
+    )
+    return _bound(values, lambda v: F.aggregate(F.filter(widths, lambda width: width < F.size(v)), v, widen))
+
+
+def _located(text: Column, matches: Column, rank: int, kind: Kind) -> Column:
+    """Confirmed spans of the matches of one kind; positions are summed from the pieces between them.
 
     Context words may stand on either side, up to ``CONTEXT_CHARS`` away.  Matches and short pieces without letters
     add nothing to that distance, so the words around a list count for every number in it.
@@ -113,43 +131,41 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
     def step(piece: Column, match: Column) -> Column:
         blank = (F.length(piece) < chars) & ~piece.rlike(r"\p{L}")
         side = lambda part: F.when(blank, "").otherwise(F.concat(F.lower(part), F.lit(" ")))
+        taken = F.lit(kind.taken) if kind.taken else F.coalesce(F.length(match), F.lit(0))
         return F.struct(
-            F.length(piece).alias("gap"), side(F.right(piece, chars)).alias("before"),
-            side(F.left(piece, chars)).alias("after"), match.alias("match"),
+            (F.length(piece) + taken).alias("at"), side(F.right(piece, chars)).alias("before"),
+            side(F.left(piece, chars)).alias("after"), taken.alias("taken"), match.alias("match"),
         )
 
-    def look_ahead(state: Column, step: Column) -> Column:
-        """From the last step to the first, replace ``after`` by the words that follow the match."""
-        return F.struct(
-            F.left(F.concat(step["after"], state["after"]), chars).alias("after"),
-            F.concat(F.array(step.withField("after", state["after"])), state["steps"]).alias("steps"),
-        )
+    def follow(earlier: Column, own: Column) -> Column:
+        before = F.right(F.concat(earlier["before"], own["before"]), chars)
+        return own.withField("at", earlier["at"] + own["at"]).withField("before", before)
 
-    def add(state: Column, step: Column) -> Column:
-        start = state["at"] + step["gap"]
-        end = start + F.coalesce(F.length(step["match"]), F.lit(0))
-        before = F.right(F.concat(state["before"], step["before"]), chars)
-        near = before.rlike(kind.context) | step["after"].rlike(kind.context)
-        score = F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
-        span = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"),
-            F.least(score, F.lit(1.0)).alias("score"),
-        )
-        kept = F.when(step["match"].isNotNull() & kind.valid(step["match"]), F.concat(state["found"], F.array(span)))
-        at = start + kind.taken if kind.taken else end
-        return F.struct(at.alias("at"), before.alias("before"), F.coalesce(kept, state["found"]).alias("found"))
-
-    steps = F.zip_with(
-        F.split(text, kind.pattern, -1),
-        F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.taken else 0)),
-        step,
-    )
-    last = F.struct(F.lit("").alias("after"), F.array().cast(f"array<{STEP}>").alias("steps"))
-    steps = F.aggregate(F.reverse(steps), last, look_ahead, lambda state: state["steps"])
-    first = F.struct(
-        F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(f"array<{ENTITY}>").alias("found")
-    )
-    return F.aggregate(steps, first, add, lambda state: state["found"])
+    def precede(later: Column, own: Column) -> Column:
+        return own.withField("after", F.left(F.concat(own["after"], later["after"]), chars))
+
+    def spans(steps: Column) -> Column:
+        def span(step: Column, i: Column) -> Column:
+            start = step["at"] - step["taken"]
+            near = step["before"].rlike(kind.context) | F.get(steps, i + 1)["after"].rlike(kind.context)
+            score = F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
+            found = F.struct(
+                start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(step["match"])).alias("end"),
+                F.lit(kind.name).alias("kind"), F.least(score, F.lit(1.0)).alias("score"),
+            )
+            return F.when(step["match"].isNotNull() & kind.valid(step["match"]), found)
+
+        return F.filter(F.transform(steps, span), lambda found: found.isNotNull())
+
+    steps = _running(F.zip_with(F.split(text, kind.pattern, -1), matches, step), follow)
+    return _bound(F.reverse(_running(F.reverse(steps), precede)), spans)
+
+
+def _spans(text: Column, rank: int, kind: Kind) -> Column:
+    """Confirmed spans of one kind; only texts with a match are cut into pieces."""
+    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.taken else 0))
+    located = lambda found: F.when(F.size(found) > 0, _located(text, found, rank, kind))
+    return F.coalesce(_bound(matches, located), F.array()).cast(f"array<{ENTITY}>")
 
 
 def with_personal_data(docs: DataFrame, min_score: float = 0.5, name: str = "entities") -> DataFrame:
@@ -172,18 +188,30 @@ def with_personal_data(docs: DataFrame, min_score: float = 0.5, name: str = "ent
 
 
 def masked_text(name: str = "entities") -> Column:
-    """``text`` with every span of column ``name`` replaced by its kind in angle brackets; overlaps merge."""
+    """``text`` with every span of column ``name`` replaced by its kind in angle brackets; overlaps merge.
 
-    def add(state: Column, span: Column) -> Column:
-        gap = F.substr("text", state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        label = F.when(span["start"] >= state["at"], F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))).otherwise("")
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["text"], gap, label).alias("text")
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    rest = lambda state: F.concat(state["text"], F.substr("text", state["at"] + 1))
-    return F.when(F.size(name) > 0, F.aggregate(name, start, add, rest)).otherwise(F.col("text"))
+    The text is cut into blocks first, since finding a position takes time that grows with all characters before it.
+    """
+    size = F.lit(BLOCK_CHARS)
+
+    def part(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / size).cast("int")
+        around = F.slice(blocks, first + 1, F.floor(end / size).cast("int") - first + 1)
+        return F.substr(F.array_join(around, ""), start - first * size + 1, end - start)
+
+    def masked(blocks: Column, ends: Column) -> Column:
+        def replaced(span: Column, i: Column) -> Column:
+            done = F.when(i > 0, F.get(ends, i - 1)).otherwise(0)
+            label = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+            return F.when(span["start"] >= done, F.concat(part(blocks, done, span["start"]), label)).otherwise("")
+
+        rest = part(blocks, F.element_at(ends, -1), F.length("text"))
+        return F.concat(F.array_join(F.transform(name, replaced), ""), rest)
+
+    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))
+    ends = _running(F.transform(name, lambda span: span["end"]), lambda a, b: F.greatest(a, b))
+    whole = _bound(blocks, lambda blocks: _bound(ends, lambda ends: masked(blocks, ends)))
+    return F.when(F.size(name) > 0, whole).otherwise(F.col("text"))
 
 
 def personal_data_documents(spark: SparkSession, data_dir: str) -> DataFrame:

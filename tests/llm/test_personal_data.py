@@ -63,3 +63,17 @@ def test_context_counts_on_both_sides_and_for_whole_lists(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     found = {r.doc_id: [texts[r.doc_id][e.start : e.end] for e in r.entities] for r in with_personal_data(docs).collect()}
     assert found == {0: ["123-45-6789", "234-56-7890"], 1: many[:1], 2: ["123-45-6789", "234-56-7890"], 3: many, 4: many, 5: []}
+
+
+def test_many_matches_in_one_text(spark):
+    # Made up for the test.  Every kind of gap: none, blank, wide and without ASCII.
+    pieces = [f"{'é😀 ' * (k % 7)}a{k}@b.cd{', ' * (k % 3 + 1)}10.0.0.{k % 300} {'x' * (k % 50)}" for k in range(30_000)]
+    text = "".join(pieces)
+    docs = spark.createDataFrame([(text,)], "text string")
+    row = with_personal_data(docs).select("entities", masked_text().alias("masked")).first()
+    assert [(e.start, e.rank, e.end) for e in row.entities] == _plain(text)
+    parts, at = [], 0
+    for e in row.entities:
+        parts += [text[at : e.start], f"<{e.kind.upper()}>"]
+        at = e.end
+    assert row.masked == "".join(parts) + text[at:]
