@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators.closeness import mean_distances
+from tally.operators.communities import communities
 from tally.operators.counting import top_k
 from tally.operators.graph import (
     bfs_hops,
@@ -144,6 +145,12 @@ def hero_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_distances(undirected_edges(_adjacency(spark, data_dir)))
 
 
+def hero_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of characters that appear together more than chance would have it, named by their smallest id."""
+    adjacency = _adjacency(spark, data_dir)
+    return communities(graph_nodes(adjacency), undirected_edges(adjacency))
+
+
 def hero_name_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id of the graph or the name list: ``(node_id, in_graph, n_names)``."""
     in_graph = graph_nodes(_adjacency(spark, data_dir)).withColumn("in_graph", F.lit(True))
