@@ -1,69 +1,75 @@
 """Split documents into shards of near equal bytes with a k-d tree over their metadata.
 
 Every node splits at the weighted median along its widest dimension.  Medians come from distributed
-histograms, refined inside the middle bin until the halves are close to equal, so the driver sees a few
-thousand sums per node at most.  Hashes of text and id break ties: copies stay together unless a cut
-runs through their group.
+histograms, refined inside the middle bin until the halves are close to equal; the driver keeps one cut
+per node.  Equal texts take one place in the tree, so copies stay together unless they hold so much of
+a node that a cut must run through them; then hashes of their ids part them.
 """
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.session import staged
 from tally.sources.files import read_table
 
-BITS, STEP_BITS = 60, 12
-TOLERANCE = 0.001
+BITS, STEP_BITS, TEXT_BITS, ID_BITS = 60, 12, 20, 24
+TOLERANCE, COPIES_TOLERANCE = 0.001, 0.01
+DIMENSIONS = ("by_source", "by_lang", "by_length")
 
 
-class Split(NamedTuple):
-    """Rows of ``node`` whose key along ``dimension`` is ``cut`` or more go to its second child."""
+class Node(NamedTuple):
+    """A node to split along ``dimension``, where its keys run from ``low`` to ``high``."""
 
-    node: int
     dimension: str
-    cut: int
+    size: int
+    low: int
+    high: int
 
 
-def _node(splits: list[Split]) -> Column:
-    """The node of every row, numbered as in a heap: the root is 1, its children 2 and 3."""
-    by_node = {s.node: s for s in splits}
+def _large_nodes(rows: DataFrame, target: float) -> dict[int, Node]:
+    """Nodes above the target, with their widest dimension; rows that are equal throughout can't be parted."""
+    ends = [f(d).alias(f"{name}_{d}") for d in DIMENSIONS for name, f in (("low", F.min), ("high", F.max))]
+    sizes = rows.groupBy("node").agg(F.sum("size").alias("size"), *ends).filter(F.col("size") > target)
+    place = lambda key: key >> (TEXT_BITS + ID_BITS)
+    large = {}
+    for n in sizes.collect():
+        widest = max(DIMENSIONS, key=lambda d: place(n[f"high_{d}"]) - place(n[f"low_{d}"]))
+        if n[f"low_{widest}"] < n[f"high_{widest}"]:
+            large[n.node] = Node(widest, n["size"], n[f"low_{widest}"], n[f"high_{widest}"])
+    return large
 
-    def below(node: int) -> Column:
-        if node not in by_node:
-            return F.lit(node)
-        _, dimension, cut = by_node[node]
-        return F.when(F.col(dimension) >= cut, below(2 * node + 1)).otherwise(below(2 * node))
 
-    return below(1)
+def _with_nodes(rows: DataFrame, values: list[tuple], schema: str, how: str) -> DataFrame:
+    """Rows with values of their node and their ``key`` along its dimension; there is one value row per node, so it is broadcast."""
+    known = rows.sparkSession.createDataFrame(values, f"node bigint, dimension string, {schema}")
+    key = F.coalesce(*(F.when(F.col("dimension") == d, F.col(d)) for d in DIMENSIONS))
+    return rows.join(F.broadcast(known), "node", how).withColumn("key", key)
 
 
-def _medians(rows: DataFrame, widest: dict[int, str], total: dict[int, int]) -> dict[int, int]:
+def _medians(rows: DataFrame, nodes: dict[int, Node]) -> dict[int, int]:
     """For every node, the key at which the sizes of its rows are halved, up to a tolerance."""
-    key = reduce(lambda c, n: c.when(F.col("node") == n, F.col(widest[n])), widest, F.when(F.lit(False), 0))
-    keyed = rows.select("node", "size", key.alias("key"))
-    low, below, cuts = dict.fromkeys(widest, 0), dict.fromkeys(widest, 0), {}
+    open_bins, cuts = dict.fromkeys(nodes, (0, 0)), {}
     for shift in range(BITS - STEP_BITS, -1, -STEP_BITS):
-        todo = [n for n in widest if n not in cuts]
-        if not todo:
+        if not open_bins:
             break
         above = shift + STEP_BITS
-        inside = [(F.col("node") == n) & (F.shiftright("key", above) == low[n] >> above) for n in todo]
-        sums = keyed.filter(reduce(Column.__or__, inside)).groupBy("node", F.shiftright("key", shift).alias("bin"))
-        bins = sorted(sums.agg(F.sum("size").alias("size")).collect())
-        for n in todo:
-            for _, place, size in (b for b in bins if b.node == n):
-                low[n] = place << shift
-                if 2 * (below[n] + size) >= total[n]:
-                    if size <= TOLERANCE * total[n] or not shift:
-                        nearer = abs(2 * (below[n] + size) - total[n]) < abs(2 * below[n] - total[n])
-                        cuts[n] = (place + nearer) << shift
-                    break
-                below[n] += size
+        values = [(n, nodes[n].dimension, nodes[n].size, start >> above, below) for n, (start, below) in open_bins.items()]
+        inside = _with_nodes(rows, values, "total bigint, start bigint, below bigint", "inner").filter(F.shiftright("key", above) == F.col("start"))
+        bins = inside.groupBy("node", "total", "below", F.shiftright("key", shift).alias("bin")).agg(F.sum("size").alias("size"))
+        upto = F.col("below") + F.sum("size").over(Window.partitionBy("node").orderBy("bin"))
+        middle = bins.withColumn("upto", upto).filter("2 * upto >= total").groupBy("node").agg(F.min(F.struct("bin", "size", "upto")).alias("bin"))
+        for n, (place, size, upto) in middle.collect():
+            total = nodes[n].size
+            if size <= (COPIES_TOLERANCE if shift == ID_BITS else TOLERANCE) * total or not shift:
+                nearer = abs(2 * upto - total) < abs(2 * (upto - size) - total)
+                cuts[n] = min(max((place + nearer) << shift, nodes[n].low + 1), nodes[n].high)
+                del open_bins[n]
+            else:
+                open_bins[n] = (place << shift, upto - size)
     return cuts
 
 
@@ -84,45 +90,55 @@ def _slots(rows: DataFrame) -> DataFrame:
     )
 
 
-def shard_documents(docs: DataFrame, target_bytes: int | None = None, depth: int = 4) -> DataFrame:
-    """Deal documents into at most ``2 ** depth`` shards of near equal bytes.
-
-    Nodes split until they hold ``target_bytes`` or less (by default one and a half times an even share).  The dimensions are ``source``, ``lang`` and text length.  Returns
-    ``doc_id``, ``size`` (UTF-8 bytes plus 1; null counts as empty), ``text_crc32``, ``shard`` and ``slot`` (from 0
-    in every shard), one row per row of ``docs``.
-    """
+def _placed(docs: DataFrame) -> DataFrame:
+    """Size, checksum and keys of every document; equal texts share the smallest source and language among them."""
     text = F.coalesce("text", F.lit(""))
-    size = (F.octet_length(text) + 1).cast("bigint")
-    tie = F.shiftleft(F.xxhash64(text).bitwiseAND(F.lit((1 << 20) - 1)), 24) + F.xxhash64("doc_id").bitwiseAND(F.lit((1 << 24) - 1))
-    spread = {
-        "by_source": F.crc32(F.coalesce("source", F.lit(""))) % 65536,
-        "by_lang": F.crc32(F.coalesce("lang", F.lit(""))) % 65536,
-        "by_length": F.least(F.log2(size) * 1638, F.lit(65535)).cast("bigint"),
-    }
     rows = staged(
         docs.select(
-            "doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"),
-            *((F.shiftleft(value.cast("bigint"), 44) + tie).alias(name) for name, value in spread.items()),
+            "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
+            F.xxhash64(text).alias("text_hash"), F.coalesce("source", F.lit("")).alias("source"), F.coalesce("lang", F.lit("")).alias("lang"),
         ),
         "sizes",
     )
-    whole = rows.agg(F.sum("size")).first()[0] or 0
-    target = target_bytes or 1.5 * whole / 2**depth
-    splits: list[Split] = []
-    for level in range(depth):
-        placed = rows.withColumn("node", _node(splits)).filter(F.col("node") >= 2**level)
-        extent = [(F.shiftright(F.max(d), 44) - F.shiftright(F.min(d), 44)).alias(d) for d in spread]
-        nodes = [n for n in placed.groupBy("node").agg(F.sum("size").alias("size"), *extent).collect() if n["size"] > target]
+    copies = rows.groupBy("text_hash").agg(F.count("*").alias("n"), F.min("source").alias("one_source"), F.min("lang").alias("one_lang"))
+    copies = staged(copies.filter("n > 1").drop("n"), "copies")
+    hashed = lambda value, bits: value.bitwiseAND(F.lit((1 << bits) - 1))
+    tie = F.shiftleft(hashed(F.col("text_hash"), TEXT_BITS), ID_BITS) + hashed(F.xxhash64("doc_id"), ID_BITS)
+    places = (
+        F.crc32(F.coalesce("one_source", "source")) % 65536,
+        F.crc32(F.coalesce("one_lang", "lang")) % 65536,
+        F.least(F.log2("size") * 1638, F.lit(65535)),
+    )
+    keys = (
+        (F.shiftleft(place.cast("bigint"), TEXT_BITS + ID_BITS) + tie).alias(name) for name, place in zip(DIMENSIONS, places)
+    )
+    return staged(
+        rows.join(copies, "text_hash", "left").select("doc_id", "size", "text_crc32", *keys, F.lit(1).cast("bigint").alias("node")), "keys"
+    )
+
+
+def shard_documents(docs: DataFrame, target_bytes: int | None = None, depth: int = 4) -> DataFrame:
+    """Deal documents into shards of near equal bytes.
+
+    With ``target_bytes``, shards split until each holds that or less, or nothing but copies of one row.  Without it
+    there are at most ``2 ** depth`` shards.  The dimensions are ``source``, ``lang`` and text length.  Returns
+    ``doc_id``, ``size`` (UTF-8 bytes plus 1; null counts as empty), ``text_crc32``, ``shard`` and ``slot`` (from 0
+    in every shard), one row per row of ``docs``; repeated rows each have a slot.
+    """
+    rows = _placed(docs)
+    target = target_bytes or 1.5 * (rows.agg(F.sum("size")).first()[0] or 0) / 2**depth
+    level = 0
+    while target_bytes or level < depth:
+        nodes = _large_nodes(rows, target)
         if not nodes:
             break
-        widest = {n.node: max(spread, key=lambda d: n[d]) for n in nodes}
-        cuts = _medians(placed, widest, {n.node: n["size"] for n in nodes})
-        splits += [Split(n, widest[n], cut) for n, cut in cuts.items()]
-    inner = {s.node for s in splits}
-    leaves = sorted({c for s in splits for c in (2 * s.node, 2 * s.node + 1)} - inner) or [1]
-    number = reduce(lambda c, k: c.when(F.col("node") == leaves[k], k), range(len(leaves)), F.when(F.lit(False), 0))
-    placed = rows.withColumn("node", _node(splits)).withColumn("shard", number.cast("int"))
-    return _slots(placed.select("doc_id", "size", "text_crc32", "shard"))
+        cuts = [(n, nodes[n].dimension, cut) for n, cut in _medians(rows, nodes).items()]
+        child = F.when(F.col("cut").isNull(), F.col("node")).otherwise(2 * F.col("node") + (F.col("key") >= F.col("cut")).cast("int"))
+        rows = staged(_with_nodes(rows, cuts, "cut bigint", "left").withColumn("node", child).drop("dimension", "cut", "key"), "nodes")
+        level += 1
+    leaves = sorted(n.node for n in rows.select("node").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(zip(leaves, range(len(leaves)))), "node bigint, shard int")
+    return _slots(rows.join(F.broadcast(numbers), "node").select("doc_id", "size", "text_crc32", "shard"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

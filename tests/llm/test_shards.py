@@ -30,3 +30,25 @@ def test_tiny_tables(spark):
     assert shard_documents(spark.createDataFrame([], schema)).count() == 0
     got = shard_documents(spark.createDataFrame([(None, None, None, None), (1, "a", None, "s")], schema)).collect()
     assert len(got) == 2 and all(0 <= r.shard < 16 for r in got)
+
+
+def test_every_shard_meets_the_target_and_copies_stay_together(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet")).select("doc_id", "text", "lang", "source")
+    again = docs.select(F.col("doc_id") + 10**6, "text", F.lit("xx"), F.concat(F.lit("other-"), "source")).toDF(*docs.columns)
+    rows = shard_documents(docs.union(again)).collect()
+    shards = defaultdict(set)
+    for r in rows:
+        shards[r.text_crc32, r.size].add(r.shard)
+    assert len({r.shard for r in rows}) == 16
+    assert sum(len(s) > 1 for s in shards.values()) <= 15
+
+    target, held = 5000, defaultdict(list)
+    for r in shard_documents(docs, target_bytes=target).collect():
+        held[r.shard].append(r.size)
+    assert sorted(held) == list(range(len(held))) and len(held) > 16
+    assert all(sum(sizes) <= target or len(sizes) == 1 for sizes in held.values())
+
+
+def test_equal_rows_above_the_target(spark):
+    docs = spark.createDataFrame([(1, "same text", "en", "s")] * 20 + [(2, "b", "en", "s")], "doc_id bigint, text string, lang string, source string")
+    assert sorted(r.slot for r in shard_documents(docs, target_bytes=30).collect() if r.doc_id == 1) == list(range(20))
