@@ -25,13 +25,23 @@ BLOCK_ITEM_BYTES = 8 << 20
 
 
 class Items(NamedTuple):
-    """A block of benchmark items: ids, windows of each for tiling, and all seeds with their items."""
+    """A block of benchmark items: ids, windows of each for tiling, and all seeds with their items.
+
+    The windows are also there sorted, with the place of each among the words of all items.
+    """
 
     ids: np.ndarray
     words: np.ndarray
     tiles: list[np.ndarray]
     seeds: np.ndarray
     seed_item: np.ndarray
+    windows: np.ndarray
+    window_place: np.ndarray
+
+
+def _ranges(low: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """All places of ranges given by their starts and lengths."""
+    return np.arange(number.sum()) + np.repeat(low - np.cumsum(number) + number, number)
 
 
 def index_items(ids: list[int], texts: list[str]) -> Items:
@@ -46,8 +56,11 @@ def index_items(ids: list[int], texts: list[str]) -> Items:
         owners.append(owner + first)
         counts.append(np.bincount(words.text, minlength=n))
     seeds, owners = np.concatenate(seeds), np.concatenate(owners)
-    order = np.argsort(seeds, kind="stable")
-    return Items(np.array(ids, np.int64), np.concatenate(counts), tiles, seeds[order], owners[order])
+    order, words = np.argsort(seeds, kind="stable"), np.concatenate(counts)
+    windows = np.concatenate(tiles)
+    places = _ranges(np.cumsum(words) - words, np.array([len(t) for t in tiles]))
+    by_hash = np.argsort(windows, kind="stable")
+    return Items(np.array(ids, np.int64), words, tiles, seeds[order], owners[order], windows[by_hash], places[by_hash])
 
 
 def tiled_words(item: np.ndarray, text: np.ndarray, least: int = TILE_WORDS) -> int:
@@ -59,7 +72,7 @@ def tiled_words(item: np.ndarray, text: np.ndarray, least: int = TILE_WORDS) ->
     low = np.searchsorted(text[order], item, side="left")
     number = np.searchsorted(text[order], item, side="right") - low
     at_item = np.repeat(np.arange(len(item)), number)
-    at_text = order[np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number) + np.repeat(low, number)]
+    at_text = order[_ranges(low, number)]
     diagonal = at_text - at_item
     runs = np.lexsort((at_item, diagonal))
     at_item, at_text, diagonal = at_item[runs], at_text[runs], diagonal[runs]
@@ -85,6 +98,29 @@ def tiled_words(item: np.ndarray, text: np.ndarray, least: int = TILE_WORDS) ->
     return marked
 
 
+def _best_item(items: Items, candidates: np.ndarray, text: np.ndarray) -> tuple[int, float]:
+    """The candidate that the text covers most, the first of equals, and the share of its words.
+
+    No tiling marks more than the words under shared windows.  Candidates come in the order of that bound, and the rest is
+    left out once it can't win, so a phrase that all items share costs a count and not a tiling for each.
+    """
+    hashes = np.unique(text)
+    low = np.searchsorted(items.windows, hashes, side="left")
+    shared = items.window_place[_ranges(low, np.searchsorted(items.windows, hashes, side="right") - low)]
+    places = np.unique(shared[:, None] + np.arange(TILE_WORDS))
+    owners = np.searchsorted(np.cumsum(items.words), places, side="right")
+    most = np.bincount(owners, minlength=len(items.words))[candidates] / items.words[candidates]
+    best, share = -1, 0.0
+    for k in np.lexsort((candidates, -most)):
+        item = int(candidates[k])
+        if most[k] < share or (most[k] == share and item > best):
+            break
+        covered = tiled_words(items.tiles[item], text) / items.words[item]
+        if covered > share or (covered == share and item < best):
+            best, share = item, covered
+    return best, share
+
+
 def _overlaps(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch.column("text")):
@@ -97,12 +133,11 @@ def _overlaps(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.Re
             best, share = np.full(n, -1), np.zeros(n)
             if len(hit):
                 tiles, tile_owner = shingles(words, TILE_WORDS, n, short=False)
-                pairs = {(int(owner[h]), int(i)) for h in hit for i in items.seed_item[low[h] : low[h] + number[h]]}
-                for text, item in sorted(pairs):
+                for seeds in np.split(hit, np.flatnonzero(np.diff(owner[hit])) + 1):
+                    text = owner[seeds[0]]
+                    candidates = np.unique(items.seed_item[_ranges(low[seeds], number[seeds])])
                     a, b = np.searchsorted(tile_owner, [text, text + 1])
-                    covered = tiled_words(items.tiles[item], tiles[a:b]) / items.words[item]
-                    if covered > share[text]:
-                        best[text], share[text] = item, covered
+                    best[text], share[text] = _best_item(items, candidates, tiles[a:b])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").slice(block.first, n),

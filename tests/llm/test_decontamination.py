@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from tally.llm import decontamination
 from tally.llm.decontamination import benchmark_overlap, index_items, tiled_words
 
@@ -48,3 +50,22 @@ def test_finds_passages_in_any_order(spark, monkeypatch):
         assert got[5].item_id == 5 and got[5].coverage == 0.5 and got[2].item_id is None
     assert not benchmark_overlap(docs, items.limit(0)).filter("contaminated").count()
     assert benchmark_overlap(docs.limit(0), items).count() == 0
+
+
+def test_best_item_equals_a_tiling_of_every_candidate():
+    random.seed(9)
+    for _ in range(200):
+        *texts, text = (" ".join(random.choices("abcde", k=random.randrange(3, 25))) for _ in range(9))
+        items, tiles = index_items(list(range(8)), texts), index_items([0], [text]).tiles[0]
+        shares = [tiled_words(t, tiles) / n for t, n in zip(items.tiles, items.words)]
+        best, share = decontamination._best_item(items, np.arange(8), tiles)
+        assert share == max(shares) and (best == shares.index(share) or share == 0)
+
+
+def test_phrase_that_all_items_share_costs_one_tiling(monkeypatch):
+    n, tilings = 2000, []
+    items = index_items(list(range(n)), [f"which of the following is {' '.join(f'w{n * k + i}' for i in range(30))}" for k in range(n)])
+    text = index_items([0], ["so which of the following is " + "another matter " * 20]).tiles[0]
+    monkeypatch.setattr(decontamination, "tiled_words", lambda *windows: tilings.append(1) or tiled_words(*windows))
+    assert decontamination._best_item(items, np.arange(n), text) == (0, 5 / 35)
+    assert len(tilings) == 1
