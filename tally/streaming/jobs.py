@@ -41,6 +41,7 @@ from tally.streaming.runner import (
     output_or_new,
     run_available,
     snapshot_writer,
+    state_per_core,
     write_batch,
     with_trigger,
 )
@@ -88,6 +89,10 @@ def ranked(counts: DataFrame, key: str) -> DataFrame:
     return counts.orderBy(F.col("count").desc(), F.col(key).asc())
 
 
+# Ranks a micro-batch's hashtag counts where they are written; a sort within the stream would update its state twice.
+BY_COUNT = partial(ranked, key="hashtag")
+
+
 def kafka_texts(records: DataFrame, topic: str = POSTS_TOPIC) -> DataFrame:
     """Decoded payloads of one topic's records as ``text`` (null payloads dropped), with the record time."""
     kept = records.filter((F.col("topic") == topic) & F.col("value").isNotNull())
@@ -187,8 +192,7 @@ def socket_trending_hashtags(spark: SparkSession, data_dir: str, out_dir: str |
     """Ranked all-time hashtags over ``post_files`` lines delivered as a line stream."""
     out = output_or_new(spark, out_dir, "trending_hashtags")
     lines = table_stream(spark, data_dir, "post_files").select(F.col("line").alias("value"))
-    counts = ranked(running_tag_counts(lines), "hashtag")
-    start_complete(counts, out, checkpoint_or_new(spark, checkpoint, "trending_hashtags"), available=True)
+    start_complete(running_tag_counts(lines), out, checkpoint_or_new(spark, checkpoint, "trending_hashtags"), prepare=BY_COUNT, available=True)
     return latest_snapshot(spark, out, "hashtag string, count long").orderBy(F.col("count").desc(), "hashtag")
 
 
@@ -200,8 +204,10 @@ def trending_hashtags_folder(
 
     out = output_or_new(spark, out_dir, "file_trending_hashtags")
     lines = text_folder_stream(spark, folder, files_per_trigger)
-    counts = ranked(running_tag_counts(lines), "hashtag")
-    start_complete(counts, out, checkpoint_or_new(spark, checkpoint, "file_trending_hashtags"), available=True)
+    with state_per_core(spark):
+        start_complete(
+            running_tag_counts(lines), out, checkpoint_or_new(spark, checkpoint, "file_trending_hashtags"), prepare=BY_COUNT, available=True
+        )
     return latest_snapshot(spark, out, "hashtag string, count long").orderBy(F.col("count").desc(), "hashtag")
 
 
@@ -209,8 +215,8 @@ def kafka_trending_tokens(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Ranked '#'-token counts of the posts topic, over ``post_messages`` read as a Kafka-shaped stream."""
     out = output_or_new(spark, out_dir, "kafka_trending_tokens")
     texts = kafka_texts(table_stream(spark, data_dir, "post_messages"))
-    counts = ranked(running_tag_counts(texts, "text", mode="token"), "hashtag")
-    start_complete(counts, out, checkpoint_or_new(spark, checkpoint, "kafka_trending_tokens"), available=True)
+    counts = running_tag_counts(texts, "text", mode="token")
+    start_complete(counts, out, checkpoint_or_new(spark, checkpoint, "kafka_trending_tokens"), prepare=BY_COUNT, available=True)
     return latest_snapshot(spark, out, "hashtag string, count long").orderBy(F.col("count").desc(), "hashtag")
 
 

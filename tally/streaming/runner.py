@@ -12,7 +12,8 @@ use the same layout with each batch holding only its own rows.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -72,16 +73,18 @@ def snapshot_writer(
     def write(batch: DataFrame, batch_id: int) -> None:
         if is_finished(batch.sparkSession, out_dir, batch_id):
             return
-        rows = prepare(batch) if prepare else batch
-        if send is None:
-            write_batch(rows, out_dir, batch_id)
+        if prepare is None and send is None:
+            write_batch(batch, out_dir, batch_id)
             return
-        rows = rows.persist()
+        # A sort or a second output would compute the batch, and with it the stream's state, again.
+        batch = batch.persist()
         try:
-            send(rows)
+            rows = prepare(batch) if prepare else batch
+            if send:
+                send(rows)
             write_batch(rows, out_dir, batch_id)
         finally:
-            rows.unpersist()
+            batch.unpersist()
 
     return write
 
@@ -118,6 +121,22 @@ def run_available(writer: DataStreamWriter, timeout: float | None = None) -> Str
     return query
 
 
+@contextmanager
+def state_per_core(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in no more partitions than the cluster has cores.
+
+    Each partition of the state is loaded and saved in every micro-batch, which is most of the time of a stream of many small ones.
+    A stream that resumes from a checkpoint keeps the partitions it began with.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def checkpoint_or_new(spark: SparkSession, checkpoint: str | None, name: str) -> str:
     """The given checkpoint folder, or a fresh one under the session's checkpoint root."""
     return checkpoint or work_path(spark, f"{name}-checkpoint")
