@@ -15,6 +15,7 @@ vocabularies.  Windowed counts are in :mod:`tally.streaming.windows`.
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,19 +52,25 @@ KAFKA_TRIGGER = {"processingTime": "180 seconds"}
 POSTS_TOPIC = "region-posts"
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
+# Micro-batches that the files of a table waiting at the start are dealt into, at most.
+BACKLOG_BATCHES = 8
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = 1) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """A table of a data folder read as a file stream (its Parquet files picked up as they land).
 
     A table stored as a folder is watched as that folder; a table stored as a
-    single file is watched through its parent folder with a name filter.
+    single file is watched through its parent folder with a name filter.  Most jobs write
+    their whole result after every micro-batch, so unless told otherwise the waiting files make up at
+    most ``BACKLOG_BATCHES`` micro-batches: the work then grows with the table, not with its square.
     """
     path = table_path(data_dir, name)
-    schema = spark.read.parquet(path).schema
+    table = spark.read.parquet(path)
+    schema = table.schema
     if is_folder(spark, path):
+        files_per_trigger = files_per_trigger or max(1, math.ceil(len(table.inputFiles()) / BACKLOG_BATCHES))
         return parquet_stream(spark, path, schema, max_files_per_trigger=files_per_trigger)
-    return parquet_stream(spark, data_dir, schema, glob=f"{name}.parquet", max_files_per_trigger=files_per_trigger)
+    return parquet_stream(spark, data_dir, schema, glob=f"{name}.parquet", max_files_per_trigger=files_per_trigger or 1)
 
 
 # ---------------------------------------------------------------- transformations

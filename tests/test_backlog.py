@@ -23,3 +23,11 @@ def test_state_of_a_stream_of_small_files_is_kept_in_few_partitions(spark, tmp_p
     assert jobs.batch_folders(spark, str(tmp_path / "out")) == [0, 1, 2]
     parts = [p for p in (tmp_path / "checkpoint" / "state" / "0").iterdir() if p.name.isdigit()]
     assert len(parts) == cores
+
+
+def test_many_waiting_files_are_taken_in_few_micro_batches(spark, tmp_path):
+    lines = spark.createDataFrame([(f"word w{i}",) for i in range(20)], "line string").repartition(20)
+    lines.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "prose_lines.parquet"))
+    counts = jobs.stream_word_count(spark, str(tmp_path), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert {r.word: r["count"] for r in counts.collect()} == {"word": 20, **{f"w{i}": 1 for i in range(20)}}
+    assert 1 < len(jobs.batch_folders(spark, str(tmp_path / "out"))) <= jobs.BACKLOG_BATCHES
