@@ -123,9 +123,8 @@ def start_complete(
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(
         snapshot_writer(out_dir, prepare, send)
     )
-    if available:
-        return run_available(writer)
-    return with_trigger(writer, trigger).start()
+    with state_per_core(counts.sparkSession):
+        return run_available(writer) if available else with_trigger(writer, trigger).start()
 
 
 def _top_words_prepare(k: int):
@@ -211,10 +210,7 @@ def trending_hashtags_folder(
 
     out = output_or_new(spark, out_dir, "file_trending_hashtags")
     lines = text_folder_stream(spark, folder, files_per_trigger)
-    with state_per_core(spark):
-        start_complete(
-            running_tag_counts(lines), out, checkpoint_or_new(spark, checkpoint, "file_trending_hashtags"), prepare=BY_COUNT, available=True
-        )
+    start_complete(running_tag_counts(lines), out, checkpoint_or_new(spark, checkpoint, "file_trending_hashtags"), prepare=BY_COUNT, available=True)
     return latest_snapshot(spark, out, "hashtag string, count long").orderBy(F.col("count").desc(), "hashtag")
 
 
@@ -318,7 +314,7 @@ def live_word_count(spark: SparkSession, lines: DataFrame, out_dir: str, checkpo
 
 def live_trending_hashtags(spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
     """Start ranked all-time hashtag counts on any line stream with a ``value`` column."""
-    return start_complete(ranked(running_tag_counts(lines), "hashtag"), out_dir, checkpoint, trigger=trigger)
+    return start_complete(running_tag_counts(lines), out_dir, checkpoint, prepare=BY_COUNT, trigger=trigger)
 
 
 def live_kafka_trending_tokens(
@@ -328,8 +324,7 @@ def live_kafka_trending_tokens(
     from tally.sources.streams import kafka_stream
 
     texts = kafka_texts(kafka_stream(spark, servers, topic, "earliest"), topic)
-    counts = ranked(running_tag_counts(texts, "text", mode="token"), "hashtag")
-    return start_complete(counts, out_dir, checkpoint, trigger=trigger)
+    return start_complete(running_tag_counts(texts, "text", mode="token"), out_dir, checkpoint, prepare=BY_COUNT, trigger=trigger)
 
 
 def live_publish_counts(

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from tally.streaming import jobs
 
 
@@ -31,3 +33,25 @@ def test_many_waiting_files_are_taken_in_few_micro_batches(spark, tmp_path):
     counts = jobs.stream_word_count(spark, str(tmp_path), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     assert {r.word: r["count"] for r in counts.collect()} == {"word": 20, **{f"w{i}": 1 for i in range(20)}}
     assert 1 < len(jobs.batch_folders(spark, str(tmp_path / "out"))) <= jobs.BACKLOG_BATCHES
+
+
+# Made-up rows: per table its columns, and three rows that hold one common entry and one of their own.
+JOBS = [
+    ("socket_trending_hashtags", "post_files", "'#one #t{i}' AS line", [("#one", 3), ("#t0", 1), ("#t1", 1), ("#t2", 1)]),
+]
+
+
+@pytest.mark.parametrize("job, table, row, expected", JOBS)
+def test_running_counts_keep_their_state_in_one_partition_per_core(spark, tmp_path, job, table, row, expected):
+    for i in range(3):
+        spark.sql(f"SELECT {row.format(i=i)}").write.mode("append").parquet(str(tmp_path / f"{table}.parquet"))
+    cores = spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 7))
+    try:
+        counts = getattr(jobs, job)(spark, str(tmp_path), out_dir=str(tmp_path / "out"), checkpoint=str(tmp_path / "checkpoint"))
+        assert sorted(tuple(r) for r in counts.collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [p for p in (tmp_path / "checkpoint" / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(parts) == cores
