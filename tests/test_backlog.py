@@ -36,8 +36,10 @@ def test_many_waiting_files_are_taken_in_few_micro_batches(spark, tmp_path):
 
 
 # Made-up rows: per table its columns, and three rows that hold one common entry and one of their own.
+MESSAGE = "CAST('#one #t{i}' AS BINARY) AS value, 'region-posts' AS topic, timestamp'2026-01-01' AS timestamp"
 JOBS = [
     ("socket_trending_hashtags", "post_files", "'#one #t{i}' AS line", [("#one", 3), ("#t0", 1), ("#t1", 1), ("#t2", 1)]),
+    ("kafka_publish_counts", "post_messages", MESSAGE, [("#one", 3), ("#t0", 1), ("#t1", 1), ("#t2", 1)]),
 ]
 
 
