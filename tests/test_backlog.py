@@ -40,6 +40,7 @@ MESSAGE = "CAST('#one #t{i}' AS BINARY) AS value, 'region-posts' AS topic, times
 JOBS = [
     ("socket_trending_hashtags", "post_files", "'#one #t{i}' AS line", [("#one", 3), ("#t0", 1), ("#t1", 1), ("#t2", 1)]),
     ("kafka_publish_counts", "post_messages", MESSAGE, [("#one", 3), ("#t0", 1), ("#t1", 1), ("#t2", 1)]),
+    ("stream_top_words", "prose_lines", "'one t{i}' AS line", [(1, "one", 3), (2, "t0", 1), (3, "t1", 1), (4, "t2", 1)]),
 ]
 
 
