@@ -282,9 +282,11 @@ def stream_rating_histogram(spark: SparkSession, data_dir: str, out_dir: str | N
     """Running histogram of rating values over ``movie_ratings`` read as a stream."""
     out = output_or_new(spark, out_dir, "stream_rating_histogram")
     ratings = table_stream(spark, data_dir, "movie_ratings")
-    counts = ratings.groupBy("rating").count().orderBy(F.col("rating").asc_nulls_first())
-    start_complete(counts, out, checkpoint_or_new(spark, checkpoint, "stream_rating_histogram"), available=True)
-    return latest_snapshot(spark, out, "rating double, count long").orderBy(F.col("rating").asc_nulls_first())
+    by_rating = lambda counts: counts.orderBy(F.col("rating").asc_nulls_first())
+    start_complete(
+        ratings.groupBy("rating").count(), out, checkpoint_or_new(spark, checkpoint, "stream_rating_histogram"), prepare=by_rating, available=True
+    )
+    return by_rating(latest_snapshot(spark, out, "rating double, count long"))
 
 
 def stream_ratings_upsert(spark: SparkSession, data_dir: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
