@@ -42,6 +42,7 @@ JOBS = [
     ("kafka_publish_counts", "post_messages", MESSAGE, [("#one", 3), ("#t0", 1), ("#t1", 1), ("#t2", 1)]),
     ("stream_top_words", "prose_lines", "'one t{i}' AS line", [(1, "one", 3), (2, "t0", 1), (3, "t1", 1), (4, "t2", 1)]),
     ("stream_rating_histogram", "movie_ratings", "CAST({i} AS DOUBLE) AS rating", [(0.0, 1), (1.0, 1), (2.0, 1)]),
+    ("stream_word_count", "prose_lines", "'one t{i}' AS line", [("one", 3), ("t0", 1), ("t1", 1), ("t2", 1)]),
 ]
 
 
