@@ -1,8 +1,10 @@
+import re
 from collections import defaultdict, deque
 
 import pytest
 from conftest import as_dict, lines_df
 
+from tally.operators import graph as operators
 from tally.operators.graph import (
     bfs_hops,
     connected_components,
@@ -177,3 +179,17 @@ def test_k_core_on_table(spark, small_dir):
     lines = [r.value for r in spark.read.parquet(f"{small_dir}/hero_graph.parquet").collect()]
     nodes, adj = _brute(lines)
     assert as_dict(graph.hero_k_core(spark, small_dir), "node_id", "core") == _brute_cores(nodes, adj)
+
+
+@pytest.mark.parametrize("job, node, options", [("pagerank", "src", {"tol": 0.5})])
+def test_rounds_leave_the_edges_in_place(spark, small_graph, monkeypatch, job, node, options):
+    plans, keep = [], operators._checkpoint
+    monkeypatch.setattr(operators, "_checkpoint", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or keep(df))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        getattr(operators, job)(*small_graph, **options)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    rounds = plans[1:]
+    assert rounds and not any(re.search(rf"hashpartitioning\({node}#\d+, \d+\), ENSURE_REQUIREMENTS", plan) for plan in rounds)
