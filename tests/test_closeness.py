@@ -3,6 +3,7 @@ from collections import deque
 
 import pytest
 
+from tally.operators import closeness
 from tally.operators.closeness import mean_distances
 
 
@@ -39,3 +40,13 @@ def test_means_are_close_to_a_search_from_every_node(spark):
 
 def test_a_graph_without_edges(spark):
     assert mean_distances(spark.createDataFrame([], "src string, dst string")).collect() == []
+
+
+def test_sketches_are_sent_once_to_each_part_not_along_every_edge(spark, monkeypatch):
+    tables, keep = {}, closeness.staged
+    monkeypatch.setattr(closeness, "staged", lambda df, name: tables.__setitem__(name, keep(df, name)) or tables[name])
+    edges = [(f"{a:02d}", f"{b:02d}") for a in range(40) for b in range(a + 1, 40)]
+    means = closeness.mean_distances(spark.createDataFrame(edges, "src string, dst string")).collect()
+    assert [r.mean_hops for r in means] == [1.0] * 40
+    assert tables["receivers"].count() <= 40 * spark.sparkContext.defaultParallelism < 2 * len(edges)
+    assert not tables["reached"].filter("changed").count()
