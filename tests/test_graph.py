@@ -181,7 +181,7 @@ def test_k_core_on_table(spark, small_dir):
     assert as_dict(graph.hero_k_core(spark, small_dir), "node_id", "core") == _brute_cores(nodes, adj)
 
 
-@pytest.mark.parametrize("job, node, options", [("pagerank", "src", {"tol": 0.5})])
+@pytest.mark.parametrize("job, node, options", [("pagerank", "src", {"tol": 0.5}), ("core_numbers", "dst", {})])
 def test_rounds_leave_the_edges_in_place(spark, small_graph, monkeypatch, job, node, options):
     plans, keep = [], operators._checkpoint
     monkeypatch.setattr(operators, "_checkpoint", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or keep(df))
